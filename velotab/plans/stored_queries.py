@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotab.operators import cleaning, compare, cube, partials, usage
-from velotab.sources import tables
+from velotab.operators import cleaning, compare, cube, partials, profiles, quality, stations, usage
+from velotab.sources import legacy, tables
 from velotab.sources.deliveries import scan_year_records as _scan_year_records
 
 CURRENT_YEAR = 2025
@@ -196,3 +196,173 @@ def comparison_scorecard(
 ) -> DataFrame:
     hourly, summary, comparison = _comparison_parts(spark, data_dir, base, year)
     return compare.comparison_scorecard(hourly, summary, comparison, base, year)
+
+
+# File listings and legacy lines.
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.rental_files(spark, data_dir)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.legacy_lines(spark, data_dir)
+
+
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_manifest(_files(spark, data_dir))
+
+
+def check_year_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_year_complete(_files(spark, data_dir))
+
+
+def detect_file_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.detect_file_encoding(_files(spark, data_dir))
+
+
+def check_bom(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_bom(_files(spark, data_dir))
+
+
+def check_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_headers(_files(spark, data_dir))
+
+
+def largest_file(spark: SparkSession, data_dir: str, prefix: str = "landing/") -> DataFrame:
+    return quality.largest_file(_files(spark, data_dir), prefix)
+
+
+def check_field_counts(spark: SparkSession, data_dir: str, sample_rows: int | None = 1000) -> DataFrame:
+    return quality.check_field_counts(_lines(spark, data_dir), sample_rows)
+
+
+def count_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.count_file_rows(_lines(spark, data_dir))
+
+
+def head_sample(spark: SparkSession, data_dir: str, n: int = 999) -> DataFrame:
+    return quality.head_sample(_lines(spark, data_dir), _files(spark, data_dir), n)
+
+
+# Raw-record quality.
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_profile(_records(spark, data_dir))
+
+
+def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_record_report(_records(spark, data_dir))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_row_report(cleaning.accepted_clean_trips(_records(spark, data_dir)))
+
+
+def monthly_usage_sql(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return quality.monthly_usage_sql(spark, scan_year_records(spark, data_dir, year))
+
+
+def crosscheck_monthly(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return quality.crosscheck_monthly(
+        monthly_usage_sql(spark, data_dir, year), monthly_usage(spark, data_dir, year)
+    )
+
+
+def preview_trips(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, n: int = 10) -> DataFrame:
+    return scan_year_records(spark, data_dir, year).select(
+        "rent_datetime", "rent_station_name", "return_station_name", "use_min", "use_distance_m"
+    ).limit(int(n))
+
+
+# Stations.
+
+
+def station_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.station_usage(_year_trips(spark, data_dir, year))
+
+
+def station_growth(
+    spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
+) -> DataFrame:
+    trips = cleaning.years_trips(_records(spark, data_dir), [base, year])
+    return stations.station_growth(trips, base, year)
+
+
+def station_flow_matrix(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.station_flow_matrix(_year_trips(spark, data_dir, year))
+
+
+def station_net_flow_daily(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.station_net_flow_daily(_year_trips(spark, data_dir, year))
+
+
+def station_rename_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_rename_report(cleaning.accepted_clean_trips(_records(spark, data_dir)))
+
+
+def district_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.district_usage(_year_trips(spark, data_dir, year), tables.stations(spark, data_dir))
+
+
+def bike_relocation_count(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.bike_relocation_count(_year_trips(spark, data_dir, year))
+
+
+# Profiles.
+
+
+def weekday_hour_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.weekday_hour_usage(_year_trips(spark, data_dir, year))
+
+
+def age_gender_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.age_gender_usage(_year_trips(spark, data_dir, year), year)
+
+
+def distinct_bikes_per_month(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.distinct_bikes_per_month(_year_trips(spark, data_dir, year))
+
+
+def approx_distinct_bikes(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.approx_distinct_bikes(_year_trips(spark, data_dir, year))
+
+
+def duration_quantiles_approx(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.duration_quantiles_approx(_year_trips(spark, data_dir, year))
+
+
+def trimmed_usage_summary(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.trimmed_usage_summary(_year_trips(spark, data_dir, year))
+
+
+def feed_monthly_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.feed_monthly_usage(_year_trips(spark, data_dir, year))
+
+
+# Legacy baseline.
+
+
+def legacy_year_monthly(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
+    """Monthly trips of a legacy year, from its CP949 lines."""
+    decoded = legacy.legacy_records(_lines(spark, data_dir), check_header=False).records
+    trips = cleaning.clean_trips(cleaning.parse_trips(decoded))
+    trips = trips.filter(F.year("rent_ts") == F.lit(int(year)))
+    return usage.monthly_usage(trips)
+
+
+def legacy_baseline_comparison(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, base: int = LEGACY_YEAR
+) -> DataFrame:
+    base_monthly = legacy_year_monthly(spark, data_dir, base)
+    cur_monthly = monthly_usage(spark, data_dir, year)
+    both = compare.tag_years(base_monthly, base, cur_monthly, year)
+    return compare.monthly_comparison(both, base, year)
+
+
+def multi_year_monthly_trend(spark: SparkSession, data_dir: str, legacy_year: int = LEGACY_YEAR) -> DataFrame:
+    trips = cleaning.accepted_clean_trips(_records(spark, data_dir))
+    current = usage.monthly_usage(trips.withColumn("year", F.year("rent_ts")), by="year")
+    old = legacy_year_monthly(spark, data_dir, legacy_year).withColumn("year", F.lit(int(legacy_year)))
+    return profiles.multi_year_monthly_trend(current.unionByName(old))
