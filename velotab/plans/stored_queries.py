@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotab.operators import cleaning, compare, cube, partials, profiles, quality, stations, usage
-from velotab.sources import legacy, tables
+from velotab.plans import ingest_jobs, reports
+from velotab.sources import landing, legacy, tables
+from velotab.sources.deliveries import select_delivered
+from velotab.sources.workspace import new_work_folder
+from velotab.schema import TRIP_COLUMNS
 from velotab.sources.deliveries import scan_year_records as _scan_year_records
 
 CURRENT_YEAR = 2025
@@ -366,3 +370,91 @@ def multi_year_monthly_trend(spark: SparkSession, data_dir: str, legacy_year: in
     current = usage.monthly_usage(trips.withColumn("year", F.year("rent_ts")), by="year")
     old = legacy_year_monthly(spark, data_dir, legacy_year).withColumn("year", F.lit(int(legacy_year)))
     return profiles.multi_year_monthly_trend(current.unionByName(old))
+
+
+# Whole jobs. Their outputs go to a new folder under the session's checkpoint folder.
+
+ALL_DELIVERIES = "landing/*/*/*.csv"
+
+
+def yearly_usage_report(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    records = select_delivered(_records(spark, data_dir), ALL_DELIVERIES)
+    return reports.yearly_usage_report(spark, records, year, new_work_folder(spark, "yearly_usage_report"))
+
+
+def two_year_comparison_report(
+    spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
+) -> DataFrame:
+    work = new_work_folder(spark, "two_year_comparison_report")
+    return reports.two_year_comparison_report(
+        spark, _records(spark, data_dir), base, year, f"{work}/results", saved_dir=f"{work}/saved"
+    )
+
+
+def year_file_preparation(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
+    mapping = new_work_folder(spark, "year_file_preparation")
+    return ingest_jobs.prepare_year_files(_files(spark, data_dir), year, mapping)
+
+
+def year_delivery_validation(
+    spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR, sample_rows: int | None = 1000
+) -> DataFrame:
+    return ingest_jobs.validate_year_delivery(_lines(spark, data_dir), year, sample_rows)
+
+
+def sample_extraction(spark: SparkSession, data_dir: str, n: int = 999) -> DataFrame:
+    out = new_work_folder(spark, "sample_extraction")
+    return ingest_jobs.extract_sample(_lines(spark, data_dir), _files(spark, data_dir), out, n)
+
+
+def encoding_conversion(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
+    out = new_work_folder(spark, "encoding_conversion")
+    return ingest_jobs.convert_year_encoding(_lines(spark, data_dir), year, out)
+
+
+def legacy_delivery_ingest(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
+    work = new_work_folder(spark, "legacy_delivery_ingest")
+    ingest_jobs.ingest_legacy_year(_lines(spark, data_dir), year, f"{work}/landed", f"{work}/quarantine")
+    landed = spark.read.parquet(f"{work}/landed")
+    return landed.select(
+        *TRIP_COLUMNS, "source_file", F.col("file_year").cast("int"), F.col("file_month").cast("int"), "line_no"
+    )
+
+
+def land_year_trips(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Land the year twice (the second run must change nothing) and read it back."""
+    root = new_work_folder(spark, "land_year_trips")
+    rows = landing.accepted_year_records(_records(spark, data_dir), year)
+    landing.land_year(rows, root, year)
+    landing.land_year(rows, root, year)
+    return landing.read_landed(spark, root).filter(F.col("file_year") == F.lit(int(year)))
+
+
+def monthly_partition_upsert(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, month: int = 3
+) -> DataFrame:
+    """Land the year, refresh one month twice, and read the landed year back."""
+    root = new_work_folder(spark, "monthly_partition_upsert")
+    rows = landing.accepted_year_records(_records(spark, data_dir), year)
+    landing.land_year(rows, root, year)
+    landing.refresh_month(rows, root, year, month)
+    landing.refresh_month(rows, root, year, month)
+    return landing.read_landed(spark, root).filter(F.col("file_year") == F.lit(int(year)))
+
+
+def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    quarantine = new_work_folder(spark, "rejected_rows")
+    return ingest_jobs.quarantine_rejected_rows(_records(spark, data_dir), quarantine)
+
+
+def reload_saved_results(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Save the year's monthly, hourly and summary results as CSV and reload them;
+    returns the reloaded summary."""
+    c = cube.usage_cube(_year_trips(spark, data_dir, year))
+    results = {
+        "monthly_usage": cube.monthly_from_cube(c),
+        "hourly_usage": cube.hourly_from_cube(c),
+        "usage_summary": cube.summary_from_cube(c),
+    }
+    reloaded = ingest_jobs.save_and_reload(spark, results, new_work_folder(spark, "saved_results"))
+    return reloaded["usage_summary"]
