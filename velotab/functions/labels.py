@@ -49,6 +49,22 @@ def month_label(ts: str | Column) -> Column:
     return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
+def month_key(ts: str | Column) -> Column:
+    """``year * 100 + month`` of a timestamp: a cheap grouping key for months.
+
+    Aggregations group on this integer and format the ``yyyy-MM`` label only on
+    their (few) output rows with :func:`label_of_month_key`.
+    """
+    ts = _col(ts)
+    return F.year(ts) * 100 + F.month(ts)
+
+
+def label_of_month_key(key: str | Column) -> Column:
+    """``yyyy-MM`` of a :func:`month_key`."""
+    key = _col(key)
+    return F.format_string("%04d-%02d", F.floor(key / 100).cast("int"), (key % 100).cast("int"))
+
+
 def month_label_of(year: str | Column, month_no: str | Column) -> Column:
     """``YYYY-MM`` from a year and a month number."""
     return F.format_string("%04d-%02d", _col(year), _col(month_no))

@@ -101,16 +101,18 @@ def path_status(path: str | Column) -> Column:
 
 # One pattern for the whole acceptance rule: an integer folder year whose last two
 # digits (zero-padded) are YY, then a file name ending in _YYMM.csv with MM 01-12.
-ACCEPTED_PATH = r"(?:^|/)(?:[0-9]*([0-9]{2})|([0-9]))/[^/]*_(?:\1|0\2)(?:0[1-9]|1[0-2])\.csv$"
+ACCEPTED_TAIL = r"^(?:[0-9]*([0-9]{2})|([0-9]))/[^/]*_(?:\1|0\2)(?:0[1-9]|1[0-2])\.csv$"
 
 
 def is_accepted_path(path: str | Column) -> Column:
     """True when the path's file is accepted (never null).
 
-    Equivalent to ``path_status(path) == 'ok'``, in one regular expression so
+    Equivalent to ``path_status(path) == 'ok'``, as one anchored regular
+    expression over the last two path parts (folder year and file name), so
     the per-record cost stays low on long, non-ASCII paths.
     """
-    return F.coalesce(_col(path).rlike(ACCEPTED_PATH), F.lit(False))
+    tail = F.substring_index(_col(path), "/", -2)
+    return F.coalesce(tail.rlike(ACCEPTED_TAIL), F.lit(False))
 
 
 def status_accepts(path: str | Column) -> Column:

@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotab.functions.labels import distance_group, duration_group, month_label, wall_clock_hour
+from velotab.functions.labels import distance_group, duration_group, label_of_month_key, month_key, wall_clock_hour
 from velotab.operators.usage import SUMMARY_COLUMNS
 
-CELL_KEYS = ("month", "hour", "duration_group", "distance_group")
+CELL_KEYS = ("month_key", "hour", "duration_group", "distance_group")
 
 
 def _keys(by: Sequence[str] | str | None) -> list[str]:
@@ -27,11 +27,12 @@ def _keys(by: Sequence[str] | str | None) -> list[str]:
 
 
 def usage_cube(trips: DataFrame, by: Sequence[str] | str | None = None) -> DataFrame:
-    """Trips aggregated to (by..., month, hour, duration_group, distance_group) cells."""
+    """Trips aggregated to (by..., month_key, hour, duration_group, distance_group) cells;
+    ``month_key`` is ``year * 100 + month`` of the start time."""
     keys = _keys(by)
     return trips.groupBy(
         *keys,
-        month_label("rent_ts").alias("month"),
+        month_key("rent_ts").alias("month_key"),
         wall_clock_hour("rent_ts").alias("hour"),
         duration_group("use_min_num").alias("duration_group"),
         distance_group("use_distance_m_num").alias("distance_group"),
@@ -55,7 +56,13 @@ def _count_by(cube: DataFrame, keys: list[str], key: str) -> DataFrame:
 
 
 def monthly_from_cube(cube: DataFrame, by: Sequence[str] | str | None = None) -> DataFrame:
-    return _count_by(cube, _keys(by), "month")
+    keys = _keys(by)
+    return (
+        cube.groupBy(*keys, "month_key")
+        .agg(F.sum("n").cast("long").alias("rental_count"))
+        .select(*keys, label_of_month_key("month_key").alias("month"), "rental_count")
+        .orderBy(*keys, "month")
+    )
 
 
 def hourly_from_cube(cube: DataFrame, by: Sequence[str] | str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotab.functions.labels import month_label, month_label_of, wall_clock_hour
+from velotab.functions.labels import label_of_month_key, month_key, month_label_of, wall_clock_hour
 from velotab.functions.paths import file_name_of, in_year_folder, is_accepted_path, suffix_month
 from velotab.operators.cleaning import clean_trips, parse_trips
 from velotab.operators.usage import SUMMARY_COLUMNS, summary_aggregates
@@ -37,8 +37,9 @@ def union_monthly(file_month_trips: DataFrame) -> DataFrame:
     """Trips per (file month, start month label): a file month repeats when its
     files hold late rows of another month."""
     return (
-        file_month_trips.groupBy("month_no", month_label("rent_ts").alias("month"))
+        file_month_trips.groupBy("month_no", month_key("rent_ts").alias("_month"))
         .agg(F.count(F.lit(1)).alias("rental_count"))
+        .select("month_no", label_of_month_key("_month").alias("month"), "rental_count")
         .orderBy("month_no", "month")
     )
 

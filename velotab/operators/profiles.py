@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from velotab.functions.labels import iso_weekday, month_label, month_no_of_label, wall_clock_hour
+from velotab.functions.labels import iso_weekday, label_of_month_key, month_key, month_no_of_label, wall_clock_hour
 from velotab.functions.paths import feed_of
 from velotab.functions.parsing import strip_white_space
 from velotab.functions.ratios import multiple, share_pct
@@ -71,8 +71,9 @@ def age_gender_usage(trips: DataFrame, year: int) -> DataFrame:
 def distinct_bikes_per_month(trips: DataFrame) -> DataFrame:
     """Exact distinct bikes (non-null, exact text) and trips per start month."""
     return (
-        trips.groupBy(month_label("rent_ts").alias("month"))
+        trips.groupBy(month_key("rent_ts").alias("_month"))
         .agg(F.count_distinct("bike_no").alias("bikes"), F.count(F.lit(1)).alias("rental_count"))
+        .select(label_of_month_key("_month").alias("month"), "bikes", "rental_count")
         .orderBy("month")
     )
 
@@ -84,11 +85,12 @@ def approx_distinct_bikes(trips: DataFrame, relative_error: float = 0.01) -> Dat
     one place; ``relative_error`` is the sketch's standard error.
     """
     return (
-        trips.groupBy(month_label("rent_ts").alias("month"))
+        trips.groupBy(month_key("rent_ts").alias("_month"))
         .agg(
             F.approx_count_distinct("bike_no", relative_error).cast("double").alias("bikes_estimate"),
             F.count(F.lit(1)).alias("rental_count"),
         )
+        .select(label_of_month_key("_month").alias("month"), "bikes_estimate", "rental_count")
         .orderBy("month")
     )
 
@@ -101,10 +103,10 @@ def duration_quantiles_approx(trips: DataFrame, accuracy: int = 10_000) -> DataF
     """
     q = F.percentile_approx("use_min_num", [0.5, 0.9, 0.99], accuracy)
     return (
-        trips.groupBy(month_label("rent_ts").alias("month"))
+        trips.groupBy(month_key("rent_ts").alias("_month"))
         .agg(F.count(F.lit(1)).alias("rental_count"), q.alias("_q"))
         .select(
-            "month",
+            label_of_month_key("_month").alias("month"),
             "rental_count",
             F.col("_q")[0].alias("p50_use_min"),
             F.col("_q")[1].alias("p90_use_min"),
@@ -178,8 +180,10 @@ def trimmed_usage_summary(trips: DataFrame, fraction: float = 0.99) -> DataFrame
 
 def feed_monthly_usage(trips: DataFrame) -> DataFrame:
     """Trips per (feed, start month) with the feed's share of the month."""
-    counts = trips.groupBy(feed_of("source_file").alias("feed"), month_label("rent_ts").alias("month")).agg(
-        F.count(F.lit(1)).alias("rental_count")
+    counts = (
+        trips.groupBy(feed_of("source_file").alias("feed"), month_key("rent_ts").alias("_month"))
+        .agg(F.count(F.lit(1)).alias("rental_count"))
+        .select("feed", label_of_month_key("_month").alias("month"), "rental_count")
     )
     month_total = F.sum("rental_count").over(Window.partitionBy("month"))
     return counts.withColumn("share_pct", share_pct(F.col("rental_count"), month_total)).orderBy(

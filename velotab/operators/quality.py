@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from velotab.functions.csvtext import field_count, first_line, split_fields
 from velotab.functions.encodings import decode_bytes, decode_with_named_encoding, detect_encoding
-from velotab.functions.labels import month_label, month_label_of
+from velotab.functions.labels import label_of_month_key, month_key
 from velotab.functions.paths import (
     STATUS_OK,
     canonical_name,
@@ -258,14 +258,18 @@ def duplicate_record_report(records: DataFrame) -> DataFrame:
 
 def late_row_report(accepted_clean: DataFrame) -> DataFrame:
     """Clean rows of accepted files whose start month differs from their file's period."""
-    file_period = month_label_of(path_year("source_file"), suffix_month(file_name_of("source_file")))
-    labelled = accepted_clean.select(
-        "source_file", file_period.alias("file_period"), month_label("rent_ts").alias("rent_month")
-    )
+    file_key = path_year("source_file") * 100 + suffix_month(file_name_of("source_file"))
+    keyed = accepted_clean.select("source_file", file_key.alias("_file"), month_key("rent_ts").alias("_rent"))
     return (
-        labelled.filter(F.col("rent_month") != F.col("file_period"))
-        .groupBy("source_file", "file_period", "rent_month")
+        keyed.filter(F.col("_rent") != F.col("_file"))
+        .groupBy("source_file", "_file", "_rent")
         .agg(F.count(F.lit(1)).alias("rental_count"))
+        .select(
+            "source_file",
+            label_of_month_key("_file").alias("file_period"),
+            label_of_month_key("_rent").alias("rent_month"),
+            "rental_count",
+        )
         .orderBy("source_file", "rent_month")
     )
 

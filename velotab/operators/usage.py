@@ -18,7 +18,8 @@ from velotab.functions.labels import (
     category_rank,
     distance_group,
     duration_group,
-    month_label,
+    label_of_month_key,
+    month_key,
     month_no_of_label,
     season_of_month,
     wall_clock_hour,
@@ -59,8 +60,9 @@ def monthly_usage(trips: DataFrame, by: Sequence[str] | str | None = None) -> Da
     """Trips per ``yyyy-MM`` of the start time; months without trips are absent."""
     keys = _keys(by)
     return (
-        trips.groupBy(*keys, month_label("rent_ts").alias("month"))
+        trips.groupBy(*keys, month_key("rent_ts").alias("_month"))
         .agg(F.count(F.lit(1)).alias("rental_count"))
+        .select(*keys, label_of_month_key("_month").alias("month"), "rental_count")
         .orderBy(*keys, "month")
     )
 

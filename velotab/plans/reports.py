@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velotab.functions.labels import distance_group, duration_group, month_label, month_label_of, wall_clock_hour
+from velotab.functions.labels import distance_group, duration_group, label_of_month_key, month_key, month_label_of, wall_clock_hour
 from velotab.operators import compare, cube, partials, usage
 from velotab.operators.cleaning import year_trips
 from velotab.sources.results import read_result_csv, result_exists, write_result_csv
@@ -91,7 +91,7 @@ def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataF
     per-(station number, name) counts; the six tables re-aggregate those.
     """
     trips = year_trips(records, year).select(
-        month_label("rent_ts").alias("month"),
+        month_key("rent_ts").alias("month_key"),
         wall_clock_hour("rent_ts").alias("hour"),
         duration_group("use_min_num").alias("duration_group"),
         distance_group("use_distance_m_num").alias("distance_group"),
@@ -100,7 +100,7 @@ def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataF
         "use_min_num",
         "use_distance_m_num",
     )
-    cells_keys = ["month", "hour", "duration_group", "distance_group"]
+    cells_keys = ["month_key", "hour", "duration_group", "distance_group"]
     station_keys = ["rent_station_no", "rent_station_name"]
     both = trips.groupingSets([cells_keys, station_keys], *cells_keys, *station_keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -161,7 +161,7 @@ COMPARISON_TABLES = {
 
 def _file_month_cells(records: DataFrame, year: int) -> DataFrame:
     fm = partials.folder_year_trips(records, year)
-    return fm.groupBy("month_no", month_label("rent_ts").alias("month"), wall_clock_hour("rent_ts").alias("hour")).agg(
+    return fm.groupBy("month_no", month_key("rent_ts").alias("month_key"), wall_clock_hour("rent_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("use_min_num").alias("sum_use_min"),
         F.min("use_min_num").alias("min_use_min"),
@@ -174,7 +174,10 @@ def _file_month_cells(records: DataFrame, year: int) -> DataFrame:
 
 def _partials_from_cells(cells: DataFrame, year: int) -> dict[str, DataFrame]:
     union = (
-        cells.groupBy("month_no", "month").agg(F.sum("n").cast("long").alias("rental_count")).orderBy("month_no", "month")
+        cells.groupBy("month_no", "month_key")
+        .agg(F.sum("n").cast("long").alias("rental_count"))
+        .select("month_no", label_of_month_key("month_key").alias("month"), "rental_count")
+        .orderBy("month_no", "month")
     )
     hbm = (
         cells.groupBy("month_no", "hour")
@@ -182,7 +185,7 @@ def _partials_from_cells(cells: DataFrame, year: int) -> dict[str, DataFrame]:
         .select("month_no", month_label_of(F.lit(int(year)), F.col("month_no")).alias("month"), "hour", "rental_count")
         .orderBy("month_no", "hour")
     )
-    sbm = cube.summary_from_cube(cells.drop("month"), by="month_no").select(
+    sbm = cube.summary_from_cube(cells.drop("month_key"), by="month_no").select(
         "month_no", month_label_of(F.lit(int(year)), F.col("month_no")).alias("month"), *usage.SUMMARY_COLUMNS
     )
     return {

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from velotab.functions.labels import month_label
+from velotab.functions.labels import label_of_month_key, month_key
 from velotab.operators.cleaning import clean_trips, parse_trips
 from velotab.streaming.ingest import record_stream
 from velotab.functions.paths import is_accepted_path
@@ -38,12 +38,14 @@ def start_monthly_counts(
     """Keep (month, rental_count) over clean rows of accepted files, all years."""
     counts = (
         _clean_stream(record_stream(spark, source_dir, fmt, max_files))
-        .groupBy(month_label("rent_ts").alias("month"))
+        .groupBy(month_key("rent_ts").alias("month_key"))
         .agg(F.count(F.lit(1)).alias("rental_count"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output_dir)
+        batch.select(label_of_month_key("month_key").alias("month"), "rental_count").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(output_dir)
 
     return (
         counts.writeStream.outputMode("complete")
