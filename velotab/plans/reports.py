@@ -18,7 +18,7 @@ from velotab.functions.labels import distance_group, duration_group, label_of_mo
 from velotab.operators import compare, cube, partials, usage
 from velotab.operators.cleaning import year_trips
 from velotab.sources.results import read_result_csv, result_exists, write_result_csv
-from velotab.sources.workspace import checkpoint_root
+from velotab.sources.workspace import materialize_small
 
 YEARLY_TABLES = (
     "monthly_usage",
@@ -79,9 +79,7 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def _reliable(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a small aggregate in the checkpoint folder and cut its lineage."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    return materialize_small(spark, df)
 
 
 def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataFrame]:

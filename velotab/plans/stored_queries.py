@@ -15,7 +15,7 @@ from velotab.operators import cleaning, compare, cube, partials, profiles, quali
 from velotab.plans import ingest_jobs, reports
 from velotab.sources import landing, legacy, tables
 from velotab.sources.deliveries import select_delivered
-from velotab.sources.workspace import new_work_folder
+from velotab.sources.workspace import materialize_small, new_work_folder
 from velotab.schema import TRIP_COLUMNS
 from velotab.sources.deliveries import scan_year_records as _scan_year_records
 
@@ -148,8 +148,10 @@ def reconcile_total(
 
 
 def _two_year_cube(spark: SparkSession, data_dir: str, base: int, year: int) -> DataFrame:
+    """Both years' usage cells from one scan, kept in the checkpoint folder: at most
+    2 * 8,640 rows, from which every comparison table is derived."""
     trips = cleaning.years_trips(_records(spark, data_dir), [base, year])
-    return cube.usage_cube(trips, by="year")
+    return materialize_small(spark, cube.usage_cube(trips, by="year"))
 
 
 def _comparison_parts(spark: SparkSession, data_dir: str, base: int, year: int):

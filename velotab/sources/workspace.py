@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -29,6 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write a small aggregate to the checkpoint folder and continue from it.
+
+    Later steps then read a few rows instead of re-planning down to the scan,
+    and a lost executor does not force the records to be read again.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A folder path no earlier run used, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/velotab-work/{name}-{uuid.uuid4().hex[:12]}"
