@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Exact shape of a start time: yyyy-MM-dd HH:mm:ss, 19 characters.
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# A finite decimal number with optional sign, fraction and exponent, allowing
-# surrounding white space. Group 1 is the number without the white space.
-NUMBER_SHAPE = r"^\s*([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$"
+# A decimal number with optional sign, fraction and exponent, allowing
+# surrounding white space (the characters Spark's cast trims as well).
+NUMBER_SHAPE = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 _INFINITY = float("inf")
 
@@ -38,10 +38,17 @@ def parse_wall_clock(c: str | Column) -> Column:
 
 
 def parse_measure(c: str | Column) -> Column:
-    """A measure as a finite double, else null (``'1e3'`` gives 1000, ``' 5 '`` gives 5)."""
-    text = F.nullif(F.regexp_extract(_col(c), NUMBER_SHAPE, 1), F.lit(""))
-    value = text.try_cast("double")
-    return F.when(F.abs(value) < F.lit(_INFINITY), value)
+    """A measure as a finite double, else null (``'1e3'`` gives 1000, ``' 5 '`` gives 5).
+
+    The shape test is a match-only regular expression and the value comes from
+    Spark's own cast. Only text with an exponent, or absurdly long text, can
+    overflow to infinity, so only that text pays for the finiteness check.
+    """
+    c = _col(c)
+    value = c.try_cast("double")
+    plain = (F.instr(c, "e") == 0) & (F.instr(c, "E") == 0) & (F.length(c) < 300)
+    finite = F.when(F.abs(value) < F.lit(_INFINITY), value)
+    return F.when(c.rlike(NUMBER_SHAPE), F.when(plain, value).otherwise(finite))
 
 
 def strip_white_space(c: str | Column) -> Column:

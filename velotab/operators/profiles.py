@@ -128,21 +128,22 @@ def nearest_rank_cut(values: DataFrame, value_col: str, fraction: float) -> Data
     """One row, column ``cut``: the smallest value v such that at least ``fraction``
     of the non-null values are <= v (exact nearest-rank percentile); null when
     there are no values.
+    """
+    v = F.col(value_col)
+    counts = values.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    return cut_from_counts(counts, fraction)
+
 
-    Values are counted per distinct value, the counts are summed per ordered
-    bucket (a bounded table), and only the bucket holding the target rank is
-    scanned in value order. Nothing is collected and no task sees more than one
-    bucket's distinct values.
+def cut_from_counts(counts: DataFrame, fraction: float) -> DataFrame:
+    """:func:`nearest_rank_cut` from a table of distinct values ``v`` and their counts ``n``.
+
+    Counts are summed per value-ordered bucket (a table of at most 32,768 rows),
+    and only the bucket holding the target rank is scanned in value order.
+    Nothing is collected and no task sees more than one bucket's values.
     """
     q = Fraction(str(fraction))
     num, den = q.numerator, q.denominator
-    v = F.col(value_col)
-    counts = (
-        values.filter(v.isNotNull())
-        .groupBy(v.alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("b", _ordered_bucket(F.col("v")))
-    )
+    counts = counts.withColumn("b", _ordered_bucket(F.col("v")))
     buckets = counts.groupBy("b").agg(F.sum("n").alias("bn"))
     ordered = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumns(
@@ -165,14 +166,24 @@ def nearest_rank_cut(values: DataFrame, value_col: str, fraction: float) -> Data
 
 def trimmed_usage_summary(trips: DataFrame, fraction: float = 0.99) -> DataFrame:
     """Usage summary after dropping trips above the nearest-rank ``fraction``
-    percentile of minutes or of metres; the two cuts are reported too."""
-    cut_min = nearest_rank_cut(trips, "use_min_num", fraction).select(F.col("cut").alias("cut_use_min"))
-    cut_dist = nearest_rank_cut(trips, "use_distance_m_num", fraction).select(
-        F.col("cut").alias("cut_distance_m")
+    percentile of minutes or of metres; the two cuts are reported too.
+
+    Both measures' value counts come from one grouping-sets pass; the kept
+    summary is a second pass with the two cuts as scalar subqueries.
+    """
+    minutes, metres = "use_min_num", "use_distance_m_num"
+    counts = trips.groupingSets([[minutes], [metres]], minutes, metres).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping(minutes).alias("_metres")
+    )
+    min_counts = counts.filter((F.col("_metres") == 0) & F.col(minutes).isNotNull()).select(
+        F.col(minutes).alias("v"), "n"
+    )
+    dist_counts = counts.filter((F.col("_metres") == 1) & F.col(metres).isNotNull()).select(
+        F.col(metres).alias("v"), "n"
     )
-    cm = cut_min.scalar()
-    cd = cut_dist.scalar()
-    kept = trips.filter((F.col("use_min_num") <= cm) & (F.col("use_distance_m_num") <= cd))
+    cm = cut_from_counts(min_counts, fraction).scalar()
+    cd = cut_from_counts(dist_counts, fraction).scalar()
+    kept = trips.filter((F.col(minutes) <= cm) & (F.col(metres) <= cd))
     return kept.agg(*summary_aggregates()).select(
         "*", cm.alias("cut_use_min"), cd.alias("cut_distance_m")
     )
