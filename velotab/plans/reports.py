@@ -8,7 +8,8 @@ return every result stacked in long form.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,20 @@ def _reliable(spark: SparkSession, df: DataFrame) -> DataFrame:
     return materialize_small(spark, df)
 
 
-def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataFrame]:
-    """The six usage tables of one year from one pass over the records.
+def _each_concurrently(items: Mapping[str, DataFrame], action: Callable[[str, DataFrame], object]) -> dict:
+    """Run one Spark action per small result, submitted from a few driver threads
+    so the independent jobs share the cluster instead of queueing one by one."""
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(items)))) as pool:
+        futures = {name: pool.submit(action, name, df) for name, df in items.items()}
+        return {name: f.result() for name, f in futures.items()}
 
-    One grouping-sets aggregation produces both the fine usage cells and the
-    per-(station number, name) counts; the six tables re-aggregate those.
+
+def yearly_aggregate(records: DataFrame, year: int) -> DataFrame:
+    """One pass over the records: usage cells and per-(station number, name) counts
+    of ``year``'s trips from a single grouping-sets aggregation.
+
+    Rows with ``_cells = 1`` are cells keyed by (month_key, hour, duration_group,
+    distance_group); rows with ``_cells = 0`` are station-name counts.
     """
     trips = year_trips(records, year).select(
         month_key("rent_ts").alias("month_key"),
@@ -98,9 +108,7 @@ def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataF
         "use_min_num",
         "use_distance_m_num",
     )
-    cells_keys = ["month_key", "hour", "duration_group", "distance_group"]
-    station_keys = ["rent_station_no", "rent_station_name"]
-    both = trips.groupingSets([cells_keys, station_keys], *cells_keys, *station_keys).agg(
+    return trips.groupingSets([list(CELL_KEYS), list(STATION_KEYS)], *CELL_KEYS, *STATION_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("use_min_num").alias("sum_use_min"),
         F.min("use_min_num").alias("min_use_min"),
@@ -110,12 +118,17 @@ def yearly_tables(records: DataFrame, year: int, k: int = 10) -> dict[str, DataF
         F.max("use_distance_m_num").alias("max_distance_m"),
         F.grouping("rent_station_no").alias("_cells"),
     )
-    return _split_yearly(both, cells_keys, station_keys, k)
 
 
-def _split_yearly(both: DataFrame, cells_keys, station_keys, k: int) -> dict[str, DataFrame]:
-    cells = both.filter(F.col("_cells") == 1).select(*cells_keys, "n", *[c for c in both.columns if c.startswith(("sum_", "min_", "max_"))])
-    stations = both.filter(F.col("_cells") == 0).select(*station_keys, F.col("n").alias("rental_count"))
+CELL_KEYS = ("month_key", "hour", "duration_group", "distance_group")
+STATION_KEYS = ("rent_station_no", "rent_station_name")
+
+
+def yearly_tables(aggregate: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The six usage tables from :func:`yearly_aggregate`."""
+    measures = [c for c in aggregate.columns if c.startswith(("sum_", "min_", "max_"))]
+    cells = aggregate.filter(F.col("_cells") == 1).select(*CELL_KEYS, "n", *measures)
+    stations = aggregate.filter(F.col("_cells") == 0).select(*STATION_KEYS, F.col("n").alias("rental_count"))
     return {
         "monthly_usage": cube.monthly_from_cube(cells),
         "hourly_usage": cube.hourly_from_cube(cells),
@@ -133,12 +146,12 @@ def yearly_usage_report(spark: SparkSession, records: DataFrame, year: int, outp
 
     ``records`` are raw records bound to the 17-column schema, for example
     ``velotab.sources.deliveries.select_delivered(records, pattern)`` or a CSV scan.
+    The one aggregate is kept in the checkpoint folder; the six tables and the
+    returned rows are re-aggregations of it.
     """
-    tables = yearly_tables(records, year)
-    small = {name: _reliable(spark, df) for name, df in tables.items()}
-    for name in YEARLY_TABLES:
-        write_result_csv(small[name], f"{output_dir.rstrip('/')}/{name}")
-    return _stack([long_form(small[n], n, YEARLY_KEYS[n]) for n in YEARLY_TABLES])
+    tables = yearly_tables(_reliable(spark, yearly_aggregate(records, year)))
+    _each_concurrently(tables, lambda name, df: write_result_csv(df, f"{output_dir.rstrip('/')}/{name}"))
+    return _stack([long_form(tables[n], n, YEARLY_KEYS[n]) for n in YEARLY_TABLES])
 
 
 COMPARISON_TABLES = {
@@ -270,7 +283,7 @@ def two_year_comparison_report(
             "hourly_share_comparison": compare.hourly_share_comparison(by_year["hourly_usage"], base_year, cur_year),
         }
     )
-    small = {name: _reliable(spark, df) for name, df in results.items()}
-    for name in COMPARISON_TABLES:
-        write_result_csv(small[name], f"{output_dir.rstrip('/')}/{name}")
-    return _stack([long_form(small[n], n, COMPARISON_TABLES[n], with_text=True) for n in COMPARISON_TABLES])
+    # Each result is derived once, kept, then both written and stacked from the kept copy.
+    kept = _each_concurrently(results, lambda name, df: _reliable(spark, df))
+    _each_concurrently(kept, lambda name, df: write_result_csv(df, f"{output_dir.rstrip('/')}/{name}"))
+    return _stack([long_form(kept[n], n, COMPARISON_TABLES[n], with_text=True) for n in COMPARISON_TABLES])

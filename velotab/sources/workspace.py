@@ -30,13 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize_small(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write a small aggregate to the checkpoint folder and continue from it.
+    """Write a small aggregate to the checkpoint folder, as one partition, and
+    continue from it.
 
     Later steps then read a few rows instead of re-planning down to the scan,
-    and a lost executor does not force the records to be read again.
+    and a lost executor does not force the records to be read again. Only for
+    aggregates with a known small bound (usage cells, per-station counts,
+    result tables), which one task writes as one file.
     """
     checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    return df.coalesce(1).checkpoint(eager=True)
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
