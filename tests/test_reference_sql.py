@@ -9,6 +9,10 @@ from velotab.operators import quality_sql, trip_sql
 from velotab.plans import stored_queries as sq
 
 CASES = {
+    "scan_year_records": (sq.scan_year_records, trip_sql.SCAN_YEAR_RECORDS_SQL),
+    "parse_trips": (sq.parse_trips, trip_sql.PARSE_TRIPS_SQL),
+    "clean_trips": (sq.clean_trips, trip_sql.CLEAN_TRIPS_SQL),
+    "year_trips": (sq.year_trips, trip_sql.YEAR_TRIPS_SQL),
     "clean_row_count": (sq.clean_row_count, trip_sql.CLEAN_ROW_COUNT_SQL),
     "monthly_usage": (sq.monthly_usage, trip_sql.MONTHLY_USAGE_SQL),
     "hourly_usage": (sq.hourly_usage, trip_sql.HOURLY_USAGE_SQL),

@@ -170,3 +170,51 @@ def test_year_preparation_refuses_incomplete_year(spark):
     stray = full + [("landing/z/2017", "x_sample.csv", 10, b"x")]
     with pytest.raises(ingest_jobs.YearRejectedError):
         ingest_jobs.prepare_year_files(_listing(spark, stray), 2017)
+
+
+def test_year_validation_reports_every_file(spark):
+    swapped = list(EXPECTED_HEADERS)
+    swapped[2], swapped[3] = swapped[3], swapped[2]
+    good = _lines(spark, "landing/z/2017/x_1701.csv", [HEADER] + LINES + ["a,b"])
+    bad = _lines(spark, "landing/z/2017/x_1705.csv", [",".join(swapped)] + LINES)
+    other = _lines(spark, "landing/z/2021/x_2101.csv", [HEADER] + LINES)
+    lines = good.unionByName(bad).unionByName(other)
+    rows = {r.file_path: r for r in ingest_jobs.validate_year_delivery(lines, 2017).collect()}
+    assert set(rows) == {"landing/z/2017/x_1701.csv", "landing/z/2017/x_1705.csv"}
+    a, b = rows["landing/z/2017/x_1701.csv"], rows["landing/z/2017/x_1705.csv"]
+    assert (a.header_ok, a.bad_rows, a.data_rows, a.ok) == (True, 1, 3, False)
+    assert (b.header_ok, b.bad_rows, b.data_rows, b.ok) == (False, 0, 2, False)
+    with pytest.raises(ingest_jobs.DeliveryValidationError):
+        ingest_jobs.run_year_delivery_validation(lines, 2017)
+
+
+def test_sample_is_utf8_with_bom_in_file_order(spark, scratch):
+    lines = [HEADER] + LINES * 3
+    df = _lines(spark, "landing/z/2017/x_1701.csv", lines)
+    small = _lines(spark, "landing/z/2017/x_1702.csv", [HEADER, LINES[1]])
+    files = _listing(
+        spark,
+        [("landing/z/2017", "x_1701.csv", 5000, (HEADER + "\r\n").encode("cp949")), ("landing/z/2017", "x_1702.csv", 100, b"x")],
+    )
+    rows = ingest_jobs.extract_sample(df.unionByName(small), files, f"{scratch}/sample", n=4).collect()
+    assert [r.row_no for r in rows] == [0, 1, 2, 3, 4] and rows[0].encoding == "cp949"
+    part = [f for f in os.listdir(f"{scratch}/sample") if f.startswith("part-")][0]
+    with open(f"{scratch}/sample/{part}", encoding="utf-8") as f:
+        text = f.read()
+    assert text.startswith("\ufeff" + HEADER) and text.splitlines()[1:5] == lines[1:5]
+
+
+def test_conversion_decodes_each_file_in_order(spark, scratch):
+    # Made-up lines: extended Hangul and one byte that is not valid CP949.
+    raw = [bytearray(lines[0].encode("cp949")), bytearray("똠방각하,1".encode("cp949")), bytearray(b"x,\xff")]
+    df = spark.createDataFrame(
+        [("landing/z/2017/자전거 z_1701.csv", i + 1, b) for i, b in enumerate(raw)], "file_path string, line_no long, line binary"
+    )
+    decoded = ingest_jobs.convert_year_encoding(df, 2017, f"{scratch}/converted").orderBy("line_no").collect()
+    assert [r.text for r in decoded] == [HEADER, "똠방각하,1", "x,"]
+    back = spark.read.text(f"{scratch}/converted/2017").collect()
+    assert sorted(r.value for r in back) == sorted([HEADER, "똠방각하,1", "x,"])
+    report = ingest_jobs.conversion_report(ingest_jobs.convert_year_encoding(df, 2017, f"{scratch}/again")).collect()
+    assert [r.line_no for r in report] == [1, 2, 3] and report[0].first_bytes_hex == HEADER.encode("utf-8")[:3].hex().upper()
+    with pytest.raises(landing.EmptyInputError):
+        ingest_jobs.convert_year_encoding(df, 2016, f"{scratch}/none")

@@ -331,3 +331,17 @@ tagged AS (
 SELECT source_file, sum(copies) AS n_records, count(*) AS n_distinct, sum(copies) - count(*) AS n_repeats,
        count(*) FILTER (WHERE files_holding > 1) AS n_shared
 FROM tagged GROUP BY 1"""
+
+_RAW_COLUMNS = """bike_no, rent_datetime, rent_station_no, rent_station_name, rent_rack_no, return_datetime,
+       return_station_no, return_station_name, return_rack_no, use_min, use_distance_m, birth_year, gender,
+       user_type, rent_station_id, return_station_id, bike_type, source_file"""
+
+SCAN_YEAR_RECORDS_SQL = _SCANNED + "SELECT " + _RAW_COLUMNS + " FROM scanned"
+
+PARSE_TRIPS_SQL = "WITH" + _PARSED + "\nSELECT " + _RAW_COLUMNS + ", rent_ts, use_min_num, use_distance_m_num FROM parsed"
+
+CLEAN_TRIPS_SQL = "WITH" + _PARSED + """
+SELECT """ + _RAW_COLUMNS + """, rent_ts, use_min_num, use_distance_m_num FROM parsed
+WHERE rent_ts IS NOT NULL AND use_min_num >= 0 AND use_distance_m_num >= 0"""
+
+YEAR_TRIPS_SQL = _YEAR + "SELECT " + _RAW_COLUMNS + ", rent_ts, use_min_num, use_distance_m_num FROM trips"
