@@ -54,10 +54,16 @@ def land_year(landed_rows: DataFrame, root: str, year: int) -> None:
 
 
 def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> None:
-    """Replace the (year, month) partition only; repeating a refresh changes nothing."""
-    rows = landed_rows.filter(
-        (F.col("file_year") == F.lit(int(year))) & (F.col("file_month") == F.lit(int(month)))
-    )
+    """Replace the (year, month) partition only; repeating a refresh changes nothing.
+
+    An accepted file of that partition ends in ``_YYMM.csv``; stating that on
+    ``source_file`` lets Parquet skip other months' row groups, so a month-by-month
+    load reads each month once instead of the whole year per month.
+    """
+    rows = landed_rows
+    if "source_file" in landed_rows.columns:
+        rows = rows.filter(F.col("source_file").endswith(f"_{int(year) % 100:02d}{int(month):02d}.csv"))
+    rows = rows.filter((F.col("file_year") == F.lit(int(year))) & (F.col("file_month") == F.lit(int(month))))
     _require_rows(rows, f"{year}-{month:02d}")
     (
         rows.write.mode("overwrite")
