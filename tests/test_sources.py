@@ -206,7 +206,7 @@ def test_sample_is_utf8_with_bom_in_file_order(spark, scratch):
 
 def test_conversion_decodes_each_file_in_order(spark, scratch):
     # Made-up lines: extended Hangul and one byte that is not valid CP949.
-    raw = [bytearray(lines[0].encode("cp949")), bytearray("똠방각하,1".encode("cp949")), bytearray(b"x,\xff")]
+    raw = [bytearray(HEADER.encode("cp949")), bytearray("똠방각하,1".encode("cp949")), bytearray(b"x,\xff")]
     df = spark.createDataFrame(
         [("landing/z/2017/자전거 z_1701.csv", i + 1, b) for i, b in enumerate(raw)], "file_path string, line_no long, line binary"
     )
