@@ -26,14 +26,19 @@ REJECT_REASONS = (
 
 def parse_trips(raw: DataFrame) -> DataFrame:
     """Raw records plus ``rent_ts`` (timestamp_ntz), ``use_min_num`` and
-    ``use_distance_m_num`` (double); unparseable text becomes null."""
-    return raw.withColumns(
-        {
-            "rent_ts": parse_wall_clock("rent_datetime"),
-            "use_min_num": parse_measure("use_min"),
-            "use_distance_m_num": parse_measure("use_distance_m"),
-        }
+    ``use_distance_m_num`` (double); unparseable text becomes null.
+
+    The three values come out of a one-row generator, so each is computed once
+    per record: filters on them (cleaning, years) stay above it instead of
+    being pushed down and re-parsing the text, while filters on the raw
+    columns still reach the scan.
+    """
+    parsed = F.struct(
+        parse_wall_clock("rent_datetime").alias("rent_ts"),
+        parse_measure("use_min").alias("use_min_num"),
+        parse_measure("use_distance_m").alias("use_distance_m_num"),
     )
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def is_clean() -> Column:
