@@ -218,3 +218,37 @@ def test_conversion_decodes_each_file_in_order(spark, scratch):
     assert [r.line_no for r in report] == [1, 2, 3] and report[0].first_bytes_hex == HEADER.encode("utf-8")[:3].hex().upper()
     with pytest.raises(landing.EmptyInputError):
         ingest_jobs.convert_year_encoding(df, 2016, f"{scratch}/none")
+
+
+def test_legacy_files_read_back_as_numbered_raw_lines(spark, scratch):
+    # Made-up legacy file: CP949 with CRLF, a blank line and a byte that is not valid CP949.
+    lines = [HEADER.encode("cp949"), LINES[0].encode("cp949"), b"", b"CYC-9,\xff,x", LINES[1].encode("cp949")]
+    folder = f"{scratch}/landing/z/2017"
+    os.makedirs(folder)
+    with open(f"{folder}/자전거 z_1701.csv", "wb") as f:
+        f.write(b"\r\n".join(lines) + b"\r\n")
+    with open(f"{folder}/자전거 z_1702.csv", "wb") as f:
+        f.write(b"\r\n".join(lines[:2]) + b"\r\n")
+    df = legacy.read_legacy_lines(spark, f"{scratch}/landing/*/2017/*.csv", store_root=scratch)
+    got = sorted((r.file_path, r.line_no, bytes(r.line)) for r in df.collect())
+    want = sorted(
+        [("landing/z/2017/자전거 z_1701.csv", i + 1, b) for i, b in enumerate(lines)]
+        + [("landing/z/2017/자전거 z_1702.csv", i + 1, b) for i, b in enumerate(lines[:2])]
+    )
+    assert got == want
+
+
+def test_legacy_line_numbers_survive_many_splits(spark, scratch):
+    folder = f"{scratch}/landing/z/2017"
+    os.makedirs(folder)
+    body = [f"CYC-{i},2017-01-01 00:00:00,{i}".encode() for i in range(20000)]
+    with open(f"{folder}/x_1701.csv", "wb") as f:
+        f.write(b"\r\n".join(body) + b"\r\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = legacy.read_legacy_lines(spark, f"{folder}/*.csv")
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, bytes(r.line)) for r in rows) == [(i + 1, b) for i, b in enumerate(body)]
