@@ -252,3 +252,21 @@ def test_legacy_line_numbers_survive_many_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, bytes(r.line)) for r in rows) == [(i + 1, b) for i, b in enumerate(body)]
+
+
+def test_submit_runs_jobs_on_delivered_files(spark, scratch):
+    from velotab.plans import submit
+
+    _write(f"{scratch}/landing/z/2025/trips_z_2503.csv", [HEADER] + LINES)
+    _write(f"{scratch}/landing/z/2025/trips_z_sample.csv", [HEADER] + LINES)
+    pattern = f"{scratch}/landing/*/*/*.csv"
+    submit.main(["yearly-report", "--input", pattern, "--store-root", scratch, "--year", "2025", "--output", f"{scratch}/out"], spark)
+    monthly = spark.read.option("header", "true").csv(f"{scratch}/out/monthly_usage").collect()
+    assert [(r.month, r.rental_count) for r in monthly] == [("2025-03", "1")]
+    submit.main(["land-year", "--input", pattern, "--store-root", scratch, "--year", "2025", "--landing", f"{scratch}/landed"], spark)
+    assert landing.read_landed(spark, f"{scratch}/landed").count() == 2
+    legacy_dir = f"{scratch}/landing/z/2017"
+    os.makedirs(legacy_dir)
+    with open(f"{legacy_dir}/x_1703.csv", "wb") as f:
+        f.write(b"\r\n".join(line.encode("cp949") for line in [HEADER] + LINES) + b"\r\n")
+    submit.main(["validate-legacy", "--input", f"{legacy_dir}/*.csv", "--store-root", scratch, "--year", "2017"], spark)
