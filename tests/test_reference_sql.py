@@ -9,6 +9,9 @@ from velotab.operators import quality_sql, trip_sql
 from velotab.plans import stored_queries as sq
 
 CASES = {
+    "user_type_monthly_usage": (sq.user_type_monthly_usage, trip_sql.USER_TYPE_MONTHLY_USAGE_SQL),
+    "bike_type_usage": (sq.bike_type_usage, trip_sql.BIKE_TYPE_USAGE_SQL),
+    "round_trip_share": (sq.round_trip_share, trip_sql.ROUND_TRIP_SHARE_SQL),
     "scan_year_records": (sq.scan_year_records, trip_sql.SCAN_YEAR_RECORDS_SQL),
     "parse_trips": (sq.parse_trips, trip_sql.PARSE_TRIPS_SQL),
     "clean_trips": (sq.clean_trips, trip_sql.CLEAN_TRIPS_SQL),

@@ -220,3 +220,32 @@ def multi_year_monthly_trend(monthly_by_year: DataFrame) -> DataFrame:
         .withColumn("growth_multiple", multiple("rental_count", "prev_count"))
         .orderBy("year", "month_no")
     )
+
+
+def user_type_monthly_usage(trips: DataFrame) -> DataFrame:
+    """Trips per (rider category, start month) with the category's share of the month.
+
+    Categories keep their exact text; a missing category is a group of its own.
+    """
+    counts = (
+        trips.groupBy("user_type", month_key("rent_ts").alias("_month"))
+        .agg(F.count(F.lit(1)).alias("rental_count"))
+        .select("user_type", label_of_month_key("_month").alias("month"), "rental_count")
+    )
+    month_total = F.sum("rental_count").over(Window.partitionBy("month"))
+    return counts.withColumn("share_pct", share_pct(F.col("rental_count"), month_total)).orderBy(
+        "month", F.asc_nulls_last("user_type")
+    )
+
+
+def bike_type_usage(trips_by_year: DataFrame) -> DataFrame:
+    """Per (year, vehicle category): trips, mean minutes and mean metres."""
+    return (
+        trips_by_year.groupBy("year", "bike_type")
+        .agg(
+            F.count(F.lit(1)).alias("rental_count"),
+            F.avg("use_min_num").alias("avg_use_min"),
+            F.avg("use_distance_m_num").alias("avg_distance_m"),
+        )
+        .orderBy("year", F.asc_nulls_last("bike_type"))
+    )

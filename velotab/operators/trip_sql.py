@@ -345,3 +345,19 @@ SELECT """ + _RAW_COLUMNS + """, rent_ts, use_min_num, use_distance_m_num FROM p
 WHERE rent_ts IS NOT NULL AND use_min_num >= 0 AND use_distance_m_num >= 0"""
 
 YEAR_TRIPS_SQL = _YEAR + "SELECT " + _RAW_COLUMNS + ", rent_ts, use_min_num, use_distance_m_num FROM trips"
+
+USER_TYPE_MONTHLY_USAGE_SQL = _YEAR + """
+SELECT user_type, strftime(rent_ts, '%Y-%m') AS month, count(*) AS rental_count,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY strftime(rent_ts, '%Y-%m')) AS share_pct
+FROM trips GROUP BY 1, 2"""
+
+BIKE_TYPE_USAGE_SQL = _BOTH + """
+SELECT yr AS year, bike_type, count(*) AS rental_count, avg(use_min_num) AS avg_use_min,
+       avg(use_distance_m_num) AS avg_distance_m
+FROM trips GROUP BY 1, 2"""
+
+ROUND_TRIP_SHARE_SQL = _YEAR + """
+SELECT rent_station_no, strftime(rent_ts, '%Y-%m') AS month, count(*) AS rental_count,
+       count(*) FILTER (WHERE return_station_no = rent_station_no) AS round_trips,
+       count(*) FILTER (WHERE return_station_no = rent_station_no) * 100.0 / count(*) AS round_trip_share_pct
+FROM trips WHERE rent_station_no IS NOT NULL GROUP BY 1, 2"""

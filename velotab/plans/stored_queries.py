@@ -347,6 +347,20 @@ def feed_monthly_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_Y
     return profiles.feed_monthly_usage(_year_trips(spark, data_dir, year))
 
 
+def user_type_monthly_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return profiles.user_type_monthly_usage(_year_trips(spark, data_dir, year))
+
+
+def bike_type_usage(
+    spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
+) -> DataFrame:
+    return profiles.bike_type_usage(cleaning.years_trips(_records(spark, data_dir), [base, year]))
+
+
+def round_trip_share(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.round_trip_share(_year_trips(spark, data_dir, year))
+
+
 # Legacy baseline.
 
 
