@@ -18,6 +18,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local folder only in local mode."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
