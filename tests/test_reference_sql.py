@@ -9,6 +9,7 @@ from velotab.operators import quality_sql, trip_sql
 from velotab.plans import stored_queries as sq
 
 CASES = {
+    "comparison_metrics": (sq.comparison_metrics, trip_sql.COMPARISON_METRICS_SQL),
     "user_type_monthly_usage": (sq.user_type_monthly_usage, trip_sql.USER_TYPE_MONTHLY_USAGE_SQL),
     "bike_type_usage": (sq.bike_type_usage, trip_sql.BIKE_TYPE_USAGE_SQL),
     "round_trip_share": (sq.round_trip_share, trip_sql.ROUND_TRIP_SHARE_SQL),

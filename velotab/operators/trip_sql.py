@@ -361,3 +361,54 @@ SELECT rent_station_no, strftime(rent_ts, '%Y-%m') AS month, count(*) AS rental_
        count(*) FILTER (WHERE return_station_no = rent_station_no) AS round_trips,
        count(*) FILTER (WHERE return_station_no = rent_station_no) * 100.0 / count(*) AS round_trip_share_pct
 FROM trips WHERE rent_station_no IS NOT NULL GROUP BY 1, 2"""
+
+COMPARISON_METRICS_SQL = _CMP + """,
+h AS (SELECT yr, hour(rent_ts) AS hour, count(*) AS n FROM trips GROUP BY 1, 2),
+bands AS (
+  SELECT yr, sum(n) AS total,
+         coalesce(sum(n) FILTER (WHERE hour = 8), 0) AS m8,
+         coalesce(sum(n) FILTER (WHERE hour IN (17, 18, 19)), 0) AS ev,
+         coalesce(sum(n) FILTER (WHERE hour IN (8, 17, 18, 19)), 0) AS cm,
+         coalesce(sum(n) FILTER (WHERE hour = 18), 0) AS h18
+  FROM h GROUP BY 1),
+b AS (SELECT * FROM bands WHERE yr = 2021), c AS (SELECT * FROM bands WHERE yr = 2025),
+s AS (SELECT yr, avg(use_min_num) AS m, avg(use_distance_m_num) / 1000.0 AS km FROM trips GROUP BY 1),
+sb AS (SELECT * FROM s WHERE yr = 2021), sc AS (SELECT * FROM s WHERE yr = 2025),
+winter AS (
+  SELECT sum(rental_count_cur) * 1.0 / nullif(coalesce(sum(rental_count_base), 0), 0) AS g
+  FROM cmp WHERE month_no IN (1, 2, 12) HAVING count(*) > 0),
+v AS (
+  SELECT
+    (SELECT total FROM b) AS tb, (SELECT total FROM c) AS tc,
+    (SELECT sum(rental_count_base) FROM cmp) AS cmp_base,
+    (SELECT m FROM sb) AS mb, (SELECT m FROM sc) AS mc, (SELECT km FROM sb) AS kb, (SELECT km FROM sc) AS kc,
+    (SELECT m8 * 100.0 / nullif(total, 0) FROM b) AS m8b, (SELECT m8 * 100.0 / nullif(total, 0) FROM c) AS m8c,
+    (SELECT ev * 100.0 / nullif(total, 0) FROM b) AS evb, (SELECT ev * 100.0 / nullif(total, 0) FROM c) AS evc,
+    (SELECT cm * 100.0 / nullif(total, 0) FROM b) AS cmb, (SELECT cm * 100.0 / nullif(total, 0) FROM c) AS cmc,
+    (SELECT h18 FROM b) AS h18b, (SELECT h18 FROM c) AS h18c,
+    (SELECT g FROM winter) AS wg)
+SELECT metric, CAST(value AS DOUBLE) AS value, unit FROM v, (VALUES
+  ('total_base_rentals', 'count'), ('total_cur_rentals', 'count'), ('total_growth_multiple_base_to_cur', 'multiple'),
+  ('avg_use_min_base', 'minute'), ('avg_use_min_cur', 'minute'), ('avg_use_min_change_pct_base_to_cur', 'percent'),
+  ('avg_distance_km_base', 'km'), ('avg_distance_km_cur', 'km'), ('avg_distance_change_pct_base_to_cur', 'percent'),
+  ('morning_8_share_pct_base', 'percent'), ('morning_8_share_pct', 'percent'),
+  ('morning_8_share_pp_change_base_to_cur', 'percentage_point'),
+  ('evening_17_19_share_pct_base', 'percent'), ('evening_17_19_share_pct', 'percent'),
+  ('commute_8_17_18_19_share_pct_base', 'percent'), ('commute_8_17_18_19_share_pct', 'percent'),
+  ('commute_share_pp_change_base_to_cur', 'percentage_point'),
+  ('hour_18_growth_multiple_base_to_cur', 'multiple'), ('winter_growth_multiple_base_to_cur', 'multiple')
+) AS names(metric, unit),
+LATERAL (SELECT CASE metric
+  WHEN 'total_base_rentals' THEN tb WHEN 'total_cur_rentals' THEN tc
+  WHEN 'total_growth_multiple_base_to_cur' THEN tc * 1.0 / nullif(cmp_base, 0)
+  WHEN 'avg_use_min_base' THEN mb WHEN 'avg_use_min_cur' THEN mc
+  WHEN 'avg_use_min_change_pct_base_to_cur' THEN (mc / nullif(mb, 0) - 1) * 100
+  WHEN 'avg_distance_km_base' THEN kb WHEN 'avg_distance_km_cur' THEN kc
+  WHEN 'avg_distance_change_pct_base_to_cur' THEN (kc / nullif(kb, 0) - 1) * 100
+  WHEN 'morning_8_share_pct_base' THEN m8b WHEN 'morning_8_share_pct' THEN m8c
+  WHEN 'morning_8_share_pp_change_base_to_cur' THEN m8c - m8b
+  WHEN 'evening_17_19_share_pct_base' THEN evb WHEN 'evening_17_19_share_pct' THEN evc
+  WHEN 'commute_8_17_18_19_share_pct_base' THEN cmb WHEN 'commute_8_17_18_19_share_pct' THEN cmc
+  WHEN 'commute_share_pp_change_base_to_cur' THEN cmc - cmb
+  WHEN 'hour_18_growth_multiple_base_to_cur' THEN h18c * 1.0 / nullif(h18b, 0)
+  ELSE wg END AS value) AS x"""
