@@ -104,20 +104,6 @@ def season_growth(comparison: DataFrame) -> DataFrame:
     )
 
 
-def band_totals_by_year(
-    hourly_by_year: DataFrame, bands: Mapping[str, Sequence[int]] = HOUR_BANDS
-) -> DataFrame:
-    """Per year: total trips and trips in each hour band."""
-    n = F.col("rental_count")
-    return hourly_by_year.groupBy("year").agg(
-        F.sum(n).cast("long").alias("total_rentals"),
-        *[
-            F.sum(F.when(F.col("hour").isin(list(hours)), n).otherwise(0)).cast("long").alias(name)
-            for name, hours in bands.items()
-        ],
-    )
-
-
 def _long(df: DataFrame, names: Mapping[str, Column]) -> DataFrame:
     """(name, value) rows from named double expressions over a small frame."""
     pairs = [F.struct(F.lit(k).alias("name"), v.cast("double").alias("value")) for k, v in names.items()]
@@ -138,54 +124,51 @@ def _comparison_inputs(
     base_year: int,
     cur_year: int,
 ) -> DataFrame:
-    """One wide row holding every quantity the metrics and the scorecard need."""
-    bands = band_totals_by_year(hourly_by_year)
-    band_cols = ["total_rentals", *HOUR_BANDS]
-    per_side = {}
-    for side, year in (("base", base_year), ("cur", cur_year)):
-        for c in band_cols:
-            per_side[f"{c}_{side}"] = _of(year, c)
-    band_rows = _long(bands, per_side).filter(F.col("value").isNotNull())
+    """One wide row holding every quantity the metrics and the scorecard need.
+
+    Three small aggregates feed it: per-hour counts of both years pivoted into
+    one row (totals, bands, each year's peak hour with the earliest hour winning
+    ties, and the baseline's count at the current peak hour), the summary
+    change, and the monthly comparison's baseline total and winter growth.
+    """
+    n = F.col("rental_count")
+    per_hour = hourly_by_year.groupBy("hour").agg(
+        F.sum(_of(base_year, n)).alias("base_n"), F.sum(_of(cur_year, n)).alias("cur_n")
+    )
+
+    def peak_key(side: str) -> Column:
+        return F.struct(F.coalesce(F.col(side), F.lit(-1)), -F.col("hour"))
+
+    aggs = {}
+    for side in ("base", "cur"):
+        count = F.col(f"{side}_n")
+        aggs[f"total_rentals_{side}"] = F.sum(count)
+        for band, hours in HOUR_BANDS.items():
+            aggs[f"{band}_{side}"] = F.coalesce(F.sum(F.when(F.col("hour").isin(list(hours)), count)), F.lit(0))
+        aggs[f"peak_hour_{side}"] = F.when(F.max(count).isNotNull(), F.max_by("hour", peak_key(f"{side}_n")))
+    aggs["peak_count_cur"] = F.max("cur_n")
+    aggs["base_count_at_cur_peak"] = F.when(F.max("cur_n").isNotNull(), F.max_by("base_n", peak_key("cur_n")))
+    hour_row = per_hour.agg(*[v.cast("double").alias(k) for k, v in aggs.items()])
+    hour_rows = _long(hour_row, {k: F.col(k) for k in aggs})
 
     change = summary_change(summary_by_year, base_year, cur_year)
     change_rows = _long(change, {c: F.col(c) for c in change.columns})
 
-    comp_rows = _long(
-        comparison.agg(F.sum("rental_count_base").alias("s")), {"comparison_base_total": F.col("s")}
+    winter = F.col("month_no").isin(1, 2, 12)
+    comp_row = comparison.agg(
+        F.sum("rental_count_base").alias("comparison_base_total"),
+        F.when(
+            F.count(F.when(winter, F.lit(1))) > 0,
+            multiple(
+                F.sum(F.when(winter, F.col("rental_count_cur"))),
+                F.coalesce(F.sum(F.when(winter, F.col("rental_count_base"))), F.lit(0)),
+            ),
+        ).alias("winter_growth"),
     )
-    winter = season_growth(comparison).filter(F.col("season") == "winter")
-    winter_rows = _long(winter, {"winter_growth": F.col("growth_multiple")})
-
-    ranked = hourly_by_year.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("year").orderBy(F.desc("rental_count"), F.asc("hour"))),
-    ).filter("_rank = 1")
-    peak_rows = _long(
-        ranked,
-        {
-            "peak_hour_base": _of(base_year, "hour"),
-            "peak_hour_cur": _of(cur_year, "hour"),
-            "peak_count_cur": _of(cur_year, "rental_count"),
-        },
-    ).filter(F.col("value").isNotNull())
-    cur_peak = ranked.filter(F.col("year") == F.lit(int(cur_year))).select("hour")
-    base_at_peak = hourly_by_year.filter(F.col("year") == F.lit(int(base_year))).join(cur_peak, "hour")
-    base_peak_rows = _long(base_at_peak, {"base_count_at_cur_peak": F.col("rental_count")})
-
-    names = (
-        list(per_side)
-        + list(change.columns)
-        + ["comparison_base_total", "winter_growth"]
-        + ["peak_hour_base", "peak_hour_cur", "peak_count_cur", "base_count_at_cur_peak"]
-    )
-    everything = (
-        band_rows.unionByName(change_rows)
-        .unionByName(comp_rows)
-        .unionByName(winter_rows)
-        .unionByName(peak_rows)
-        .unionByName(base_peak_rows)
-    )
-    return _wide(everything, names)
+    comp_rows = _long(comp_row, {c: F.col(c) for c in comp_row.columns})
+
+    names = list(aggs) + list(change.columns) + list(comp_row.columns)
+    return _wide(hour_rows.unionByName(change_rows).unionByName(comp_rows), names)
 
 
 # The metrics in report order: name, unit.
