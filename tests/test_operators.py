@@ -132,3 +132,19 @@ def test_merged_partials_equal_direct_aggregates(spark):
     assert merged.row_count == direct.row_count
     assert merged.avg_use_min == pytest.approx(direct.avg_use_min, rel=1e-12)
     assert merged.max_distance_m == direct.max_distance_m
+
+
+def test_return_check_ignores_daylight_saving(spark):
+    from velotab.operators import quality
+
+    # Made-up trips across a daylight-saving gap in the session zone: 80 wall-clock minutes.
+    rows = [("2025-03-09 01:50:00", "2025-03-09 03:10:00", 80.0), ("2025-03-09 05:00:00", "2025-03-09 04:00:00", 5.0)]
+    df = spark.createDataFrame(rows, "rent_datetime string, return_datetime string, use_min_num double").withColumn(
+        "rent_ts", F.col("rent_datetime").cast("timestamp_ntz")
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = quality.return_time_check(df).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (r.rental_count, r.no_return, r.return_before_start, r.minutes_mismatch) == (2, 0, 1, 1)

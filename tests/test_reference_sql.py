@@ -9,6 +9,8 @@ from velotab.operators import quality_sql, trip_sql
 from velotab.plans import stored_queries as sq
 
 CASES = {
+    "dock_turnover": (sq.dock_turnover, trip_sql.DOCK_TURNOVER_SQL),
+    "return_time_check": (sq.return_time_check, trip_sql.RETURN_TIME_CHECK_SQL),
     "comparison_metrics": (sq.comparison_metrics, trip_sql.COMPARISON_METRICS_SQL),
     "user_type_monthly_usage": (sq.user_type_monthly_usage, trip_sql.USER_TYPE_MONTHLY_USAGE_SQL),
     "bike_type_usage": (sq.bike_type_usage, trip_sql.BIKE_TYPE_USAGE_SQL),

@@ -314,3 +314,32 @@ def crosscheck_monthly(sql_counts: DataFrame, clean_monthly: DataFrame) -> DataF
         .withColumn("diff", F.col("cnt") - F.col("rental_count"))
         .orderBy("month")
     )
+
+
+def return_time_check(trips: DataFrame, tolerance_min: float = 2.0) -> DataFrame:
+    """Per start month: trips, trips without a parseable return time, returns before
+    the start, and trips whose stated minutes differ from return minus start by more
+    than ``tolerance_min`` minutes."""
+    from velotab.functions.parsing import parse_wall_clock
+
+    returned = parse_wall_clock("return_datetime")
+    elapsed = F.timestamp_diff("SECOND", F.col("rent_ts"), returned) / F.lit(60.0)
+    return (
+        trips.groupBy(month_key("rent_ts").alias("_month"))
+        .agg(
+            F.count(F.lit(1)).alias("rental_count"),
+            F.count(F.when(returned.isNull(), F.lit(1))).alias("no_return"),
+            F.count(F.when(returned < F.col("rent_ts"), F.lit(1))).alias("return_before_start"),
+            F.count(
+                F.when(F.abs(elapsed - F.col("use_min_num")) > F.lit(float(tolerance_min)), F.lit(1))
+            ).alias("minutes_mismatch"),
+        )
+        .select(
+            label_of_month_key("_month").alias("month"),
+            "rental_count",
+            "no_return",
+            "return_before_start",
+            "minutes_mismatch",
+        )
+        .orderBy("month")
+    )

@@ -412,3 +412,19 @@ LATERAL (SELECT CASE metric
   WHEN 'commute_share_pp_change_base_to_cur' THEN cmc - cmb
   WHEN 'hour_18_growth_multiple_base_to_cur' THEN h18c * 1.0 / nullif(h18b, 0)
   ELSE wg END AS value) AS x"""
+
+DOCK_TURNOVER_SQL = _YEAR + """
+SELECT t.rent_station_no AS station_no, CAST(t.rent_ts AS DATE) AS day, count(*) AS departures,
+       s.dock_count, count(*) * 1.0 / s.dock_count AS departures_per_dock
+FROM trips t JOIN stations s ON s.station_no = t.rent_station_no
+WHERE s.dock_count > 0
+GROUP BY 1, 2, 4"""
+
+RETURN_TIME_CHECK_SQL = _YEAR + """,
+r AS (SELECT *, CASE WHEN regexp_full_match(return_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_strptime(return_datetime, '%Y-%m-%d %H:%M:%S') END AS ret FROM trips)
+SELECT strftime(rent_ts, '%Y-%m') AS month, count(*) AS rental_count,
+       count(*) FILTER (WHERE ret IS NULL) AS no_return,
+       count(*) FILTER (WHERE ret < rent_ts) AS return_before_start,
+       count(*) FILTER (WHERE abs(date_diff('second', rent_ts, ret) / 60.0 - use_min_num) > 2.0) AS minutes_mismatch
+FROM r GROUP BY 1"""

@@ -361,6 +361,14 @@ def round_trip_share(spark: SparkSession, data_dir: str, year: int = CURRENT_YEA
     return stations.round_trip_share(_year_trips(spark, data_dir, year))
 
 
+def dock_turnover(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.dock_turnover(_year_trips(spark, data_dir, year), tables.stations(spark, data_dir))
+
+
+def return_time_check(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return quality.return_time_check(_year_trips(spark, data_dir, year))
+
+
 # Legacy baseline.
 
 
