@@ -13,6 +13,7 @@ import pytest
 
 from tests.conftest import data_root
 from velotab.plans import stored_queries as sq
+from velotab.schema import EXPECTED_HEADERS
 
 SHAPE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 NUMBER = re.compile(r"\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*")
@@ -85,3 +86,76 @@ def test_multi_year_trend_uses_latest_earlier_year(spark):
         assert r.prev_count == (counts[(prev, r.month_no)] if prev else None)
         if prev:
             assert r.growth_multiple == pytest.approx(r.rental_count / counts[(prev, r.month_no)])
+
+
+
+CANDIDATES = ("utf-8-sig", "utf-8", "cp949", "euc-kr")
+
+
+def _encoding(head, size):
+    import codecs
+
+    for name in CANDIDATES:
+        try:
+            codecs.getincrementaldecoder(name)("strict").decode(bytes(head), final=len(head) >= size)
+        except UnicodeDecodeError:
+            continue
+        return name
+    return None
+
+
+def _listing(data_dir):
+    return [r for r in pq.read_table(f"{data_dir}/rental_files.parquet").to_pylist() if r["file_name"].endswith(".csv")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_encodings_and_headers_match_plain_python(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    files = [r for r in _listing(data_dir) if r["size_bytes"] > 0]
+    want_enc = {r["file_path"]: _encoding(r["head"], r["size_bytes"]) for r in files}
+    got_enc = {r.file_path: r.encoding for r in sq.detect_file_encoding(spark, data_dir).collect()}
+    assert got_enc == want_enc
+    want_head = {}
+    for r in files:
+        enc = want_enc[r["file_path"]]
+        if enc is None:
+            want_head[r["file_path"]] = False
+            continue
+        text = bytes(r["head"]).decode(enc, "replace").lstrip("\ufeff")
+        line = re.split(r"[\r\n]", text, maxsplit=1)[0]
+        fields = next(csv.reader([line]), [])
+        want_head[r["file_path"]] = tuple(fields) == EXPECTED_HEADERS
+    got_head = {r.file_path: r.header_ok for r in sq.check_headers(spark, data_dir).collect()}
+    assert got_head == want_head
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_head_sample_and_legacy_ingest_match_plain_python(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    lines = pq.read_table(f"{data_dir}/legacy_lines.parquet").to_pylist()
+    sizes = {r["file_path"]: r["size_bytes"] for r in _listing(data_dir)}
+    present = {r["file_path"] for r in lines}
+    largest = sorted(present, key=lambda p: (-sizes.get(p, -1), p))[0]
+    want = sorted(
+        (r["line_no"] - 1, bytes(r["line"]).decode("cp949", "ignore"))
+        for r in lines
+        if r["file_path"] == largest and r["line_no"] <= 1000
+    )
+    got = sorted((r.row_no, r.text) for r in sq.head_sample(spark, data_dir).collect())
+    assert got == want
+
+    header_ok = {}
+    for r in lines:
+        if r["line_no"] == 1:
+            text = bytes(r["line"]).decode("cp949", "replace").lstrip("\ufeff")
+            header_ok[r["file_path"]] = tuple(next(csv.reader([text]), [])) == EXPECTED_HEADERS
+    expected = Counter()
+    for r in lines:
+        path = r["file_path"]
+        if "/2017/" not in path or not _accepted(path) or not header_ok.get(path) or r["line_no"] < 2:
+            continue
+        fields = next(csv.reader([bytes(r["line"]).decode("cp949", "ignore")]), [])
+        if len(fields) == 17:
+            expected[path] += 1
+    landed = Counter(r.source_file for r in sq.legacy_delivery_ingest(spark, data_dir).collect())
+    assert landed == expected
