@@ -159,3 +159,44 @@ def test_head_sample_and_legacy_ingest_match_plain_python(spark, folder):
             expected[path] += 1
     landed = Counter(r.source_file for r in sq.legacy_delivery_ingest(spark, data_dir).collect())
     assert landed == expected
+
+
+def _field_count(raw):
+    text = raw.decode("latin-1")
+    if text == "":
+        return 0
+    return re.sub(r'"[^"]*"', "", text).count(",") + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_counts_validation_and_conversion_match_plain_python(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    lines = pq.read_table(f"{data_dir}/legacy_lines.parquet").to_pylist()
+    bad = {
+        (r["file_path"], r["line_no"], _field_count(bytes(r["line"])))
+        for r in lines
+        if 2 <= r["line_no"] <= 1001 and _field_count(bytes(r["line"])) != 17
+    }
+    got = {(r.file_path, r.row_no, r.n_fields) for r in sq.check_field_counts(spark, data_dir).collect()}
+    assert got == bad
+
+    per_file = {}
+    for r in lines:
+        if not r["file_path"].rsplit("/", 1)[0].endswith("/2017"):
+            continue
+        f = per_file.setdefault(r["file_path"], {"rows": -1, "bad": 0, "header": False})
+        f["rows"] += 1
+        if r["line_no"] == 1:
+            text = bytes(r["line"]).decode("cp949", "replace").lstrip("\ufeff")
+            f["header"] = tuple(next(csv.reader([text]), [])) == EXPECTED_HEADERS
+        elif r["line_no"] <= 1001 and _field_count(bytes(r["line"])) != 17:
+            f["bad"] += 1
+    got = {r.file_path: (r.header_ok, r.bad_rows, r.data_rows, r.ok) for r in sq.year_delivery_validation(spark, data_dir).collect()}
+    assert got == {p: (f["header"], f["bad"], f["rows"], f["header"] and f["bad"] == 0) for p, f in per_file.items()}
+
+    converted = {(r.file_path, r.line_no): r.text for r in sq.encoding_conversion(spark, data_dir).collect()}
+    assert converted == {
+        (r["file_path"], r["line_no"]): bytes(r["line"]).decode("cp949", "ignore")
+        for r in lines
+        if r["file_path"].rsplit("/", 1)[0].endswith("/2017")
+    }
