@@ -7,8 +7,11 @@ from tests.compare import duckdb_rows, same_rows
 from tests.conftest import data_root
 from velotab.operators import quality_sql, trip_sql
 from velotab.plans import stored_queries as sq
+from velotab.sources import landing_sql
 
 CASES = {
+    "land_year_trips": (sq.land_year_trips, landing_sql.LANDED_YEAR_SQL),
+    "monthly_partition_upsert": (sq.monthly_partition_upsert, landing_sql.LANDED_YEAR_SQL),
     "dock_turnover": (sq.dock_turnover, trip_sql.DOCK_TURNOVER_SQL),
     "return_time_check": (sq.return_time_check, trip_sql.RETURN_TIME_CHECK_SQL),
     "comparison_metrics": (sq.comparison_metrics, trip_sql.COMPARISON_METRICS_SQL),
