@@ -39,6 +39,9 @@ clean AS (
   WHERE rent_ts IS NOT NULL AND use_min_num >= 0 AND use_distance_m_num >= 0
 )"""
 
+# The CTEs above for reuse: parsed records, accepted files and clean rows of accepted files.
+ACCEPTED_CLEAN_CTES = _PARSED
+
 # Clean trips of one calendar year (2025) and of the baseline year (2021).
 _YEAR = "WITH" + _PARSED + """,
 trips AS (SELECT * FROM clean WHERE year(rent_ts) = 2025)
