@@ -15,7 +15,7 @@ _BROADCAST_BUCKETS = 100_000
 
 
 def bucket_cells(rows: DataFrame, payload: list[str], tile_rows: int) -> DataFrame:
-    """``members`` (an array of payload and ``tile``), ``low`` and ``high`` tile of each cell.
+    """``bucket``, ``low`` and ``high`` tile and ``members`` (payload and ``tile``) of each cell.
 
     ``rows`` has a column ``bucket`` (bigint) beside the payload columns, whose
     first one decides a row's tile. Cells with a single row are left out. In a
@@ -33,4 +33,4 @@ def bucket_cells(rows: DataFrame, payload: list[str], tile_rows: int) -> DataFra
     else:
         placed = rows.withColumns({"tile": F.lit(0), "low": F.lit(0), "high": F.lit(0)})
     cells = placed.groupBy("bucket", "low", "high").agg(F.collect_list(F.struct(*payload, "tile")).alias("members"))
-    return cells.where(F.size("members") > 1).select("low", "high", "members")
+    return cells.where(F.size("members") > 1)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotab.llm import mixing, packing, quality, secret_scan, simhash
+from velotab.llm import mixing, packing, passages, quality, secret_scan, simhash, token_shards, vector_copies, vector_search
 from velotab.sources.tables import read_table
+from velotab.sources.workspace import new_work_folder
 
 _HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 5) = 0"
 
@@ -47,3 +48,31 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and choice of every document under flattened source, language and topic shares."""
     mixed = mixing.mix_documents(spark, read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents hold."""
+    cut = passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_shards_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and token digest, read back from newly written token shards."""
+    folder = new_work_folder(spark, "token-shards")
+    token_shards.write_token_shards(spark, read_table(spark, data_dir, "documents"), folder)
+    back = token_shards.read_token_shards(spark, folder)
+    return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-copy group of every embedding."""
+    return vector_copies.vector_groups(spark, read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one, on a grid of 1/256."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", finite)).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = vector_search.top_k(vectors, vectors.where("pmod(id, 50) = 0"))
+    return found.select("query_id", "rank", F.col("found_id").alias("vec_id"), "score")
