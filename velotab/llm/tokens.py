@@ -8,6 +8,7 @@ words it met first and only runs the tokenizer on the others.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -15,6 +16,15 @@ from pyspark.sql import SparkSession
 END_ID = 1
 _MARK = b"\x01"
 _CHUNK_BYTES = 4_000_000
+#: Latin letters, without the one whose lower case is more than a letter, and a mark that ends a clause.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
+
+
+def _byte_letters() -> str:
+    """The printable character that byte-level vocabularies write for each byte."""
+    kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in kept else next(others)) for b in range(256))
 
 
 def default_tokenizer_path() -> str:
@@ -36,7 +46,7 @@ class WordEncoder:
     tokenised each time they appear.
     """
 
-    def __init__(self, vocabulary_json: str, max_words: int = 600_000):
+    def __init__(self, vocabulary_json: str, max_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -45,14 +55,34 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
         mark = self._ids(_MARK.decode())
         self._mark_id = int(mark[0]) if len(mark) == 1 else None
+        self._letters = _byte_letters()
+        self._ends = {m: self._ids(m).tobytes() if m else b"" for m in ("", ".", ",")}
+        self._lower: dict[str, bytes] = {}
+        probes = ("Probe", "naïve,", "Übermaß.", "ÉLÈVE")
+        self._plain_words = all(self._plain_ids(p.encode()) == self._ids(p).tobytes() for p in probes)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    def _plain_ids(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters straight from the vocabulary's merges, or None for other words."""
+        plain = _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return None
+        lower = plain[1].lower()
+        ids = self._lower.get(lower)
+        if ids is None:
+            spelled = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self._letters)
+            ids = np.array([t.id for t in self._tokenizer.model.tokenize(spelled)], dtype="<u4").tobytes()
+            if len(self._lower) < self._max_words:
+                self._lower[lower] = ids
+        return ids + self._ends[plain[2]]
+
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word, from one tokenizer call with a marker word in between."""
-        alone = [w for w in words if _MARK in w or self._mark_id is None]
-        found = {w: self._ids(w.decode()).tobytes() for w in alone}
+        """Ids of each word. Words that are not plain share tokenizer calls, with a marker word in between."""
+        found = {w: ids for w in words if (ids := self._plain_ids(w)) is not None} if self._plain_words else {}
+        words = [w for w in words if w not in found]
+        found.update((w, self._ids(w.decode()).tobytes()) for w in words if _MARK in w or self._mark_id is None)
         together = [w for w in words if w not in found]
         for i in range(0, len(together), 2_000):
             part = together[i : i + 2_000]
@@ -73,12 +103,12 @@ class WordEncoder:
                 end += 1
             split = [t.split() for t in texts[begin:end]]
             known = self._known
-            new = self._encode_words(list({w for words in split for w in words if w not in known}))
+            looked_up = [list(map(known.get, words)) for words in split]
+            new = self._encode_words(list({w for words, ids in zip(split, looked_up) if None in ids for w, x in zip(words, ids) if x is None}))
             if len(known) < self._max_words:
                 known.update(new)
-                new = {}
-            for words in split:
-                yield b"".join([known.get(w) or new.get(w, b"") for w in words]) if new else b"".join([known[w] for w in words])
+            for words, ids in zip(split, looked_up):
+                yield b"".join([new[w] if x is None else x for w, x in zip(words, ids)] if None in ids else ids)
             begin = end
 
 
