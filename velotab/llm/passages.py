@@ -19,29 +19,43 @@ from velotab.llm.corpus import whole_text
 WINDOW_WORDS = 13
 _BLOCK_WINDOWS = 2_000_000
 _BUCKET_BYTES = 12_000_000
+_SHORT_RUN = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = "bucket bigint, hashes binary, hash_owner binary, hash_place binary, known_owner binary, known_place binary, doc_ids binary"
 
 
-def window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive words."""
+def window_hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of ``size`` consecutive words, and the smallest hash of the short runs in it.
+
+    Neighbouring windows mostly share that second number, which decides their
+    bucket, so a repeated passage stays in long pieces.
+    """
     from xxhash import xxh64_intdigest
 
     if len(words) < size:
-        return np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint64)
     single = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    count = len(words) - size + 1
-    total = np.zeros(count, dtype=np.uint64)
-    for k in range(size):
-        total *= _STEP
-        total += single[k : k + count]
-    total ^= total >> np.uint64(29)
-    total *= _STEP
-    return total ^ (total >> np.uint64(32))
+    short = min(_SHORT_RUN, size)
+    count, total = len(words) - size + 1, np.zeros(len(words) - short + 1, dtype=np.uint64)
+    for k in range(short):
+        total = total * _STEP + single[k : k + len(total)]
+    runs = _mixed(total)
+    smallest, total = runs[:count].copy(), total[:count]
+    for k in range(1, size - short + 1):
+        np.minimum(smallest, runs[k : k + count], out=smallest)
+    for k in range(short, size):
+        total = total * _STEP + single[k : k + count]
+    return _mixed(total), smallest
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers whose high bits depend on all bits of the given ones."""
+    numbers = (numbers ^ (numbers >> np.uint64(29))) * _STEP
+    return numbers ^ (numbers >> np.uint64(32))
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compress well in sorted or small numbers."""
+    """Bytes of equal weight side by side, which compress well in small or slowly growing numbers."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
     return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), codec="zstd", asbytes=True)
 
@@ -52,26 +66,32 @@ def _unpack(packed: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
 
 
-def _group_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, dtype=np.int64)
+def _later_than_first(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether a smaller owner has the same hash, for each entry."""
+    if not len(hashes):
+        return np.empty(0, dtype=bool)
+    order = np.argsort(hashes, kind="stable")
+    ordered, by_hash = hashes[order], owner[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    smallest = np.repeat(np.minimum.reduceat(by_hash, starts), np.diff(np.append(starts, len(order))))
+    later = np.empty(len(order), dtype=bool)
+    later[order] = by_hash > smallest
+    return later
 
 
-def _questions(block: list[tuple[int, np.ndarray]], buckets: int) -> pa.RecordBatch:
+def _questions(block: list[tuple[int, np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
     """One row per bucket: the block's distinct windows there, and an even part of the repeats it settled itself."""
-    block.sort(key=lambda x: x[0])
-    doc_ids = np.array([d for d, _ in block], dtype=np.int64)
-    sizes = np.array([len(h) for _, h in block])
-    hashes = np.concatenate([h for _, h in block])
-    owner = np.repeat(np.arange(len(block), dtype=np.uint32), sizes)
+    sizes = np.array([len(h) for _, h, _ in block])
+    doc_ids, owner = np.unique(np.array([d for d, _, _ in block], dtype=np.int64), return_inverse=True)
+    owner = np.repeat(owner.astype(np.uint32), sizes)
+    hashes, smallest = (np.concatenate([b[k] for b in block]) for k in (1, 2))
     place = (np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint32)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner, place = hashes[order], owner[order], place[order]
-    starts = _group_starts(hashes)
-    first = np.repeat(owner[starts], np.diff(np.append(starts, len(hashes))))
-    known = doc_ids[owner] > doc_ids[first]
+    known = _later_than_first(hashes, owner)
     known_owner, known_place = owner[known], place[known]
-    hashes, owner, place = hashes[~known], owner[~known], place[~known]
-    edges = np.searchsorted(hashes, np.array([(k << 64) // buckets for k in range(buckets)], dtype=np.uint64)).tolist() + [len(hashes)]
+    bucket = ((_mixed(smallest[~known]) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    hashes, owner, place = (x[~known][order] for x in (hashes, owner, place))
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
     shares = np.linspace(0, len(known_owner), buckets + 1).astype(int).tolist()
     rows = []
     for k in range(buckets):
@@ -79,8 +99,8 @@ def _questions(block: list[tuple[int, np.ndarray]], buckets: int) -> pa.RecordBa
         used, index = np.unique(np.concatenate([owner[here], known_owner[mine]]), return_inverse=True)
         if len(used):
             index, n = index.astype(np.uint32), edges[k + 1] - edges[k]
-            steps = np.diff(hashes[here], prepend=np.uint64(0))
-            rows.append((k, *map(_pack, (steps, index[:n], place[here], index[n:], known_place[mine], doc_ids[used]))))
+            steps = [np.diff(x, prepend=x.dtype.type(0)) for x in (index[:n], place[here], index[n:], known_place[mine])]
+            rows.append((k, *map(_pack, (hashes[here], *steps, doc_ids[used]))))
     return pa.RecordBatch.from_pylist([dict(zip(_names(_ASKED), r)) for r in rows], schema=pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in _names(_ASKED)[1:])]))
 
 
@@ -89,32 +109,28 @@ def _names(schema: str) -> list[str]:
 
 
 def _answers(asked: pa.Table) -> pa.Table:
-    """The windows of one bucket that a smaller id holds: ``doc_id`` and its places."""
+    """The windows of one bucket that a smaller id holds, as runs ``(doc_id, first, count)``."""
     hashes, owners, places, known_owners, known_places = [], [], [], [], []
+    sums = lambda packed: np.cumsum(_unpack(packed, np.uint32), dtype=np.uint32)
     for row in asked.to_pylist():
         ids = _unpack(row["doc_ids"], np.int64)
-        hashes.append(np.cumsum(_unpack(row["hashes"], np.uint64), dtype=np.uint64))
-        owners.append(ids[_unpack(row["hash_owner"], np.uint32)])
-        places.append(_unpack(row["hash_place"], np.uint32))
-        known_owners.append(ids[_unpack(row["known_owner"], np.uint32)])
-        known_places.append(_unpack(row["known_place"], np.uint32))
-    hashed, owner, place = map(np.concatenate, (hashes, owners, places))
-    order = np.argsort(hashed, kind="stable")
-    hashed, owner, place = hashed[order], owner[order], place[order]
-    starts = _group_starts(hashed)
-    if len(starts):
-        smallest = np.repeat(np.minimum.reduceat(owner, starts), np.diff(np.append(starts, len(hashed))))
-        owner, place = owner[owner > smallest], place[owner > smallest]
-    owner, place = np.concatenate([owner, *known_owners]), np.concatenate([place, *known_places]).astype(np.int32)
-    order = np.argsort(owner, kind="stable")
-    owner, place = owner[order], place[order]
-    starts = _group_starts(owner)
-    offsets = pa.array(np.append(starts, len(owner)).astype(np.int32))
-    return pa.table({"doc_id": pa.array(owner[starts]), "places": pa.ListArray.from_arrays(offsets, pa.array(place))})
+        hashes.append(_unpack(row["hashes"], np.uint64))
+        owners.append(ids[sums(row["hash_owner"])])
+        places.append(sums(row["hash_place"]))
+        known_owners.append(ids[sums(row["known_owner"])])
+        known_places.append(sums(row["known_place"]))
+    owner, place = np.concatenate(owners), np.concatenate(places)
+    later = _later_than_first(np.concatenate(hashes), owner)
+    owner, place = np.concatenate([owner[later], *known_owners]), np.concatenate([place[later], *known_places]).astype(np.int64)
+    if not len(owner):
+        return pa.table({n: pa.array([], pa.int64()) for n in ("doc_id", "first", "count")})
+    starts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)))
+    return pa.table({"doc_id": owner[starts], "first": place[starts], "count": np.diff(np.append(starts, len(owner)))})
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc_id, places)``: first word of each window that also starts in a document with a smaller id."""
+    """``(doc_id, first, count)``: the windows that also start in a document with a smaller id, as runs of
+    ``count`` windows from a ``first`` word on."""
     size = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     buckets = 1 + size // _BUCKET_BYTES
 
@@ -122,9 +138,9 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
         block, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = window_hashes(text.split(), window_words)
+                hashes, smallest = window_hashes(text.split(), window_words)
                 if len(hashes):
-                    block.append((doc_id, hashes))
+                    block.append((doc_id, hashes, smallest))
                     held += len(hashes)
                 if held >= _BLOCK_WINDOWS:
                     yield _questions(block, buckets)
@@ -133,8 +149,8 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
             yield _questions(block, buckets)
 
     asked = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw")).mapInArrow(ask, _ASKED)
-    answers = asked.groupBy("bucket").applyInArrow(_answers, "doc_id bigint, places array<int>")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    answers = asked.groupBy("bucket").applyInArrow(_answers, "doc_id bigint, first bigint, count bigint")
+    return answers.groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -149,16 +165,16 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     """
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept_text string")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at in zip(texts, places):
+        for text, first, count in zip(texts, firsts, counts):
             words = text.split()
-            if at is None or not len(at):
+            if first is None:
                 rows.append((len(words), 0, b" ".join(words).decode()))
                 continue
             change = np.zeros(len(words) + 1, dtype=np.int64)
-            np.add.at(change, np.asarray(at), 1)
-            np.add.at(change, np.asarray(at) + window_words, -1)
+            np.add.at(change, first, 1)
+            np.add.at(change, first + count + window_words - 1, -1)
             keep = np.cumsum(change)[:-1] == 0
             kept = [w for w, k in zip(words, keep.tolist()) if k]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
@@ -166,4 +182,4 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
 
     texts = docs.select("doc_id", whole_text().alias("raw"))
     joined = texts.join(repeated_windows(docs, window_words), "doc_id", "left")
-    return joined.select("doc_id", cut.asNondeterministic()("raw", "places").alias("cut")).select("doc_id", "cut.*")
+    return joined.select("doc_id", cut.asNondeterministic()("raw", "first", "count").alias("cut")).select("doc_id", "cut.*")
