@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PERIOD_SUFFIX = r"_[0-9]{4}\.csv$"
+PERIOD_SUFFIX = r"_[0-9]{4}\.csv\z"
 
 STATUS_OK = "ok"
 STATUS_MISSING_PERIOD = "missing_period"
@@ -101,7 +101,7 @@ def path_status(path: str | Column) -> Column:
 
 # One pattern for the whole acceptance rule: an integer folder year whose last two
 # digits (zero-padded) are YY, then a file name ending in _YYMM.csv with MM 01-12.
-ACCEPTED_TAIL = r"^(?:[0-9]*([0-9]{2})|([0-9]))/[^/]*_(?:\1|0\2)(?:0[1-9]|1[0-2])\.csv$"
+ACCEPTED_TAIL = r"^(?:[0-9]*([0-9]{2})|([0-9]))/[^/]*_(?:\1|0\2)(?:0[1-9]|1[0-2])\.csv\z"
 
 
 def is_accepted_path(path: str | Column) -> Column:
@@ -129,6 +129,20 @@ def canonical_name(year: str | Column, month_no: str | Column, prefix: str = "tr
     return F.format_string(f"{prefix}_%04d_%02d.csv", _col(year), _col(month_no))
 
 
+def listed_path(store_root: str | None = None) -> Column:
+    """A read file's path as the store lists it, relative to ``store_root`` when given.
+
+    Reported paths are percent-encoded; a plus sign in them is a plus sign.
+    """
+    plain = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    if not store_root:
+        return path
+    root = store_root.rstrip("/") + "/"
+    root = root if root.startswith("/") or "://" in root else "/" + root
+    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
+
+
 def glob_to_regex(pattern: str) -> str:
     """A path glob (``*`` and ``?`` stay within one path part) as an anchored regex."""
     out = ["^"]
@@ -141,5 +155,5 @@ def glob_to_regex(pattern: str) -> str:
             out.append("\\" + ch)
         else:
             out.append(ch)
-    out.append("$")
+    out.append("\\z")
     return "".join(out)

@@ -142,7 +142,7 @@ def _comparison_inputs(
     aggs = {}
     for side in ("base", "cur"):
         count = F.col(f"{side}_n")
-        aggs[f"total_rentals_{side}"] = F.sum(count)
+        aggs[f"total_rentals_{side}"] = F.coalesce(F.sum(count), F.lit(0))
         for band, hours in HOUR_BANDS.items():
             aggs[f"{band}_{side}"] = F.coalesce(F.sum(F.when(F.col("hour").isin(list(hours)), count)), F.lit(0))
         aggs[f"peak_hour_{side}"] = F.when(F.max(count).isNotNull(), F.max_by("hour", peak_key(f"{side}_n")))

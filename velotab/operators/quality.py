@@ -194,12 +194,7 @@ def head_sample(lines: DataFrame, files: DataFrame | None = None, n: int = 999,
         if files is None:
             raise ValueError("files is needed to choose the largest file")
         present = lines.select("file_path").distinct()
-        largest = (
-            files.join(present, "file_path", "left_semi")
-            .orderBy(F.desc("size_bytes"), F.asc("file_path"))
-            .limit(1)
-            .select("file_path")
-        )
+        largest = largest_file(files.join(present, "file_path", "left_semi"), prefix="").select("file_path")
         chosen = head.join(F.broadcast(largest), "file_path", "left_semi")
     return chosen.select(
         "file_path",

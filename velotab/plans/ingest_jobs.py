@@ -33,24 +33,27 @@ def _year_files(files: DataFrame, year: int) -> DataFrame:
     return files.filter(F.col("folder").endswith(f"/{int(year)}"))
 
 
-def prepare_year_files(files: DataFrame, year: int, mapping_path: str | None = None) -> DataFrame:
+def prepare_year_files(
+    files: DataFrame, year: int, mapping_path: str | None = None, findings_path: str | None = None
+) -> DataFrame:
     """Map every CSV file of ``year``'s folders to its canonical monthly name.
 
     Refuses the year (raises, publishing nothing) when any file has no valid
-    period for the year or a folder lacks 12 accepted files with 12 distinct
-    non-empty months. Otherwise writes the mapping to ``mapping_path`` when
+    period for the year, a folder lacks 12 accepted files with 12 distinct
+    non-empty months, or no file came at all. All badly named files are listed at
+    ``findings_path`` when given. Otherwise writes the mapping to ``mapping_path`` when
     given and returns it.
     """
     year_files = _year_files(files, year)
     manifest = quality.file_manifest(year_files)
-    bad = manifest.filter(F.col("status") != F.lit(STATUS_OK)).select("file_name", "status").limit(20).collect()
-    if bad:
-        raise YearRejectedError(f"{year}: files without a valid period: {[(r.file_name, r.status) for r in bad]}")
-    incomplete = quality.check_year_complete(year_files).filter(~F.col("ok")).collect()
-    if incomplete:
-        raise YearRejectedError(
-            f"{year}: incomplete folders: {[(r.folder, r.n_files, r.n_months) for r in incomplete]}"
-        )
+    bad = manifest.filter(F.col("status") != F.lit(STATUS_OK))
+    if findings_path:
+        write_result_csv(bad, findings_path)
+    if found := bad.count():
+        raise YearRejectedError(f"{year}: {found} files without a valid period")
+    folders = quality.check_year_complete(year_files).agg(F.count("*").alias("all"), F.count_if(~F.col("ok")).alias("incomplete")).collect()[0]
+    if folders.incomplete or not folders["all"]:
+        raise YearRejectedError(f"{year}: {folders.incomplete} of {folders['all']} folders are incomplete")
     if mapping_path:
         write_result_csv(manifest.select("file_path", "canonical_name"), mapping_path)
     return manifest
@@ -104,6 +107,8 @@ def run_year_delivery_validation(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(~F.col("ok"), F.lit(1))).alias("failed"),
     ).collect()[0]
+    if not totals.files:
+        raise DeliveryValidationError(f"{year}: no files were delivered")
     if totals.failed:
         raise DeliveryValidationError(f"{year}: {totals.failed} of {totals.files} files failed validation")
     return findings, int(totals.rows), int(totals.files)
@@ -124,14 +129,17 @@ def extract_sample(lines: DataFrame, files: DataFrame, output_path: str, n: int
     if quality.largest_file(files).limit(1).count() == 0:
         raise NoFileError("no non-empty CSV file to sample")
     rows = sample_rows_of_largest(lines, files, n)
+    if rows.limit(1).count() == 0:
+        raise NoFileError("no delivered lines of a non-empty CSV file to sample")
     text = F.when(F.col("row_no") == 0, F.concat(F.lit("\ufeff"), F.col("text"))).otherwise(F.col("text"))
-    rows.select(text.alias("value")).coalesce(1).write.mode("overwrite").option("lineSep", "\n").text(output_path)
+    ordered = rows.select("row_no", text.alias("value")).repartition(1).sortWithinPartitions("row_no")
+    ordered.select("value").write.mode("overwrite").option("lineSep", "\n").text(output_path)
     return rows
 
 
 def convert_year_encoding(lines: DataFrame, year: int, converted_root: str) -> DataFrame:
     """Decode one legacy year to UTF-8 text (bad bytes dropped) and replace that
-    year's converted copy: ``converted_root/<year>/file_name=<name>/`` holds the
+    year's converted copy: ``converted_root/<year>/delivered=<escaped path>/`` holds the
     file's lines in order, in consecutive part files when a file is large.
 
     Fails on an empty year before anything is replaced. Returns the decoded lines.
@@ -139,13 +147,12 @@ def convert_year_encoding(lines: DataFrame, year: int, converted_root: str) -> D
     decoded = legacy.decode_legacy(legacy.year_lines(lines, year))
     if decoded.limit(1).count() == 0:
         raise landing.EmptyInputError(f"no legacy lines for {year}; nothing replaced")
-    named = decoded.withColumn("file_name", F.substring_index("file_path", "/", -1))
     (
-        named.repartitionByRange("file_path", "line_no")
+        decoded.repartitionByRange("file_path", "line_no")
         .sortWithinPartitions("file_path", "line_no")
-        .select("file_name", F.col("text").alias("value"))
+        .select(F.col("file_path").alias("delivered"), F.col("text").alias("value"))
         .write.mode("overwrite")
-        .partitionBy("file_name")
+        .partitionBy("delivered")
         .text(f"{converted_root.rstrip('/')}/{int(year)}")
     )
     return decoded
@@ -172,12 +179,12 @@ def ingest_legacy_year(
     only ``year``. Returns the landed records.
     """
     result = legacy.legacy_records(legacy.year_lines(lines, year), check_header=True)
-    q = quarantine_root.rstrip("/")
-    result.rejected_files.write.mode("overwrite").parquet(f"{q}/files/file_year={int(year)}")
-    result.rejected_lines.write.mode("overwrite").parquet(f"{q}/lines/file_year={int(year)}")
     records = result.records
     if records.limit(1).count() == 0:
         raise landing.EmptyInputError(f"no legacy records for {year}; nothing replaced")
+    q = quarantine_root.rstrip("/")
+    result.rejected_files.write.mode("overwrite").parquet(f"{q}/files/file_year={int(year)}")
+    result.rejected_lines.write.mode("overwrite").parquet(f"{q}/lines/file_year={int(year)}")
     (
         records.drop("file_year")
         .write.mode("overwrite")
@@ -194,7 +201,7 @@ def quarantine_rejected_rows(records: DataFrame, quarantine_path: str) -> DataFr
     rejected = quality.with_reject_reason(parse_trips(records))
     rejected.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
     spark = records.sparkSession
-    return quality.rejected_counts(spark.read.parquet(quarantine_path))
+    return quality.rejected_counts(spark.read.schema(rejected.schema).parquet(quarantine_path))
 
 
 def save_and_reload(spark: SparkSession, results: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:

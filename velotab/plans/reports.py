@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from velotab.functions.labels import distance_group, duration_group, label_of_month_key, month_key, month_label_of, wall_clock_hour
 from velotab.operators import compare, cube, partials, usage
 from velotab.operators.cleaning import year_trips
+from velotab.sources.deliveries import bind_trip_schema
 from velotab.sources.results import read_result_csv, result_exists, write_result_csv
 from velotab.sources.workspace import materialize_small
 
@@ -149,7 +150,7 @@ def yearly_usage_report(spark: SparkSession, records: DataFrame, year: int, outp
     The one aggregate is kept in the checkpoint folder; the six tables and the
     returned rows are re-aggregations of it.
     """
-    tables = yearly_tables(_reliable(spark, yearly_aggregate(records, year)))
+    tables = yearly_tables(_reliable(spark, yearly_aggregate(bind_trip_schema(records), year)))
     _each_concurrently(tables, lambda name, df: write_result_csv(df, f"{output_dir.rstrip('/')}/{name}"))
     return _stack([long_form(tables[n], n, YEARLY_KEYS[n]) for n in YEARLY_TABLES])
 
@@ -228,14 +229,13 @@ def two_year_comparison_report(
     The baseline's monthly, hourly and summary results are read from
     ``saved_dir/<base>/`` when saved there, and saved there after computing
     otherwise. Raises ``partials.TotalMismatchError`` before writing anything
-    when the merged monthly counts do not add up to the expected total.
+    when the merged monthly counts do not add up to the expected total: the
+    given one, or a separate count of the year's clean trips.
     """
     cells = _reliable(spark, _file_month_cells(records, cur_year))
     parts = _partials_from_cells(cells, cur_year)
 
-    expected = expected_total if expected_total is not None else cells.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("expected")
-    )
+    expected = expected_total if expected_total is not None else partials.folder_year_trips(records, cur_year).count()
     check = partials.reconcile_total(parts["union_monthly"], expected).collect()[0]
     if not check.ok:
         raise partials.TotalMismatchError(f"merged monthly total {check.actual} != expected {check.expected}")

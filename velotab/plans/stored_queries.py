@@ -446,11 +446,10 @@ def legacy_delivery_ingest(spark: SparkSession, data_dir: str, year: int = LEGAC
 
 
 def land_year_trips(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
-    """Land the year twice (the second run must change nothing) and read it back."""
+    """Land the year and read it back."""
     root = new_work_folder(spark, "land_year_trips")
     rows = landing.accepted_year_records(_records(spark, data_dir), year)
     landing.land_year(rows, root, year)
-    landing.land_year(rows, root, year)
     return landing.read_landed(spark, root).filter(F.col("file_year") == F.lit(int(year)))
 
 

@@ -1,4 +1,4 @@
-"""Run a whole job on delivered files: ``spark-submit velotab/plans/submit.py JOB ...``.
+"""Run a whole job on delivered files: ``spark-submit --py-files velotab.zip velotab/plans/submit.py JOB ...``.
 
 Jobs: ``yearly-report``, ``comparison-report``, ``land-year`` (UTF-8 CSV
 deliveries) and ``validate-legacy``, ``convert-legacy``, ``ingest-legacy``
@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         ("--expected-total", {"type": int, "default": None}),
     )
     job("land-year", ("--landing", {"required": True}))
-    job("validate-legacy", ("--sample-rows", {"type": int, "default": 1000}), ("--findings", {"default": None}))
+    job("validate-legacy", ("--sample-rows", {"type": int, "default": 1000}), ("--all-rows", {"action": "store_true"}), ("--findings", {"default": None}))
     job("convert-legacy", ("--output", {"required": True}))
     job("ingest-legacy", ("--landing", {"required": True}), ("--quarantine", {"required": True}))
     return p
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
         return
     lines = legacy.read_legacy_lines(spark, args.input, args.store_root)
     if args.job == "validate-legacy":
-        _, rows, files = ingest_jobs.run_year_delivery_validation(lines, args.year, args.sample_rows, args.findings)
+        _, rows, files = ingest_jobs.run_year_delivery_validation(lines, args.year, None if args.all_rows else args.sample_rows, args.findings)
         print(f"{args.year}: {files} files, {rows} data rows, all valid")
     elif args.job == "convert-legacy":
         ingest_jobs.conversion_report(ingest_jobs.convert_year_encoding(lines, args.year, args.output)).show(truncate=False)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotab.functions.paths import glob_to_regex
-from velotab.schema import RAW_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
+from velotab.functions.paths import glob_to_regex, listed_path
+from velotab.schema import SOURCE_FILE, TRIP_COLUMNS
 
 # CSV reader options of the deliveries: header line, '"' quotes doubled inside fields.
 DELIVERY_CSV_OPTIONS = {
@@ -25,6 +25,8 @@ DELIVERY_CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+_MISFIT = "_misfit_record"
+
 
 class DeliverySchemaError(ValueError):
     """A delivery does not have exactly the 17 expected data columns."""
@@ -62,21 +64,21 @@ def select_delivered(records: DataFrame, pattern: str) -> DataFrame:
 def scan_year_records(records: DataFrame, year: int, root: str = "landing") -> DataFrame:
     """One year's delivered records under the fixed schema, stray files included."""
     selected = select_delivered(records, year_pattern(year, root))
-    return bind_trip_schema(selected.select(*[c for c in records.columns if c in RAW_COLUMNS]))
+    return bind_trip_schema(selected)
 
 
 def scan_trip_csv(spark: SparkSession, pattern: str, store_root: str | None = None) -> DataFrame:
-    """Read delivered CSV files as 17 strings plus ``source_file``.
+    """Read delivered CSV files as 17 strings plus ``source_file``, whatever their headers say.
+
+    Columns count by position. A record with more or fewer of them stops the read
+    with its file's name, so nothing is cut off or filled up.
 
     ``pattern`` is a path or glob. ``source_file`` is the file's path relative
     to ``store_root`` when given (for example ``landing/zone1/2025/x_2501.csv``).
     """
-    raw = spark.read.options(**DELIVERY_CSV_OPTIONS).csv(pattern)
-    bound = bind_trip_schema(raw)
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", ""))
-    if store_root:
-        root = store_root.rstrip("/") + "/"
-        root = root if root.startswith("/") or "://" in root else "/" + root
-        path = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
-    with_path = raw.select(*raw.columns, path.alias(SOURCE_FILE))
-    return bind_trip_schema(with_path).select(*bound.columns, SOURCE_FILE)
+    schema = ", ".join(f"`{c}` string" for c in (*TRIP_COLUMNS, _MISFIT))
+    read = spark.read.options(**DELIVERY_CSV_OPTIONS).options(columnNameOfCorruptRecord=_MISFIT, columnPruning="false").schema(schema).csv(pattern)
+    rows = read.select("*", listed_path(store_root).alias(SOURCE_FILE))
+    problem = F.concat(F.lit(f"a record without exactly {len(TRIP_COLUMNS)} columns in "), F.col(SOURCE_FILE), F.lit(", which starts with "), F.coalesce(TRIP_COLUMNS[0], F.lit("nothing")))
+    fits = F.when(F.col(_MISFIT).isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True))
+    return rows.where(fits).drop(_MISFIT)

@@ -3,8 +3,8 @@
 Layout: ``<root>/file_year=<Y>/file_month=<M>/part-*.parquet``. A full reload
 replaces one year's folder and nothing else; a refresh replaces one month's
 partition only (dynamic partition overwrite). A resumable load lands a year
-month by month and records each completed month in a ledger, so a restart
-skips finished months and redoes the rest; Spark's commit protocol keeps an
+month by month and records each landed file in a ledger, so a restart skips
+finished months and redoes the rest, late files included; Spark's commit protocol keeps an
 unfinished month's output invisible.
 """
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from velotab.functions.paths import file_name_of, in_year_folder, is_accepted_path, suffix_month
 from velotab.schema import RAW_COLUMNS
+from velotab.sources.results import result_exists
+from velotab.sources.workspace import checkpoint_root
 
 
 class EmptyInputError(RuntimeError):
@@ -79,20 +81,20 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*RAW_COLUMNS, F.col("file_year").cast("int"), F.col("file_month").cast("int"))
 
 
-def _ledger_months(spark: SparkSession, ledger: str, year: int) -> set[int]:
-    try:
-        done = spark.read.schema("file_year INT, file_month INT").parquet(ledger)
-    except Exception:
-        return set()
-    rows = done.filter(F.col("file_year") == F.lit(int(year))).select("file_month").distinct().collect()
-    return {r.file_month for r in rows}
+def _recorded_files(spark: SparkSession, ledger: str) -> DataFrame:
+    """Files that the ledger marks as landed; none when there is no ledger yet."""
+    schema = "source_file STRING, file_year INT, file_month INT"
+    if not result_exists(spark, ledger):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(ledger)
 
 
 def pending_months(spark: SparkSession, landed_rows: DataFrame, ledger: str, year: int) -> list[int]:
-    """Months of ``year`` with rows that the ledger does not mark as landed."""
-    months = landed_rows.select("file_month").distinct().collect()
-    done = _ledger_months(spark, ledger, year)
-    return sorted(m.file_month for m in months if m.file_month not in done)
+    """Months of ``year`` with rows from a file that the ledger does not mark as landed."""
+    files = landed_rows.select("source_file", "file_month").distinct()
+    done = _recorded_files(spark, ledger).filter(F.col("file_year") == F.lit(int(year))).select("source_file", "file_month")
+    left = files.join(done, ["source_file", "file_month"], "left_anti").select("file_month").distinct().collect()
+    return sorted(m.file_month for m in left)
 
 
 def load_year_resumably(
@@ -103,21 +105,22 @@ def load_year_resumably(
     year: int,
     max_months: int | None = None,
 ) -> list[int]:
-    """Land year ``year`` month by month, skipping months the ledger marks done.
+    """Land year ``year`` month by month, skipping months whose files the ledger all marks as landed.
 
     Each month is one job with dynamic partition overwrite, so a month that a
     crash left half-written (or written but not recorded) is replaced, never
-    duplicated. The ledger row is appended only after the month's job commits.
+    duplicated; so is a finished month for which another file has arrived. Its files
+    are recorded only after the month's job commits.
     ``max_months`` bounds the work of one run. Returns the months landed now.
     """
     rows = landed_rows.filter(F.col("file_year") == F.lit(int(year)))
+    checkpoint_root(spark)
+    files = rows.select("source_file", F.col("file_year").cast("int"), F.col("file_month").cast("int")).distinct().checkpoint()
     landed_now = []
     for month in pending_months(spark, rows, ledger, year):
         if max_months is not None and len(landed_now) >= max_months:
             break
         refresh_month(rows, root, year, month)
-        spark.createDataFrame([(int(year), int(month))], "file_year INT, file_month INT").write.mode(
-            "append"
-        ).parquet(ledger)
+        files.filter(F.col("file_month") == F.lit(month)).write.mode("append").parquet(ledger)
         landed_now.append(month)
     return landed_now

@@ -33,7 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def materialize_small(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write a small aggregate to the checkpoint folder, as one partition, and
-    continue from it.
+    continue from it. The merge of partial results stays parallel; only finished
+    rows move to the one partition.
 
     Later steps then read a few rows instead of re-planning down to the scan,
     and a lost executor does not force the records to be read again. Only for
@@ -41,7 +42,7 @@ def materialize_small(spark: SparkSession, df: DataFrame) -> DataFrame:
     result tables), which one task writes as one file.
     """
     checkpoint_root(spark)
-    return df.coalesce(1).checkpoint(eager=True)
+    return df.repartition(1).checkpoint(eager=True)
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:

@@ -43,7 +43,7 @@ def start_monthly_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(label_of_month_key("month_key").alias("month"), "rental_count").coalesce(1).write.mode(
+        batch.select(label_of_month_key("month_key").alias("month"), "rental_count").repartition(1).write.mode(
             "overwrite"
         ).parquet(output_dir)
 
