@@ -6,6 +6,7 @@ operators. A span is ``(start, end, kind)`` in code points, its end exclusive.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,20 +51,21 @@ def fit_random_string_model(samples: DataFrame) -> RandomStringModel:
     """Character-pair models of both labels from ``(token, is_random)`` rows.
 
     Pairs are counted by Spark; at most 12,800 counts reach the driver. Null
-    tokens are left out. Each pair starts from one made-up sighting, so unseen
-    ones stay finite and an empty sample gives ratios of zero.
+    tokens are left out. Rare pairs lean on how common their second character
+    is, so unseen ones stay finite and an empty sample gives ratios of zero.
     """
-    import math
-
     chars = F.split("token", "")
     pairs = F.arrays_zip(chars.alias("a"), F.slice(chars, 2, F.greatest(F.size(chars) - 1, F.lit(0))).alias("b"))
     seen = samples.where("token is not null").select("is_random", F.explode(pairs).alias("p")).select("is_random", (F.ascii("p.a") - _FIRST).alias("a"), (F.ascii("p.b") - _FIRST).alias("b"))
     inside = seen.where(F.col("a").between(0, _CHARS - 1) & F.col("b").between(0, _CHARS - 1))
     counts = {(r.is_random, r.a, r.b): r["count"] for r in inside.groupBy("is_random", "a", "b").count().collect()}
-    ratios = []
-    for a in range(_CHARS):
-        rows = {label: [counts.get((label, a, b), 0) + 1 for b in range(_CHARS)] for label in (True, False)}
-        ratios += [math.log(x / sum(rows[True])) - math.log(y / sum(rows[False])) for x, y in zip(rows[True], rows[False])]
+    logs = {}
+    for label in (True, False):
+        seen = [[counts.get((label, a, b), 0) for b in range(_CHARS)] for a in range(_CHARS)]
+        single = [1 + sum(row[b] for row in seen) for b in range(_CHARS)]
+        common = [n / sum(single) for n in single]
+        logs[label] = [math.log((n + p) / (sum(row) + 1)) for row in seen for n, p in zip(row, common)]
+    ratios = [x - y for x, y in zip(logs[True], logs[False])]
     return RandomStringModel(tuple(ratios))
 
 
