@@ -73,6 +73,24 @@ def test_passages_equal_brute_force(docs, nothing):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_suffix_automata_find_the_first_owner_of_every_window(monkeypatch):
+    pieces = [b"a b a b a b", b"b a b a", b"a b a b a b c", b"c c c c c", b"x a b a b"]
+    owners, size = np.array([5, 9, 2, 2, 1]), 4
+    starts = np.append(0, np.cumsum([p.count(b" ") + 2 - size for p in pieces]))
+    windows = [(tuple(p.split()[k : k + size]), o) for p, o in zip(pieces, owners.tolist()) for k in range(len(p.split()) - size + 1)]
+    want = [min(o for w, o in windows if w == window) for window, _ in windows]
+    for shard_words in (1, 8, 1000):
+        monkeypatch.setattr(passages, "SHARD_WORDS", shard_words)
+        same_anchor = np.zeros(len(pieces), dtype=np.uint64)
+        assert passages._holders(pieces, same_anchor, owners, starts, size).tolist() == want
+
+
+def test_passages_of_rows_with_equal_ids(spark):
+    rows = [(1, COPY, "s", "en", ""), (2, COPY, "s", "en", ""), (2, "short", "s", "en", ""), (2, COPY, "s", "en", ""), (None, COPY, "s", "en", "")]
+    cut = passages.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(map(tuple, cut), key=str) == sorted([(1, 60, 0), (2, 60, 60), (2, 1, 0), (2, 60, 60), (None, 60, 0)], key=str)
+
+
 def _ids(text):
     from tokenizers import Tokenizer
 

@@ -1,9 +1,12 @@
 """Removal of passages that an earlier document already holds.
 
-Windows of consecutive words are compared by 64-bit hashes. Blocks of documents
-settle repeats among themselves first and send each distinct window once to the
-bucket of its hash, so a passage in a third of all documents costs a bucket one
-entry per block. Buckets answer with the places that a smaller id already holds.
+Documents are cut into short overlapping pieces whose place in the text depends on
+the words alone, so a passage is cut alike wherever it stands. Pieces that may hold
+the same windows of words meet in one bucket. There, shards of pieces become suffix
+automata, and the other pieces are streamed through them: the matching statistics
+tell which windows an earlier document holds. Blocks of documents settle equal
+pieces among themselves first, so a passage in a third of all documents costs a
+bucket one entry per block.
 """
 
 from __future__ import annotations
@@ -17,35 +20,37 @@ from pyspark.sql import functions as F
 from velotab.llm.corpus import whole_text
 
 WINDOW_WORDS = 13
+SHARD_WORDS = 250_000
 _BLOCK_WINDOWS = 2_000_000
 _BUCKET_BYTES = 12_000_000
-_SHORT_RUN = 4
+_ANCHOR_WORDS = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_ASKED = "bucket bigint, hashes binary, hash_owner binary, hash_place binary, known_owner binary, known_place binary, doc_ids binary"
+_NOBODY = np.iinfo(np.int64).max
+_ASKED = "bucket bigint, texts binary, anchors binary, owners binary, asked_piece binary, asked_place binary, known_owner binary, known_place binary, known_count binary, doc_ids binary, text_keys binary"
+_FOUND = "doc_id bigint, text_key bigint, first bigint, count bigint"
 
 
-def window_hashes(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each run of ``size`` consecutive words, and the smallest hash of the short runs in it.
+def cut_pieces(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(anchor, first, count)`` of each piece: ``count`` windows of ``size`` words from word ``first`` on.
 
-    Neighbouring windows mostly share that second number, which decides their
-    bucket, so a repeated passage stays in long pieces.
+    The windows of a piece share the smallest hash of the short runs of words in
+    them, the anchor. Equal windows thus have equal anchors in every document.
     """
     from xxhash import xxh64_intdigest
 
-    if len(words) < size:
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint64)
+    short, count = min(_ANCHOR_WORDS, size), len(words) - size + 1
+    if count <= 0:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     single = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    short = min(_SHORT_RUN, size)
-    count, total = len(words) - size + 1, np.zeros(len(words) - short + 1, dtype=np.uint64)
+    runs = np.zeros(len(words) - short + 1, dtype=np.uint64)
     for k in range(short):
-        total = total * _STEP + single[k : k + len(total)]
-    runs = _mixed(total)
-    smallest, total = runs[:count].copy(), total[:count]
+        runs = runs * _STEP + single[k : k + len(runs)]
+    runs = _mixed(runs)
+    anchors = runs[:count].copy()
     for k in range(1, size - short + 1):
-        np.minimum(smallest, runs[k : k + count], out=smallest)
-    for k in range(short, size):
-        total = total * _STEP + single[k : k + count]
-    return _mixed(total), smallest
+        np.minimum(anchors, runs[k : k + count], out=anchors)
+    first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    return _mixed(anchors[first]), first, np.diff(np.append(first, count))
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
@@ -54,103 +59,232 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(32))
 
 
+def suffix_automaton(pieces: list[list[int]], owners: list[int]) -> tuple[list[int], list[int], list[dict], list[int]]:
+    """Suffix links, longest lengths, steps and first owners of the states for all runs of words in the pieces.
+
+    Pieces come in ascending order of owner, so the owner that makes a state is
+    the smallest one that holds its words.
+    """
+    links, lengths, steps, firsts = [-1], [0], [{}], [_NOBODY]
+
+    def split(state: int, word: int, target: int) -> int:
+        """The state for the target's shorter runs, which now also end elsewhere."""
+        new = len(links)
+        links.append(links[target])
+        lengths.append(lengths[state] + 1)
+        steps.append(dict(steps[target]))
+        firsts.append(firsts[target])
+        links[target] = new
+        while state != -1 and steps[state].get(word) == target:
+            steps[state][word] = new
+            state = links[state]
+        return new
+
+    for piece, owner in zip(pieces, owners):
+        last = 0
+        for word in piece:
+            target = steps[last].get(word)
+            if target is not None:
+                last = target if lengths[target] == lengths[last] + 1 else split(last, word, target)
+                continue
+            new, state = len(links), last
+            links.append(0)
+            lengths.append(lengths[last] + 1)
+            steps.append({})
+            firsts.append(owner)
+            while state != -1 and word not in steps[state]:
+                steps[state][word] = new
+                state = links[state]
+            if state != -1:
+                target = steps[state][word]
+                links[new] = target if lengths[target] == lengths[state] + 1 else split(state, word, target)
+            last = new
+    links[0] = 0
+    return links, lengths, steps, firsts
+
+
+def first_owners(automaton, piece: list[int], size: int) -> list[int]:
+    """The smallest owner of each window of ``size`` words, from the longest match that ends at each word."""
+    links, lengths, steps, firsts = automaton
+    found, state, matched = [], 0, 0
+    for word in piece:
+        target = steps[state].get(word)
+        while target is None and state:
+            state = links[state]
+            matched = lengths[state]
+            target = steps[state].get(word)
+        if target is not None:
+            state, matched = target, matched + 1
+            while lengths[links[state]] >= size:
+                state = links[state]
+            matched = min(matched, lengths[state])
+        found.append(firsts[state] if matched >= size else _NOBODY)
+    return found[size - 1 :]
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, which compress well in small or slowly growing numbers."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(planes).tobytes(), codec="zstd", asbytes=True)
+    return _squeeze(np.ascontiguousarray(planes).tobytes())
 
 
 def _unpack(packed: bytes, kind) -> np.ndarray:
-    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(packed[8:], n * width, codec="zstd", asbytes=True) if n else b"", dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
-
-
-def _later_than_first(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether a smaller owner has the same hash, for each entry."""
-    if not len(hashes):
-        return np.empty(0, dtype=bool)
-    order = np.argsort(hashes, kind="stable")
-    ordered, by_hash = hashes[order], owner[order]
-    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    smallest = np.repeat(np.minimum.reduceat(by_hash, starts), np.diff(np.append(starts, len(order))))
-    later = np.empty(len(order), dtype=bool)
-    later[order] = by_hash > smallest
-    return later
-
-
-def _questions(block: list[tuple[int, np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    """One row per bucket: the block's distinct windows there, and an even part of the repeats it settled itself."""
-    sizes = np.array([len(h) for _, h, _ in block])
-    doc_ids, owner = np.unique(np.array([d for d, _, _ in block], dtype=np.int64), return_inverse=True)
-    owner = np.repeat(owner.astype(np.uint32), sizes)
-    hashes, smallest = (np.concatenate([b[k] for b in block]) for k in (1, 2))
-    place = (np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint32)
-    known = _later_than_first(hashes, owner)
-    known_owner, known_place = owner[known], place[known]
-    bucket = ((_mixed(smallest[~known]) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    hashes, owner, place = (x[~known][order] for x in (hashes, owner, place))
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64)).tolist()
-    shares = np.linspace(0, len(known_owner), buckets + 1).astype(int).tolist()
-    rows = []
-    for k in range(buckets):
-        here, mine = slice(edges[k], edges[k + 1]), slice(shares[k], shares[k + 1])
-        used, index = np.unique(np.concatenate([owner[here], known_owner[mine]]), return_inverse=True)
-        if len(used):
-            index, n = index.astype(np.uint32), edges[k + 1] - edges[k]
-            steps = [np.diff(x, prepend=x.dtype.type(0)) for x in (index[:n], place[here], index[n:], known_place[mine])]
-            rows.append((k, *map(_pack, (hashes[here], *steps, doc_ids[used]))))
-    return pa.RecordBatch.from_pylist([dict(zip(_names(_ASKED), r)) for r in rows], schema=pa.schema([("bucket", pa.int64()), *((n, pa.binary()) for n in _names(_ASKED)[1:])]))
+    planes = np.frombuffer(_restore(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _restore(packed: bytes) -> bytes:
+    size = int.from_bytes(packed[:8], "little")
+    return pa.decompress(packed[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
+def _joined_runs(owner: np.ndarray, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same windows with runs that continue each other made one."""
+    if not len(owner):
+        return owner, place, count
+    starts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + count[:-1])))
+    return owner[starts], place[starts], np.add.reduceat(count, starts)
+
+
+class _Block:
+    """The pieces of some documents, each distinct one held once."""
+
+    def __init__(self, size: int):
+        self.size, self.windows, self.numbers = size, 0, {}
+        self.rows, self.anchors, self.parts = [], [], []
+
+    def add(self, doc_id: int, text_key: int, words: list[bytes]) -> None:
+        anchors, first, count = cut_pieces(words, self.size)
+        if not len(first):
+            return
+        texts = [b" ".join(words[a:b]) for a, b in zip(first.tolist(), (first + count + self.size - 1).tolist())]
+        number = np.empty(len(texts), dtype=np.int64)
+        for k, text in enumerate(texts):
+            n = number[k] = self.numbers.setdefault(text, len(self.numbers))
+            if n == len(self.anchors):
+                self.anchors.append(anchors[k])
+        self.parts.append((number, np.full(len(first), len(self.rows)), first, count))
+        self.rows.append((doc_id, text_key))
+        self.windows += int(count.sum())
+
+    def questions(self, buckets: int) -> pa.RecordBatch:
+        """One row per bucket: the block's distinct pieces there, and an even part of the repeats it settled itself."""
+        number, row, place, count = map(np.concatenate, zip(*self.parts))
+        doc_ids, text_keys = np.array(self.rows, dtype=np.int64).T
+        least = np.full(len(self.numbers), _NOBODY)
+        np.minimum.at(least, number, doc_ids[row])
+        known = doc_ids[row] > least[number]
+        known_row, known_place, known_count = _joined_runs(row[known], place[known], count[known])
+        anchors, texts = np.array(self.anchors, dtype=np.uint64), list(self.numbers)
+        order = np.argsort(anchors, kind="stable")
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        asked = np.argsort(rank[number[~known]], kind="stable")
+        piece, row, place = rank[number[~known]][asked], row[~known][asked], place[~known][asked]
+        bucket = (((anchors[order] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+        used, edges = np.unique(bucket, return_index=True)
+        edges = np.append(edges, len(bucket))
+        cuts = np.searchsorted(piece, edges).tolist()
+        shares = np.linspace(0, len(known_row), len(used) + 1).astype(int).tolist()
+        out, edges = [], edges.tolist()
+        for k, b in enumerate(used.tolist()):
+            here, mine, asks = order[edges[k] : edges[k + 1]], slice(shares[k], shares[k + 1]), slice(cuts[k], cuts[k + 1])
+            held, index = np.unique(np.concatenate([row[asks], known_row[mine]]), return_inverse=True)
+            index, n = index.astype(np.uint32), cuts[k + 1] - cuts[k]
+            numbers = (anchors[here], index[:n], (piece[asks] - edges[k]).astype(np.uint32), place[asks].astype(np.uint32))
+            settled = (index[n:], known_place[mine].astype(np.uint32), known_count[mine].astype(np.uint32))
+            packed = map(_pack, (*numbers, *settled, doc_ids[held], text_keys[held]))
+            out.append((b, _squeeze(b"\n".join([texts[t] for t in here.tolist()])), *packed))
+        names = _names(_ASKED)
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*out))], names=names)
 
 
 def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _answers(asked: pa.Table) -> pa.Table:
-    """The windows of one bucket that a smaller id holds, as runs ``(doc_id, first, count)``."""
-    hashes, owners, places, known_owners, known_places = [], [], [], [], []
-    sums = lambda packed: np.cumsum(_unpack(packed, np.uint32), dtype=np.uint32)
-    for row in asked.to_pylist():
-        ids = _unpack(row["doc_ids"], np.int64)
-        hashes.append(_unpack(row["hashes"], np.uint64))
-        owners.append(ids[sums(row["hash_owner"])])
-        places.append(sums(row["hash_place"]))
-        known_owners.append(ids[sums(row["known_owner"])])
-        known_places.append(sums(row["known_place"]))
-    owner, place = np.concatenate(owners), np.concatenate(places)
-    later = _later_than_first(np.concatenate(hashes), owner)
-    owner, place = np.concatenate([owner[later], *known_owners]), np.concatenate([place[later], *known_places]).astype(np.int64)
-    if not len(owner):
-        return pa.table({n: pa.array([], pa.int64()) for n in ("doc_id", "first", "count")})
-    starts = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)))
-    return pa.table({"doc_id": owner[starts], "first": place[starts], "count": np.diff(np.append(starts, len(owner)))})
+def _holders(texts: list[bytes], anchors: np.ndarray, owners: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The smallest owner of every window of the pieces, which come in order of their anchors.
+
+    Each shard's automaton meets the pieces that share an anchor with it: its own
+    and, where an anchor is too frequent for one shard, those of the next shards.
+    """
+    numbers: dict[bytes, int] = {}
+    pieces = [[numbers.setdefault(w, len(numbers)) for w in t.split(b" ")] for t in texts]
+    holders = np.full(starts[-1], _NOBODY)
+    shard = (np.cumsum([len(p) for p in pieces]) - 1) // SHARD_WORDS
+    edges = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])).tolist() + [len(pieces)]
+    for low, high in zip(edges, edges[1:]):
+        order = (low + np.argsort(owners[low:high], kind="stable")).tolist()
+        automaton = suffix_automaton([pieces[k] for k in order], owners[order].tolist())
+        near = np.searchsorted(anchors, anchors[low], "left"), np.searchsorted(anchors, anchors[high - 1], "right")
+        found = [o for piece in pieces[near[0] : near[1]] for o in first_owners(automaton, piece, size)]
+        part = holders[starts[near[0]] : starts[near[1]]]
+        np.minimum(part, found, out=part)
+    return holders
+
+
+def _answers(size: int):
+    def answer(asked: pa.Table) -> pa.Table:
+        """The windows of one bucket that a smaller id holds."""
+        numbers: dict[bytes, int] = {}
+        anchors, asks, settled = [], [], []
+        for row in asked.to_pylist():
+            doc_ids, text_keys = _unpack(row["doc_ids"], np.int64), _unpack(row["text_keys"], np.int64)
+            of = lambda name: _unpack(row[name], np.uint32)
+            here = np.array([numbers.setdefault(t, len(numbers)) for t in _restore(row["texts"]).split(b"\n")])
+            fresh = here >= len(anchors)
+            anchors.extend(_unpack(row["anchors"], np.uint64)[fresh].tolist())
+            owner, known = of("owners"), of("known_owner")
+            asks.append((here[of("asked_piece")], doc_ids[owner], text_keys[owner], of("asked_place").astype(np.int64)))
+            settled.append((doc_ids[known], text_keys[known], of("known_place").astype(np.int64), of("known_count").astype(np.int64)))
+        piece, doc_id, text_key, place = map(np.concatenate, zip(*asks))
+        anchors, texts = np.array(anchors, dtype=np.uint64), list(numbers)
+        order = np.argsort(anchors, kind="stable")
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        texts, piece = [texts[k] for k in order.tolist()], rank[piece]
+        owners = np.full(len(texts), _NOBODY)
+        np.minimum.at(owners, piece, doc_id)
+        windows = np.array([t.count(b" ") + 2 - size for t in texts])
+        starts = np.append(0, np.cumsum(windows))
+        holders = _holders(texts, anchors[order], owners, starts, size)
+        each = windows[piece]
+        within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        later = holders[np.repeat(starts[piece], each) + within] < np.repeat(doc_id, each)
+        ask, place = np.repeat(np.arange(len(piece)), each)[later], (np.repeat(place, each) + within)[later]
+        ask, place, count = _joined_runs(ask, place, np.ones(len(ask), dtype=np.int64))
+        found = [(doc_id[ask], text_key[ask], place, count), *settled]
+        return pa.table(dict(zip(_names(_FOUND), map(np.concatenate, zip(*found)))))
+
+    return answer
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``(doc_id, first, count)``: the windows that also start in a document with a smaller id, as runs of
-    ``count`` windows from a ``first`` word on."""
+    """``(doc_id, text_key, first, count)``: the windows that also start in a document with a smaller id, as
+    lists of runs of ``count`` windows from a ``first`` word on. ``text_key`` is the text's ``xxhash64``."""
     size = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     buckets = 1 + size // _BUCKET_BYTES
 
     def ask(batches):
-        block, held = [], 0
+        block = _Block(window_words)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, smallest = window_hashes(text.split(), window_words)
-                if len(hashes):
-                    block.append((doc_id, hashes, smallest))
-                    held += len(hashes)
-                if held >= _BLOCK_WINDOWS:
-                    yield _questions(block, buckets)
-                    block, held = [], 0
-        if block:
-            yield _questions(block, buckets)
-
-    asked = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw")).mapInArrow(ask, _ASKED)
-    answers = asked.groupBy("bucket").applyInArrow(_answers, "doc_id bigint, first bigint, count bigint")
-    return answers.groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                block.add(row[0], row[1], row[2].split())
+                if block.windows >= _BLOCK_WINDOWS:
+                    yield block.questions(buckets)
+                    block = _Block(window_words)
+        if block.windows:
+            yield block.questions(buckets)
+
+    texts = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw"))
+    asked = texts.select("doc_id", F.xxhash64("raw"), "raw").mapInArrow(ask, _ASKED)
+    answers = asked.groupBy("bucket").applyInArrow(_answers(window_words), _FOUND)
+    return answers.groupBy("doc_id", "text_key").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -180,6 +314,6 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    texts = docs.select("doc_id", whole_text().alias("raw"))
-    joined = texts.join(repeated_windows(docs, window_words), "doc_id", "left")
+    texts = docs.select("doc_id", whole_text().alias("raw")).withColumn("text_key", F.xxhash64("raw"))
+    joined = texts.join(repeated_windows(docs, window_words), ["doc_id", "text_key"], "left")
     return joined.select("doc_id", cut.asNondeterministic()("raw", "first", "count").alias("cut")).select("doc_id", "cut.*")
