@@ -74,15 +74,14 @@ def test_passages_equal_brute_force(docs, nothing):
 
 
 def test_suffix_automata_find_the_first_owner_of_every_window(monkeypatch):
-    pieces = [b"a b a b a b", b"b a b a", b"a b a b a b c", b"c c c c c", b"x a b a b"]
+    pieces = [[0, 1, 0, 1, 0, 1], [1, 0, 1, 0], [0, 1, 0, 1, 0, 1, 2], [2, 2, 2, 2, 2], [3, 0, 1, 0, 1]]
     owners, size = np.array([5, 9, 2, 2, 1]), 4
-    starts = np.append(0, np.cumsum([p.count(b" ") + 2 - size for p in pieces]))
-    windows = [(tuple(p.split()[k : k + size]), o) for p, o in zip(pieces, owners.tolist()) for k in range(len(p.split()) - size + 1)]
+    windows = [(tuple(p[k : k + size]), o) for p, o in zip(pieces, owners.tolist()) for k in range(len(p) - size + 1)]
     want = [min(o for w, o in windows if w == window) for window, _ in windows]
     for shard_words in (1, 8, 1000):
         monkeypatch.setattr(passages, "SHARD_WORDS", shard_words)
         same_anchor = np.zeros(len(pieces), dtype=np.uint64)
-        assert passages._holders(pieces, same_anchor, owners, starts, size).tolist() == want
+        assert passages.window_holders(pieces, same_anchor, owners, size).tolist() == want
 
 
 def test_passages_of_rows_with_equal_ids(spark):

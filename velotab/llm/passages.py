@@ -23,9 +23,10 @@ WINDOW_WORDS = 13
 SHARD_WORDS = 250_000
 _BLOCK_WINDOWS = 2_000_000
 _BUCKET_BYTES = 12_000_000
-_ANCHOR_WORDS = 3
+_ANCHOR_WORDS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOBODY = np.iinfo(np.int64).max
+_CODEC = pa.Codec("zstd", compression_level=6)
 _ASKED = "bucket bigint, texts binary, anchors binary, owners binary, asked_piece binary, asked_place binary, known_owner binary, known_place binary, known_count binary, doc_ids binary, text_keys binary"
 _FOUND = "doc_id bigint, text_key bigint, first bigint, count bigint"
 
@@ -134,12 +135,12 @@ def _unpack(packed: bytes, kind) -> np.ndarray:
 
 
 def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + _CODEC.compress(data, asbytes=True)
 
 
 def _restore(packed: bytes) -> bytes:
     size = int.from_bytes(packed[:8], "little")
-    return pa.decompress(packed[8:], size, codec="zstd", asbytes=True) if size else b""
+    return _CODEC.decompress(packed[8:], size, asbytes=True) if size else b""
 
 
 def _joined_runs(owner: np.ndarray, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,17 +155,16 @@ class _Block:
     """The pieces of some documents, each distinct one held once."""
 
     def __init__(self, size: int):
-        self.size, self.windows, self.numbers = size, 0, {}
+        self.size, self.windows, self.pieces = size, 0, {}
         self.rows, self.anchors, self.parts = [], [], []
 
     def add(self, doc_id: int, text_key: int, words: list[bytes]) -> None:
         anchors, first, count = cut_pieces(words, self.size)
         if not len(first):
             return
-        texts = [b" ".join(words[a:b]) for a, b in zip(first.tolist(), (first + count + self.size - 1).tolist())]
-        number = np.empty(len(texts), dtype=np.int64)
-        for k, text in enumerate(texts):
-            n = number[k] = self.numbers.setdefault(text, len(self.numbers))
+        number = np.empty(len(first), dtype=np.int64)
+        for k, (start, end) in enumerate(zip(first.tolist(), (first + count + self.size - 1).tolist())):
+            n = number[k] = self.pieces.setdefault(b" ".join(words[start:end]), len(self.pieces))
             if n == len(self.anchors):
                 self.anchors.append(anchors[k])
         self.parts.append((number, np.full(len(first), len(self.rows)), first, count))
@@ -175,11 +175,11 @@ class _Block:
         """One row per bucket: the block's distinct pieces there, and an even part of the repeats it settled itself."""
         number, row, place, count = map(np.concatenate, zip(*self.parts))
         doc_ids, text_keys = np.array(self.rows, dtype=np.int64).T
-        least = np.full(len(self.numbers), _NOBODY)
+        least = np.full(len(self.pieces), _NOBODY)
         np.minimum.at(least, number, doc_ids[row])
         known = doc_ids[row] > least[number]
         known_row, known_place, known_count = _joined_runs(row[known], place[known], count[known])
-        anchors, texts = np.array(self.anchors, dtype=np.uint64), list(self.numbers)
+        anchors, pieces = np.array(self.anchors, dtype=np.uint64), list(self.pieces)
         order = np.argsort(anchors, kind="stable")
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
@@ -195,10 +195,10 @@ class _Block:
             here, mine, asks = order[edges[k] : edges[k + 1]], slice(shares[k], shares[k + 1]), slice(cuts[k], cuts[k + 1])
             held, index = np.unique(np.concatenate([row[asks], known_row[mine]]), return_inverse=True)
             index, n = index.astype(np.uint32), cuts[k + 1] - cuts[k]
-            numbers = (anchors[here], index[:n], (piece[asks] - edges[k]).astype(np.uint32), place[asks].astype(np.uint32))
+            numbers = (anchors[here].astype(np.uint32), index[:n], (piece[asks] - edges[k]).astype(np.uint32), place[asks].astype(np.uint32))
             settled = (index[n:], known_place[mine].astype(np.uint32), known_count[mine].astype(np.uint32))
             packed = map(_pack, (*numbers, *settled, doc_ids[held], text_keys[held]))
-            out.append((b, _squeeze(b"\n".join([texts[t] for t in here.tolist()])), *packed))
+            out.append((b, _squeeze(b"\n".join([pieces[p] for p in here.tolist()])), *packed))
         names = _names(_ASKED)
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*out))], names=names)
 
@@ -207,52 +207,59 @@ def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def _holders(texts: list[bytes], anchors: np.ndarray, owners: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+def window_holders(pieces: list[list[int]], anchors: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
     """The smallest owner of every window of the pieces, which come in order of their anchors.
 
     Each shard's automaton meets the pieces that share an anchor with it: its own
     and, where an anchor is too frequent for one shard, those of the next shards.
     """
-    numbers: dict[bytes, int] = {}
-    pieces = [[numbers.setdefault(w, len(numbers)) for w in t.split(b" ")] for t in texts]
+    starts = np.append(0, np.cumsum([len(p) + 1 - size for p in pieces], dtype=np.int64))
     holders = np.full(starts[-1], _NOBODY)
-    shard = (np.cumsum([len(p) for p in pieces]) - 1) // SHARD_WORDS
-    edges = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])).tolist() + [len(pieces)]
+    shard = (np.cumsum([len(p) for p in pieces], dtype=np.int64) - 1) // SHARD_WORDS
+    edges = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)).tolist()
     for low, high in zip(edges, edges[1:]):
         order = (low + np.argsort(owners[low:high], kind="stable")).tolist()
         automaton = suffix_automaton([pieces[k] for k in order], owners[order].tolist())
-        near = np.searchsorted(anchors, anchors[low], "left"), np.searchsorted(anchors, anchors[high - 1], "right")
-        found = [o for piece in pieces[near[0] : near[1]] for o in first_owners(automaton, piece, size)]
-        part = holders[starts[near[0]] : starts[near[1]]]
+        first, last = np.searchsorted(anchors, anchors[low], "left"), np.searchsorted(anchors, anchors[high - 1], "right")
+        found = [o for piece in pieces[first:last] for o in first_owners(automaton, piece, size)]
+        part = holders[starts[first] : starts[last]]
         np.minimum(part, found, out=part)
     return holders
 
 
 def _answers(size: int):
     def answer(asked: pa.Table) -> pa.Table:
-        """The windows of one bucket that a smaller id holds."""
-        numbers: dict[bytes, int] = {}
+        """The windows of one bucket that a smaller id holds.
+
+        A piece whose anchor no other piece has shares no window with another.
+        """
+        pieces: dict[bytes, int] = {}
         anchors, asks, settled = [], [], []
         for row in asked.to_pylist():
             doc_ids, text_keys = _unpack(row["doc_ids"], np.int64), _unpack(row["text_keys"], np.int64)
             of = lambda name: _unpack(row[name], np.uint32)
-            here = np.array([numbers.setdefault(t, len(numbers)) for t in _restore(row["texts"]).split(b"\n")])
+            here = np.array([pieces.setdefault(p, len(pieces)) for p in _restore(row["texts"]).split(b"\n")])
             fresh = here >= len(anchors)
-            anchors.extend(_unpack(row["anchors"], np.uint64)[fresh].tolist())
+            anchors.extend(of("anchors")[fresh].tolist())
             owner, known = of("owners"), of("known_owner")
             asks.append((here[of("asked_piece")], doc_ids[owner], text_keys[owner], of("asked_place").astype(np.int64)))
             settled.append((doc_ids[known], text_keys[known], of("known_place").astype(np.int64), of("known_count").astype(np.int64)))
         piece, doc_id, text_key, place = map(np.concatenate, zip(*asks))
-        anchors, texts = np.array(anchors, dtype=np.uint64), list(numbers)
+        anchors = np.array(anchors, dtype=np.uint32)
         order = np.argsort(anchors, kind="stable")
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
-        texts, piece = [texts[k] for k in order.tolist()], rank[piece]
-        owners = np.full(len(texts), _NOBODY)
+        anchors, piece, pieces = anchors[order], rank[piece], list(pieces)
+        owners = np.full(len(order), _NOBODY)
         np.minimum.at(owners, piece, doc_id)
-        windows = np.array([t.count(b" ") + 2 - size for t in texts])
-        starts = np.append(0, np.cumsum(windows))
-        holders = _holders(texts, anchors[order], owners, starts, size)
+        windows = np.array([pieces[k].count(b" ") + 2 - size for k in order.tolist()])
+        starts, holders = np.append(0, np.cumsum(windows)), np.repeat(owners, windows)
+        _, index, uses = np.unique(anchors, return_inverse=True, return_counts=True)
+        shared = uses[index] > 1
+        if shared.any():
+            words: dict[bytes, int] = {}
+            similar = [[words.setdefault(w, len(words)) for w in pieces[k].split(b" ")] for k in order[shared].tolist()]
+            holders[np.repeat(shared, windows)] = window_holders(similar, anchors[shared], owners[shared], size)
         each = windows[piece]
         within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
         later = holders[np.repeat(starts[piece], each) + within] < np.repeat(doc_id, each)
