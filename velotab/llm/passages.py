@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from velotab.llm.corpus import whole_text
 
 WINDOW_WORDS = 13
-SHARD_WORDS = 250_000
+SHARD_WORDS = 100_000
 _BLOCK_WINDOWS = 2_000_000
-_BUCKET_BYTES = 12_000_000
+_BUCKET_BYTES = 6_000_000
 _ANCHOR_WORDS = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOBODY = np.iinfo(np.int64).max
