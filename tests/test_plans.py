@@ -44,3 +44,8 @@ def test_duplicates_collapse_before_the_shuffle(spark):
     df = sq.duplicate_record_report(spark, f"{data_root()}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan or "functions=[partial_count(1)]" in plan
+
+
+def test_net_flow_reads_the_records_once(spark):
+    plan = sq.station_net_flow_daily(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -473,7 +473,7 @@ def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_saved_results(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     """Save the year's monthly, hourly and summary results as CSV and reload them;
     returns the reloaded summary."""
-    c = cube.usage_cube(_year_trips(spark, data_dir, year))
+    c = materialize_small(spark, cube.usage_cube(_year_trips(spark, data_dir, year)))
     results = {
         "monthly_usage": cube.monthly_from_cube(c),
         "hourly_usage": cube.hourly_from_cube(c),
