@@ -49,3 +49,8 @@ def test_duplicates_collapse_before_the_shuffle(spark):
 def test_net_flow_reads_the_records_once(spark):
     plan = sq.station_net_flow_daily(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_trimmed_summary_reads_the_records_once_more_for_the_kept_trips(spark):
+    plan = sq.trimmed_usage_summary(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

@@ -13,6 +13,7 @@ from velotab.functions.paths import feed_of
 from velotab.functions.parsing import strip_white_space
 from velotab.functions.ratios import multiple, share_pct
 from velotab.operators.usage import summary_aggregates
+from velotab.sources.workspace import checkpoint_root
 
 # Rider age bands: (label, lowest age, highest age), in reporting order.
 AGE_BANDS = (
@@ -168,13 +169,16 @@ def trimmed_usage_summary(trips: DataFrame, fraction: float = 0.99) -> DataFrame
     """Usage summary after dropping trips above the nearest-rank ``fraction``
     percentile of minutes or of metres; the two cuts are reported too.
 
-    Both measures' value counts come from one grouping-sets pass; the kept
-    summary is a second pass with the two cuts as scalar subqueries.
+    Both measures' value counts come from one grouping-sets pass and are kept in
+    the checkpoint folder; the summary is a second pass with the two cuts as
+    scalar subqueries.
     """
     minutes, metres = "use_min_num", "use_distance_m_num"
     counts = trips.groupingSets([[minutes], [metres]], minutes, metres).agg(
         F.count(F.lit(1)).alias("n"), F.grouping(minutes).alias("_metres")
     )
+    checkpoint_root(trips.sparkSession)
+    counts = counts.checkpoint()
     min_counts = counts.filter((F.col("_metres") == 0) & F.col(minutes).isNotNull()).select(
         F.col(minutes).alias("v"), "n"
     )
