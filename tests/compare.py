@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("rental_records", "legacy_lines", "rental_files", "stations")
+TABLES = ("rental_records", "legacy_lines", "rental_files", "stations", "day_calendar", "scooter_rides")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

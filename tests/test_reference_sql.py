@@ -10,6 +10,10 @@ from velotab.plans import stored_queries as sq
 from velotab.sources import landing_sql
 
 CASES = {
+    "station_capacity_alerts": (sq.station_capacity_alerts, trip_sql.STATION_CAPACITY_ALERTS_SQL),
+    "station_rebalancing_need": (sq.station_rebalancing_need, trip_sql.STATION_REBALANCING_NEED_SQL),
+    "district_scooter_comparison": (sq.district_scooter_comparison, trip_sql.DISTRICT_SCOOTER_COMPARISON_SQL),
+    "weather_holiday_usage": (sq.weather_holiday_usage, trip_sql.WEATHER_HOLIDAY_USAGE_SQL),
     "land_year_trips": (sq.land_year_trips, landing_sql.LANDED_YEAR_SQL),
     "monthly_partition_upsert": (sq.monthly_partition_upsert, landing_sql.LANDED_YEAR_SQL),
     "dock_turnover": (sq.dock_turnover, trip_sql.DOCK_TURNOVER_SQL),

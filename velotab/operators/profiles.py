@@ -12,7 +12,7 @@ from velotab.functions.labels import iso_weekday, label_of_month_key, month_key,
 from velotab.functions.paths import feed_of
 from velotab.functions.parsing import strip_white_space
 from velotab.functions.ratios import multiple, share_pct
-from velotab.operators.usage import summary_aggregates
+from velotab.operators.usage import HOUR_BANDS, summary_aggregates
 from velotab.sources.workspace import checkpoint_root
 
 # Rider age bands: (label, lowest age, highest age), in reporting order.
@@ -253,3 +253,38 @@ def bike_type_usage(trips_by_year: DataFrame) -> DataFrame:
         )
         .orderBy("year", F.asc_nulls_last("bike_type"))
     )
+
+
+def weather_holiday_usage(trips: DataFrame, calendar: DataFrame, year: int) -> DataFrame:
+    """One year's trips on workdays, weekends and holidays, by rain and ten-degree temperature band.
+
+    Trips are summed per day first; the year's dates then meet the calendar, so
+    days without trips and dates the calendar lacks count too.
+    """
+    commute = F.hour("rent_ts").isin(list(HOUR_BANDS["commute_8_17_19"]))
+    per_day = trips.groupBy(F.to_date("rent_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("use_min_num").alias("minutes"), F.count_if(commute).alias("commute")
+    )
+    dates = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+    days = trips.sparkSession.range(1).select(F.explode(dates).alias("day"))
+    known = calendar.filter(F.year("day") == F.lit(year)).select("day", "is_holiday", "mean_temp_c", "precipitation_mm")
+    described = days.join(known, "day", "left").join(per_day, "day", "left")
+    day_type = F.when(F.col("is_holiday"), "holiday").when(F.weekday("day") >= 5, "weekend").otherwise("workday")
+    rain = F.when(F.col("precipitation_mm").isNull(), "unknown").when(F.col("precipitation_mm") > 0, "wet").otherwise("dry")
+    band = (F.floor(F.col("mean_temp_c") / 10) * 10).cast("int")
+    groups = described.groupBy(day_type.alias("day_type"), rain.alias("rain"), band.alias("temp_band_c")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rental_count"),
+        F.sum("minutes").alias("_minutes"),
+        F.sum("commute").alias("_commute"),
+    )
+    return groups.select(
+        "day_type",
+        "rain",
+        "temp_band_c",
+        "n_days",
+        "rental_count",
+        multiple("rental_count", "n_days").alias("trips_per_day"),
+        multiple("_minutes", "rental_count").alias("avg_use_min"),
+        share_pct("_commute", "rental_count").alias("commute_share_pct"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotab.functions.csvtext import field_count, first_line, split_fields
+from velotab.functions.digests import record_digest
 from velotab.functions.encodings import decode_bytes, decode_with_named_encoding, detect_encoding
 from velotab.functions.labels import label_of_month_key, month_key
 from velotab.functions.paths import (
@@ -238,10 +239,11 @@ def duplicate_record_report(records: DataFrame) -> DataFrame:
     in another file. Records are equal when all 17 columns are (nulls equal).
 
     Copies collapse in the map-side partial aggregation, so a heavily repeated
-    record never lands in one task as many rows.
+    record never lands in one task as many rows. Only a digest of each record moves.
     """
-    per_file = records.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("copies"))
-    files_holding = F.count(F.lit(1)).over(Window.partitionBy(*TRIP_COLUMNS))
+    digests = records.select("source_file", record_digest(TRIP_COLUMNS).alias("record"))
+    per_file = digests.groupBy("record", "source_file").agg(F.count(F.lit(1)).alias("copies"))
+    files_holding = F.count(F.lit(1)).over(Window.partitionBy("record"))
     tagged = per_file.select("source_file", "copies", files_holding.alias("files_holding"))
     return tagged.groupBy("source_file").agg(
         F.sum("copies").cast("long").alias("n_records"),

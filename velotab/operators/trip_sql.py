@@ -53,6 +53,12 @@ _FOLDER = "WITH" + _PARSED + """,
 fm AS (SELECT *, file_month AS month_no FROM clean WHERE folder_year = 2025)
 """
 
+# One row per station number: the station with the smallest id.
+_MASTER = """,
+master AS (SELECT * FROM stations WHERE station_no IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY station_no ORDER BY station_id) = 1)
+"""
+
 CLEAN_ROW_COUNT_SQL = _YEAR + "SELECT count(*) AS row_count FROM trips"
 
 MONTHLY_USAGE_SQL = _YEAR + """
@@ -224,9 +230,9 @@ spans AS (SELECT rent_station_no, name, min(rent_ts) AS first_seen, max(rent_ts)
           FROM named GROUP BY 1, 2)
 SELECT * FROM spans WHERE rent_station_no IN (SELECT rent_station_no FROM spans GROUP BY 1 HAVING count(*) >= 2)"""
 
-DISTRICT_USAGE_SQL = _YEAR + """
+DISTRICT_USAGE_SQL = _YEAR + _MASTER + """
 SELECT s.district, count(*) AS rental_count, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
-FROM trips t LEFT JOIN stations s ON s.station_no = t.rent_station_no GROUP BY 1"""
+FROM trips t LEFT JOIN master s ON s.station_no = t.rent_station_no GROUP BY 1"""
 
 WEEKDAY_HOUR_USAGE_SQL = _YEAR + """
 SELECT CAST(isodow(rent_ts) AS INTEGER) AS weekday, CAST(hour(rent_ts) AS INTEGER) AS hour, count(*) AS rental_count
@@ -416,10 +422,10 @@ LATERAL (SELECT CASE metric
   WHEN 'hour_18_growth_multiple_base_to_cur' THEN h18c * 1.0 / nullif(h18b, 0)
   ELSE wg END AS value) AS x"""
 
-DOCK_TURNOVER_SQL = _YEAR + """
+DOCK_TURNOVER_SQL = _YEAR + _MASTER + """
 SELECT t.rent_station_no AS station_no, CAST(t.rent_ts AS DATE) AS day, count(*) AS departures,
        s.dock_count, count(*) * 1.0 / s.dock_count AS departures_per_dock
-FROM trips t JOIN stations s ON s.station_no = t.rent_station_no
+FROM trips t JOIN master s ON s.station_no = t.rent_station_no
 WHERE s.dock_count > 0
 GROUP BY 1, 2, 4"""
 
@@ -431,3 +437,57 @@ SELECT strftime(rent_ts, '%Y-%m') AS month, count(*) AS rental_count,
        count(*) FILTER (WHERE ret < rent_ts) AS return_before_start,
        count(*) FILTER (WHERE abs(date_diff('second', rent_ts, ret) / 60.0 - use_min_num) > 2.0) AS minutes_mismatch
 FROM r GROUP BY 1"""
+
+# Departures (-1) and arrivals (+1) with their full times.
+_EVENTS = _MASTER + """,
+events AS (
+  SELECT rent_station_no AS station_no, rent_ts AS moment, -1 AS step FROM trips
+  UNION ALL
+  SELECT return_station_no, CASE WHEN regexp_full_match(return_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                 THEN try_strptime(return_datetime, '%Y-%m-%d %H:%M:%S') END, 1 FROM trips),
+known AS (SELECT *, CAST(moment AS DATE) AS day FROM events WHERE station_no IS NOT NULL AND moment IS NOT NULL)
+"""
+
+STATION_CAPACITY_ALERTS_SQL = _YEAR + _EVENTS + """,
+flow AS (SELECT station_no, day, count(*) FILTER (step = -1) AS departures, count(*) FILTER (step = 1) AS arrivals
+         FROM known GROUP BY 1, 2)
+SELECT f.station_no, day, station_name, district, departures, arrivals, departures - arrivals AS net_loss,
+       dock_count, departures - arrivals - dock_count AS excess
+FROM flow f JOIN master m ON m.station_no = f.station_no
+WHERE dock_count > 0 AND departures - arrivals > dock_count"""
+
+STATION_REBALANCING_NEED_SQL = _YEAR + _EVENTS + """,
+balance AS (SELECT station_no, day, sum(step) OVER (PARTITION BY station_no, day ORDER BY moment
+              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level FROM known),
+need AS (SELECT station_no, day, CAST(greatest(-min(level), 0) AS BIGINT) AS bikes_needed,
+                CAST(greatest(max(level), 0) AS BIGINT) AS docks_needed FROM balance GROUP BY 1, 2)
+SELECT n.station_no, day, bikes_needed, docks_needed, CASE WHEN dock_count > 0 THEN dock_count END AS dock_count,
+       CASE WHEN dock_count > 0 THEN bikes_needed + docks_needed <= dock_count END AS self_sufficient
+FROM need n LEFT JOIN master m ON m.station_no = n.station_no"""
+
+DISTRICT_SCOOTER_COMPARISON_SQL = _BOTH + _MASTER + r""",
+rows AS (
+  SELECT m.district, yr, 1 AS bike, 0 AS scooter FROM trips t LEFT JOIN master m ON m.station_no = t.rent_station_no
+  UNION ALL
+  SELECT nullif(regexp_replace(district, '^\s+|\s+$', '', 'g'), ''), year(started_at), 0, 1
+  FROM scooter_rides WHERE year(started_at) IN (2021, 2025)),
+counts AS (SELECT district,
+  CAST(coalesce(sum(bike) FILTER (yr = 2021), 0) AS BIGINT) AS bike_base, CAST(coalesce(sum(bike) FILTER (yr = 2025), 0) AS BIGINT) AS bike_cur,
+  CAST(coalesce(sum(scooter) FILTER (yr = 2021), 0) AS BIGINT) AS scooter_base, CAST(coalesce(sum(scooter) FILTER (yr = 2025), 0) AS BIGINT) AS scooter_cur
+  FROM rows GROUP BY 1),
+shares AS (SELECT *, bike_base * 100.0 / nullif(bike_base + scooter_base, 0) AS b, bike_cur * 100.0 / nullif(bike_cur + scooter_cur, 0) AS c FROM counts)
+SELECT district, bike_base, bike_cur, scooter_base, scooter_cur, bike_cur / nullif(bike_base, 0) AS bike_growth,
+       scooter_cur / nullif(scooter_base, 0) AS scooter_growth, b AS bike_share_base_pct, c AS bike_share_cur_pct, c - b AS bike_share_change_pp
+FROM shares"""
+
+WEATHER_HOLIDAY_USAGE_SQL = _YEAR + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) s(d)),
+grouped AS (SELECT d.day,
+  CASE WHEN is_holiday THEN 'holiday' WHEN isodow(d.day) > 5 THEN 'weekend' ELSE 'workday' END AS day_type,
+  CASE WHEN precipitation_mm > 0 THEN 'wet' WHEN precipitation_mm IS NULL THEN 'unknown' ELSE 'dry' END AS rain,
+  CAST(floor(mean_temp_c / 10) * 10 AS INTEGER) AS temp_band_c
+  FROM days d LEFT JOIN day_calendar c ON c.day = d.day)
+SELECT day_type, rain, temp_band_c, count(DISTINCT day) AS n_days, count(rent_ts) AS rental_count,
+       count(rent_ts) / count(DISTINCT day) AS trips_per_day, avg(use_min_num) AS avg_use_min,
+       count(*) FILTER (hour(rent_ts) IN (8, 17, 18, 19)) * 100.0 / nullif(count(rent_ts), 0) AS commute_share_pct
+FROM grouped LEFT JOIN trips ON CAST(rent_ts AS DATE) = day GROUP BY 1, 2, 3"""

@@ -19,6 +19,7 @@ from velotab.functions.labels import distance_group, duration_group, label_of_mo
 from velotab.operators import compare, cube, partials, usage
 from velotab.operators.cleaning import year_trips
 from velotab.sources.deliveries import bind_trip_schema
+from velotab.sources.legacy import legacy_clean_trips
 from velotab.sources.results import read_result_csv, result_exists, write_result_csv
 from velotab.sources.workspace import materialize_small
 
@@ -210,6 +211,19 @@ def _partials_from_cells(cells: DataFrame, year: int) -> dict[str, DataFrame]:
     }
 
 
+def _require_total(monthly: DataFrame, expected: int) -> None:
+    check = partials.reconcile_total(monthly, expected).collect()[0]
+    if not check.ok:
+        raise partials.TotalMismatchError(f"merged monthly total {check.actual} != expected {check.expected}")
+
+
+def _publish(spark: SparkSession, results: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Write each result as one CSV and stack them in long form; each is derived once and kept for both."""
+    kept = _each_concurrently(results, lambda name, df: _reliable(spark, df))
+    _each_concurrently(kept, lambda name, df: write_result_csv(df, f"{output_dir.rstrip('/')}/{name}"))
+    return _stack([long_form(kept[n], n, COMPARISON_TABLES[n], with_text=True) for n in COMPARISON_TABLES if n in kept])
+
+
 def _saved_paths(saved_dir: str, year: int) -> dict[str, str]:
     return {name: f"{saved_dir.rstrip('/')}/{int(year)}/{name}" for name in ("monthly_usage", "hourly_usage", "usage_summary")}
 
@@ -236,9 +250,7 @@ def two_year_comparison_report(
     parts = _partials_from_cells(cells, cur_year)
 
     expected = expected_total if expected_total is not None else partials.folder_year_trips(records, cur_year).count()
-    check = partials.reconcile_total(parts["union_monthly"], expected).collect()[0]
-    if not check.ok:
-        raise partials.TotalMismatchError(f"merged monthly total {check.actual} != expected {check.expected}")
+    _require_total(parts["union_monthly"], expected)
 
     saved = _saved_paths(saved_dir, base_year) if saved_dir else None
     if saved and all(result_exists(spark, p) for p in saved.values()):
@@ -283,7 +295,102 @@ def two_year_comparison_report(
             "hourly_share_comparison": compare.hourly_share_comparison(by_year["hourly_usage"], base_year, cur_year),
         }
     )
-    # Each result is derived once, kept, then both written and stacked from the kept copy.
-    kept = _each_concurrently(results, lambda name, df: _reliable(spark, df))
-    _each_concurrently(kept, lambda name, df: write_result_csv(df, f"{output_dir.rstrip('/')}/{name}"))
-    return _stack([long_form(kept[n], n, COMPARISON_TABLES[n], with_text=True) for n in COMPARISON_TABLES])
+    return _publish(spark, results, output_dir)
+
+
+def legacy_comparison_report(
+    spark: SparkSession,
+    lines: DataFrame,
+    records: DataFrame,
+    base_year: int,
+    cur_year: int,
+    output_dir: str,
+    expected_total: int | None = None,
+) -> DataFrame:
+    """The full comparison of ``cur_year`` with a year that exists only as legacy lines.
+
+    Both years' trips become usage cells, from which five tables are derived,
+    written as one CSV each and returned in long form. Nothing is written when the
+    current year's total differs from ``expected_total``, by default a separate
+    count of its clean trips.
+    """
+    columns = ["rent_ts", "use_min_num", "use_distance_m_num"]
+    current = year_trips(records, cur_year)
+    old = legacy_clean_trips(lines).filter(F.year("rent_ts") == F.lit(int(base_year)))
+    both = compare.tag_years(old.select(columns), base_year, current.select(columns), cur_year)
+    cells = _reliable(spark, cube.usage_cube(both, by="year"))
+    monthly, hourly, summary = (make(cells, by="year") for make in (cube.monthly_from_cube, cube.hourly_from_cube, cube.summary_from_cube))
+
+    expected = expected_total if expected_total is not None else current.count()
+    _require_total(monthly.filter(F.col("year") == F.lit(int(cur_year))), expected)
+
+    comparison = compare.monthly_comparison(monthly, base_year, cur_year)
+    results = {
+        "monthly_comparison": comparison,
+        "season_growth": compare.season_growth(comparison),
+        "hourly_share_comparison": compare.hourly_share_comparison(hourly, base_year, cur_year),
+        "comparison_metrics": compare.comparison_metrics(hourly, summary, comparison, base_year, cur_year),
+        "comparison_scorecard": compare.comparison_scorecard(hourly, summary, comparison, base_year, cur_year).drop("interpretation"),
+    }
+    return _publish(spark, results, output_dir)
+
+
+MONTH_RESULTS = ("monthly_usage", "hourly_usage", "usage_summary")
+
+
+class MissingResultError(RuntimeError):
+    """A saved monthly result is absent."""
+
+
+def _month_paths(saved_dir: str, year: int, result: str) -> dict[int, str]:
+    return {m: f"{saved_dir.rstrip('/')}/{int(year):04d}-{m:02d}/{result}" for m in range(1, 13)}
+
+
+def save_monthly_results(spark: SparkSession, records: DataFrame, year: int, saved_dir: str) -> None:
+    """Save each file month's counts per start month and hour and its summary, as one CSV each.
+
+    ``saved_dir/<YYYY-MM>/<result>`` exists for all twelve months, also those without trips.
+    """
+    cells = _reliable(spark, _file_month_cells(records, year))
+    results = {}
+    for month in range(1, 13):
+        of_month = cells.filter(F.col("month_no") == F.lit(month))
+        tables = (cube.monthly_from_cube(of_month), cube.hourly_from_cube(of_month), cube.summary_from_cube(of_month))
+        results |= {_month_paths(saved_dir, year, name)[month]: df for name, df in zip(MONTH_RESULTS, tables)}
+    _each_concurrently(results, lambda path, df: write_result_csv(df, path))
+
+
+def merge_saved_months(
+    spark: SparkSession, saved_dir: str, year: int, output_dir: str, expected_total: int | None = None
+) -> DataFrame:
+    """Merge a year's 36 saved monthly results into six yearly tables, reading nothing else.
+
+    Fails, naming the result, when one is absent, and when the merged monthly counts
+    differ from ``expected_total`` (by default the trips that the saved summaries
+    state); nothing is written then. Returns the six tables in long form.
+    """
+    paths = {name: _month_paths(saved_dir, year, name) for name in MONTH_RESULTS}
+    missing = [path for by_month in paths.values() for path in by_month.values() if not result_exists(spark, path)]
+    if missing:
+        raise MissingResultError(f"no saved result at {', '.join(missing)}")
+    file_month = F.regexp_extract(F.col("_metadata.file_path"), r"-([0-9]{2})/[^/]+/[^/]+\z", 1).cast("int")
+    saved = {}
+    for name, by_month in paths.items():
+        rows = read_result_csv(spark, list(by_month.values()), name)
+        saved[name] = _reliable(spark, rows.select(file_month.alias("month_no"), "*"))
+
+    label = month_label_of(F.lit(int(year)), F.col("month_no"))
+    hourly = saved["hourly_usage"].select("month_no", label.alias("month"), "hour", "rental_count")
+    summaries = saved["usage_summary"].filter("row_count > 0").select("month_no", label.alias("month"), *usage.SUMMARY_COLUMNS)
+    if expected_total is None:
+        expected_total = summaries.agg(F.coalesce(F.sum("row_count"), F.lit(0))).collect()[0][0]
+    _require_total(saved["monthly_usage"], expected_total)
+    results = {
+        "union_monthly": saved["monthly_usage"],
+        "hourly_usage_by_month": hourly,
+        "merge_hourly": partials.merge_hourly(hourly),
+        "peak_hour_by_month": partials.peak_hour_by_month(hourly),
+        "usage_summary_by_month": summaries,
+        "merge_summaries": partials.merge_summaries(summaries),
+    }
+    return _publish(spark, results, output_dir)

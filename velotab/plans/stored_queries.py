@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotab.operators import cleaning, compare, cube, partials, profiles, quality, stations, usage
-from velotab.plans import ingest_jobs, reports
+from velotab.plans import history, ingest_jobs, reports
 from velotab.sources import landing, legacy, tables
 from velotab.sources.deliveries import select_delivered
 from velotab.sources.workspace import materialize_small, new_work_folder
@@ -163,25 +163,29 @@ def _comparison_parts(spark: SparkSession, data_dir: str, base: int, year: int):
     return hourly, summary, comparison
 
 
+def _both_years(spark: SparkSession, data_dir: str, base: int, year: int) -> DataFrame:
+    return cleaning.years_trips(_records(spark, data_dir), [base, year])
+
+
 def monthly_comparison(
     spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    c = _two_year_cube(spark, data_dir, base, year)
-    return compare.monthly_comparison(cube.monthly_from_cube(c, by="year"), base, year)
+    monthly = usage.monthly_usage(_both_years(spark, data_dir, base, year), by="year")
+    return compare.monthly_comparison(monthly, base, year)
 
 
 def hourly_share_comparison(
     spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    c = _two_year_cube(spark, data_dir, base, year)
-    return compare.hourly_share_comparison(cube.hourly_from_cube(c, by="year"), base, year)
+    hourly = usage.hourly_usage(_both_years(spark, data_dir, base, year), by="year")
+    return compare.hourly_share_comparison(hourly, base, year)
 
 
 def summary_change(
     spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
 ) -> DataFrame:
-    c = _two_year_cube(spark, data_dir, base, year)
-    return compare.summary_change(cube.summary_from_cube(c, by="year"), base, year)
+    summary = usage.usage_summary(_both_years(spark, data_dir, base, year), by="year")
+    return compare.summary_change(summary, base, year)
 
 
 def season_growth(
@@ -316,9 +320,30 @@ def bike_relocation_count(spark: SparkSession, data_dir: str, year: int = CURREN
     return stations.bike_relocation_count(_year_trips(spark, data_dir, year))
 
 
+def station_capacity_alerts(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.station_capacity_alerts(_year_trips(spark, data_dir, year), tables.stations(spark, data_dir))
+
+
+def station_rebalancing_need(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return stations.station_rebalancing_need(_year_trips(spark, data_dir, year), tables.stations(spark, data_dir))
+
+
+def district_scooter_comparison(
+    spark: SparkSession, data_dir: str, base: int = BASE_YEAR, year: int = CURRENT_YEAR
+) -> DataFrame:
+    rides = tables.read_table(spark, data_dir, tables.SCOOTER_RIDES)
+    trips = _both_years(spark, data_dir, base, year)
+    return stations.district_scooter_comparison(trips, tables.stations(spark, data_dir), rides, base, year)
+
+
 # Profiles.
 
 
+def weather_holiday_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    calendar = tables.read_table(spark, data_dir, tables.DAY_CALENDAR)
+    return profiles.weather_holiday_usage(_year_trips(spark, data_dir, year), calendar, year)
+
+
 def weekday_hour_usage(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
     return profiles.weekday_hour_usage(_year_trips(spark, data_dir, year))
 
@@ -374,10 +399,8 @@ def return_time_check(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
 
 def legacy_year_monthly(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
     """Monthly trips of a legacy year, from its CP949 lines."""
-    decoded = legacy.legacy_records(_lines(spark, data_dir), check_header=False).records
-    trips = cleaning.clean_trips(cleaning.parse_trips(decoded))
-    trips = trips.filter(F.year("rent_ts") == F.lit(int(year)))
-    return usage.monthly_usage(trips)
+    trips = legacy.legacy_clean_trips(_lines(spark, data_dir))
+    return usage.monthly_usage(trips.filter(F.year("rent_ts") == F.lit(int(year))))
 
 
 def legacy_baseline_comparison(
@@ -415,6 +438,20 @@ def two_year_comparison_report(
     )
 
 
+def legacy_comparison_report(
+    spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR, base: int = LEGACY_YEAR
+) -> DataFrame:
+    out = new_work_folder(spark, "legacy_comparison_report")
+    return reports.legacy_comparison_report(spark, _lines(spark, data_dir), _records(spark, data_dir), base, year, out)
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_folder(spark, "trip_history")
+    return history.write_trip_history(
+        spark, _records(spark, data_dir), _lines(spark, data_dir), tables.stations(spark, data_dir), out
+    )
+
+
 def year_file_preparation(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
     mapping = new_work_folder(spark, "year_file_preparation")
     return ingest_jobs.prepare_year_files(_files(spark, data_dir), year, mapping)

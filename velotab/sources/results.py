@@ -16,7 +16,7 @@ def write_result_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_result_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | str) -> DataFrame:
     """Read a saved result with a declared schema (or the name of a known result)."""
     if isinstance(schema, str):
         schema = RESULT_SCHEMAS[schema]
@@ -24,8 +24,10 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType | str)
 
 
 def result_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark output (a ``_SUCCESS`` marker)."""
+    """True when ``path`` holds a committed Spark output: its ``_SUCCESS`` marker and a part file."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+        return False
+    return any("part-" in str(entry.getPath()) for entry in fs.listStatus(folder))

@@ -2,8 +2,9 @@
 
 ``rental_records`` holds one row per CSV record of the UTF-8 deliveries with
 the file it came from, ``legacy_lines`` the raw CP949 lines of the legacy
-deliveries, ``rental_files`` the listing of delivered files and ``stations``
-the station master. Each is one Parquet dataset under a data folder.
+deliveries, ``rental_files`` the listing of delivered files, ``stations`` the
+station master, ``day_calendar`` holidays and weather by date and
+``scooter_rides`` shared-scooter rides. Each is one Parquet dataset under a data folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ RENTAL_RECORDS = "rental_records"
 LEGACY_LINES = "legacy_lines"
 RENTAL_FILES = "rental_files"
 STATIONS = "stations"
+DAY_CALENDAR = "day_calendar"
+SCOOTER_RIDES = "scooter_rides"
 
 
 def table_path(data_dir: str, name: str) -> str:
