@@ -129,12 +129,12 @@ def canonical_name(year: str | Column, month_no: str | Column, prefix: str = "tr
     return F.format_string(f"{prefix}_%04d_%02d.csv", _col(year), _col(month_no))
 
 
-def listed_path(store_root: str | None = None) -> Column:
+def listed_path(store_root: str | None = None, reported: str = "_metadata.file_path") -> Column:
     """A read file's path as the store lists it, relative to ``store_root`` when given.
 
     Reported paths are percent-encoded; a plus sign in them is a plus sign.
     """
-    plain = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    plain = F.regexp_replace(F.col(reported), r"^file:(//)?", "")
     path = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
     if not store_root:
         return path

@@ -14,6 +14,7 @@ from velotab.functions.paths import STATUS_OK
 from velotab.operators import quality
 from velotab.operators.cleaning import parse_trips
 from velotab.sources import landing, legacy
+from velotab.sources.delivered_files import read_delivered_folder
 from velotab.sources.results import read_result_csv, write_result_csv
 
 
@@ -114,6 +115,37 @@ def run_year_delivery_validation(
     return findings, int(totals.rows), int(totals.files)
 
 
+def delivery_intake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspect a folder of delivered CSV files before anything is loaded: one row per file.
+
+    A file is ok when its name states a month of its folder's year, its header is
+    the expected one, and it has data rows, all with exactly 17 fields.
+    """
+    files, contents = read_delivered_folder(spark, folder)
+    checks = (
+        quality.file_manifest(files).select("file_path", "size_bytes", "status"),
+        quality.detect_file_encoding(files),
+        quality.check_bom(files).select("file_path", "has_bom"),
+        quality.check_headers(files).select("file_path", "header_ok"),
+        contents,
+    )
+    report = checks[0]
+    for check in checks[1:]:
+        report = report.join(check, "file_path", "left")
+    report = report.withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+    sound = (F.col("status") == STATUS_OK) & F.col("header_ok") & (F.col("data_rows") > 0) & (F.col("bad_rows") == 0)
+    return report.select(
+        "file_path", "size_bytes", "status", "encoding", "has_bom", "header_ok", "data_rows", "bad_rows", sound.alias("ok")
+    ).orderBy("file_path")
+
+
+def require_sound_delivery(report: DataFrame) -> None:
+    """The verdict on an intake report: raises when any file is not ok or there is none."""
+    found = report.agg(F.count(F.lit(1)).alias("files"), F.count_if(~F.col("ok")).alias("failed")).collect()[0]
+    if found.failed or not found.files:
+        raise DeliveryValidationError(f"{found.failed} of {found.files} delivered files are not ok")
+
+
 def sample_rows_of_largest(lines: DataFrame, files: DataFrame, n: int = 999) -> DataFrame:
     """Header and first ``n`` records of the largest legacy file, with its detected encoding."""
     sample = quality.head_sample(lines, files, n)
