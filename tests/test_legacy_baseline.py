@@ -12,8 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
+from velotab.operators.cleaning import accepted_clean_trips
 from velotab.plans import stored_queries as sq
+from velotab.plans.history import write_trip_history
 from velotab.schema import EXPECTED_HEADERS
+from velotab.sources import tables
 
 SHAPE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 NUMBER = re.compile(r"\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*")
@@ -46,10 +49,9 @@ def _measure(text):
     return value if math.isfinite(value) else None
 
 
-def _legacy_monthly(data_dir, year=2017):
-    table = pq.read_table(f"{data_dir}/legacy_lines.parquet").to_pylist()
-    counts = Counter()
-    for row in table:
+def _legacy_trips(data_dir):
+    """(path, fields, start, minutes, metres) of every clean legacy trip."""
+    for row in pq.read_table(f"{data_dir}/legacy_lines.parquet").to_pylist():
         if row["line_no"] < 2 or not _accepted(row["file_path"]):
             continue
         text = bytes(row["line"]).decode("cp949", "ignore")
@@ -60,9 +62,11 @@ def _legacy_monthly(data_dir, year=2017):
         start, minutes, metres = _time(fields[1]), _measure(fields[9]), _measure(fields[10])
         if start is None or minutes is None or metres is None or minutes < 0 or metres < 0:
             continue
-        if start.year == year:
-            counts[f"{start.year:04d}-{start.month:02d}"] += 1
-    return counts
+        yield row["file_path"], fields, start, minutes, metres
+
+
+def _legacy_monthly(data_dir, year=2017):
+    return Counter(f"{t[2]:%Y-%m}" for t in _legacy_trips(data_dir) if t[2].year == year)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -149,16 +153,16 @@ def test_head_sample_and_legacy_ingest_match_plain_python(spark, folder):
         if r["line_no"] == 1:
             text = bytes(r["line"]).decode("cp949", "replace").lstrip("\ufeff")
             header_ok[r["file_path"]] = tuple(next(csv.reader([text]), [])) == EXPECTED_HEADERS
-    expected = Counter()
+    expected = []
     for r in lines:
         path = r["file_path"]
         if "/2017/" not in path or not _accepted(path) or not header_ok.get(path) or r["line_no"] < 2:
             continue
         fields = next(csv.reader([bytes(r["line"]).decode("cp949", "ignore")]), [])
         if len(fields) == 17:
-            expected[path] += 1
-    landed = Counter(r.source_file for r in sq.legacy_delivery_ingest(spark, data_dir).collect())
-    assert landed == expected
+            expected.append((path, r["line_no"], *(f or None for f in fields)))
+    landed = [(r.source_file, r.line_no, *r[:17]) for r in sq.legacy_delivery_ingest(spark, data_dir).collect()]
+    assert Counter(landed) == Counter(expected)
 
 
 def _field_count(raw):
@@ -200,3 +204,54 @@ def test_field_counts_validation_and_conversion_match_plain_python(spark, folder
         for r in lines
         if r["file_path"].rsplit("/", 1)[0].endswith("/2017")
     }
+
+
+def test_sample_extraction_and_preview_show_stored_text(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    sample = [(r.file_path, r.row_no, r.text) for r in sq.sample_extraction(spark, data_dir).collect()]
+    assert sample == [tuple(r) for r in sq.head_sample(spark, data_dir).collect()]
+    shown = ["rent_datetime", "rent_station_name", "return_station_name", "use_min", "use_distance_m"]
+    preview = sq.preview_trips(spark, data_dir)
+    stored = Counter(map(tuple, sq.scan_year_records(spark, data_dir).select(shown).collect()))
+    rows = Counter(map(tuple, preview.collect()))
+    assert preview.columns == shown and rows.total() == 10 and rows <= stored
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_full_legacy_comparison_matches_plain_python(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    rows = {(r.table, r.item, r.metric): r.text if r.value is None else r.value for r in sq.legacy_comparison_report(spark, data_dir).collect()}
+    old = [t for t in _legacy_trips(data_dir) if t[2].year == 2017]
+    for r in sq.legacy_baseline_comparison(spark, data_dir).collect():
+        assert rows["monthly_comparison", str(r.month_no), "rental_count_base"] == r.rental_count_base
+        assert rows["monthly_comparison", str(r.month_no), "growth_multiple"] == r.growth_multiple
+    metric = lambda name: rows["comparison_metrics", name, "value"]
+    assert metric("total_base_rentals") == len(old) and metric("total_cur_rentals") == sq.clean_row_count(spark, data_dir).collect()[0][0]
+    assert metric("avg_use_min_base") == pytest.approx(sum(t[3] for t in old) / len(old))
+    assert metric("avg_distance_km_base") == pytest.approx(sum(t[4] for t in old) / len(old) / 1000)
+    at_eight = sum(t[2].hour == 8 for t in old)
+    assert metric("morning_8_share_pct_base") == pytest.approx(100 * at_eight / len(old))
+    assert rows["hourly_share_comparison", "8", "rental_count_base"] == at_eight
+    assert rows["comparison_scorecard", "total_rentals", "value_base"] == f"{len(old):,}"
+    assert rows["season_growth", "summer", "rental_count_base"] == sum(t[2].month in (6, 7, 8) for t in old)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trip_history_holds_every_clean_trip_once(spark, folder, scratch):
+    data_dir = f"{data_root()}/{folder}"
+    stations = {}
+    for r in sorted(pq.read_table(f"{data_dir}/stations.parquet").to_pylist(), key=lambda r: r["station_id"]):
+        if r["station_no"] is not None:
+            stations.setdefault(r["station_no"], (r["station_name"], r["district"]))
+    place = lambda number: (number, *stations.get(number, (None, None)))
+    want = Counter(
+        (t[2].year, t[2].month, f[0], t[2], *place(f[2]), _time(f[5]), *place(f[6]), t[3], t[4], f[11], f[12], f[13], f[16], t[0])
+        for t in _legacy_trips(data_dir)
+        for f in [t[1]]
+    )
+    source = [tables.rental_records(spark, data_dir), tables.legacy_lines(spark, data_dir), tables.stations(spark, data_dir)]
+    for _ in range(2):
+        table = write_trip_history(spark, *source, scratch)
+    old = table.where("source_file like '%/2017/%'")
+    assert Counter(map(tuple, old.collect())) == want
+    assert table.count() == want.total() + accepted_clean_trips(source[0]).count()

@@ -113,13 +113,23 @@ def test_scorecard_number_formats(spark):
     assert rows[3].c == "1,234,567"
 
 
-def test_scorecard_has_six_rows(spark):
+def test_scorecard_formats_the_metrics(spark):
     d = f"{data_root()}/sf0.01"
     rows = sq.comparison_scorecard(spark, d).collect()
     assert [r.metric for r in rows] == [
         "total_rentals", "peak_hour", "morning_8_share", "commute_share", "avg_use_min", "avg_distance_km",
     ]
-    assert rows[0].value_cur.replace(",", "").isdigit() and rows[0].change.endswith("x")
+    m = {r.metric: r.value for r in sq.comparison_metrics(spark, d).collect()}
+    growth = m["total_cur_rentals"] / m["total_base_rentals"]
+    assert rows[0][1:4] == (f"{m['total_base_rentals']:,.0f}", f"{m['total_cur_rentals']:,.0f}", f"{growth:.2f}x")
+    peaks = {year: sq.peak_hour(spark, d, year).collect()[0] for year in (2021, 2025)}
+    at_peak = {r.hour: r.rental_count for r in sq.hourly_usage(spark, d, 2021).collect()}[peaks[2025].hour]
+    assert rows[1][1:4] == (str(peaks[2021].hour), str(peaks[2025].hour), f"{peaks[2025].rental_count / at_peak:.2f}x")
+    for row, share in ((rows[2], "morning_8_share"), (rows[3], "commute_8_17_18_19_share")):
+        base, cur = m[f"{share}_pct_base"], m[f"{share}_pct"]
+        assert row[1:4] == (f"{base:.1f}%", f"{cur:.1f}%", f"{cur - base:+.1f}pp")
+    for row, mean, unit, change in ((rows[4], "avg_use_min", "min", "avg_use_min"), (rows[5], "avg_distance_km", "km", "avg_distance")):
+        assert row[1:4] == (f"{m[f'{mean}_base']:.2f} {unit}", f"{m[f'{mean}_cur']:.2f} {unit}", f"{m[f'{change}_change_pct_base_to_cur']:+.1f}%")
 
 
 def test_merged_partials_equal_direct_aggregates(spark):

@@ -76,6 +76,10 @@ def test_comparison_report_equals_queries_and_reuses_baseline(spark, scratch):
         "union_monthly": (sq.union_monthly(spark, d), ["month_no", "month"]),
         "merge_summaries": (sq.merge_summaries(spark, d), []),
         "peak_hour_by_month": (sq.peak_hour_by_month(spark, d), ["month_no"]),
+        "hourly_usage_by_month": (sq.hourly_usage_by_month(spark, d), ["month_no", "hour"]),
+        "merge_hourly": (sq.merge_hourly(spark, d), ["hour"]),
+        "usage_summary_by_month": (sq.usage_summary_by_month(spark, d), ["month_no"]),
+        "season_growth": (sq.season_growth(spark, d), ["season"]),
         "season_usage": (sq.season_usage(spark, d), ["season"]),
         "monthly_comparison": (sq.monthly_comparison(spark, d), ["month_no"]),
         "comparison_metrics": (sq.comparison_metrics(spark, d), ["metric"]),
