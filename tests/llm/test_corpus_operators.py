@@ -160,8 +160,9 @@ def test_quality_model_learns_line_forms(spark):
     frame = spark.createDataFrame([*rows, (90, None), (91, "")], "doc_id bigint, text string")
     scores = {r.doc_id: r.s for r in frame.select("doc_id", quality.quality_column(quality.train_quality_model(frame, labels)).alias("s")).collect()}
     assert all((scores[k] >= 0.5) == (k % 3 > 0) for k in range(60, 90)) and scores[90] == scores[91]
-    with pytest.raises(ValueError):
-        quality.train_quality_model(frame, labels.limit(0))
+    for few in (labels.limit(0), labels.where("quality = 1")):
+        undecided = quality.train_quality_model(frame, few)
+        assert {r.s for r in frame.select(quality.quality_column(undecided).alias("s")).collect()} == {0.5}
 
 
 def test_vectors(spark):

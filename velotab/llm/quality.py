@@ -137,8 +137,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     """Learn from at most ``max_documents`` labelled documents, picked by a hash of their id.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null
-    in either are left out. Only the text is an input of the model. Raises
-    ``ValueError`` unless both labels occur.
+    in either are left out. Only the text is an input of the model. Unless both
+    labels occur there is nothing to tell apart: every text then scores 0.5.
     """
     picked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
@@ -150,9 +150,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality").cast(pa.int32()), pa.array(rows, pa.binary())], names=["doc_id", "quality", "lines"])
 
     found = wanted.mapInArrow(features, "doc_id bigint, quality int, lines binary").toPandas().sort_values("doc_id", kind="stable")
-    if set(found["quality"]) != {0, 1}:
-        raise ValueError("training needs documents of both labels")
     width = 3 * _FORM + 1
+    if set(found["quality"]) != {0, 1}:
+        return LineModel(np.zeros(width), np.zeros((2, 2)))
     chains = [np.frombuffer(x, dtype="<f4").reshape(-1, width).astype(float) for x in found["lines"]]
     return fit_line_model(chains, found["quality"].tolist())
 
