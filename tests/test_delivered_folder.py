@@ -8,7 +8,7 @@ import pyspark
 import pytest
 
 import velotab
-from velotab.plans import ingest_jobs
+from velotab.plans import ingest_jobs, submit
 from velotab.schema import EXPECTED_HEADERS
 from velotab.sources.delivered_files import read_delivered_folder
 
@@ -64,6 +64,30 @@ def test_intake_report_states_every_file_and_the_verdict_fails(spark, delivered)
         ingest_jobs.require_sound_delivery(report.where("false"))
 
 
+@pytest.mark.parametrize("encoding", ["cp949", "utf-8-sig"])
+def test_runner_samples_the_largest_file_in_its_encoding(spark, scratch, encoding):
+    folder = f"{scratch}/landing/z/2025"
+    os.makedirs(folder)
+    with open(f"{folder}/기록 a_2501.csv", "w", encoding=encoding, newline="") as f:
+        f.write(f"{HEADER}\r\n똠북 주민센터\r\n끝\r\n")
+    submit.main(["extract-sample", "--folder", scratch, "--output", f"{scratch}/sample", "--rows", "1"], spark)
+    assert [r.value for r in spark.read.text(f"{scratch}/sample").collect()] == [HEADER, "똠북 주민센터"]
+
+
+def test_runner_prepares_only_complete_years(spark, scratch):
+    folder = f"{scratch}/in/landing/z/2025"
+    os.makedirs(folder)
+    for month in range(1, 13):
+        if month == 12:
+            with pytest.raises(ingest_jobs.YearRejectedError):
+                submit.main(["prepare-year", "--folder", f"{scratch}/in", "--year", "2025", "--output", f"{scratch}/map"], spark)
+        with open(f"{folder}/a_25{month:02d}.csv", "w") as f:
+            f.write(f"{HEADER}\n{ROW}\n")
+    submit.main(["prepare-year", "--folder", f"{scratch}/in", "--year", "2025", "--output", f"{scratch}/map"], spark)
+    mapped = spark.read.option("header", "true").csv(f"{scratch}/map")
+    assert mapped.where("file_path = 'landing/z/2025/a_2503.csv' and canonical_name = 'trips_2025_03.csv'").count() == 1 and mapped.count() == 12
+
+
 def _submit(folder, *arguments):
     """Run a job with spark-submit from ``folder``, the package packed as the README says."""
     package = os.path.dirname(os.path.abspath(velotab.__file__))

@@ -182,8 +182,10 @@ def legacy_header_check(lines: DataFrame) -> DataFrame:
     return headers.select("file_path", F.coalesce(ok, F.lit(False)).alias("header_ok"))
 
 
-def head_sample(lines: DataFrame, files: DataFrame | None = None, n: int = 999, file_path: str | None = None) -> DataFrame:
-    """The header and first ``n`` records of one legacy file, decoded, in file order.
+def head_sample(
+    lines: DataFrame, files: DataFrame | None = None, n: int = 999, file_path: str | None = None, encoding: str = "cp949"
+) -> DataFrame:
+    """The header and first ``n`` records of one file, decoded, in file order.
 
     Without ``file_path`` the file is the largest (by listed size, ties to the
     smaller path) of the files present in ``lines``.
@@ -200,7 +202,7 @@ def head_sample(lines: DataFrame, files: DataFrame | None = None, n: int = 999,
     return chosen.select(
         "file_path",
         (F.col("line_no") - 1).alias("row_no"),
-        decode_bytes("line", "cp949", "ignore").alias("text"),
+        decode_bytes("line", encoding, "ignore").alias("text"),
     ).orderBy("row_no")
 
 

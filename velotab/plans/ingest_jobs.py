@@ -146,21 +146,22 @@ def require_sound_delivery(report: DataFrame) -> None:
         raise DeliveryValidationError(f"{found.failed} of {found.files} delivered files are not ok")
 
 
-def sample_rows_of_largest(lines: DataFrame, files: DataFrame, n: int = 999) -> DataFrame:
-    """Header and first ``n`` records of the largest legacy file, with its detected encoding."""
-    sample = quality.head_sample(lines, files, n)
+def sample_rows_of_largest(lines: DataFrame, files: DataFrame, n: int = 999, encoding: str = "cp949") -> DataFrame:
+    """Header and first ``n`` records of the largest file, with its detected encoding."""
+    sample = quality.head_sample(lines, files, n, encoding=encoding)
     encodings = quality.detect_file_encoding(files)
     return sample.join(F.broadcast(encodings.join(sample.select("file_path").distinct(), "file_path")), "file_path").select(
         "file_path", "encoding", "row_no", "text"
     ).orderBy("row_no")
 
 
-def extract_sample(lines: DataFrame, files: DataFrame, output_path: str, n: int = 999) -> DataFrame:
+def extract_sample(lines: DataFrame, files: DataFrame, output_path: str, n: int = 999, encoding: str = "cp949") -> DataFrame:
     """Write a readable UTF-8 sample (BOM, header first, file order) of the largest
-    legacy delivery and return its rows. Fails when no non-empty CSV file exists."""
+    delivery, whose lines are read in ``encoding``, and return its rows. Fails when no
+    non-empty CSV file exists."""
     if quality.largest_file(files).limit(1).count() == 0:
         raise NoFileError("no non-empty CSV file to sample")
-    rows = sample_rows_of_largest(lines, files, n)
+    rows = sample_rows_of_largest(lines, files, n, encoding)
     if rows.limit(1).count() == 0:
         raise NoFileError("no delivered lines of a non-empty CSV file to sample")
     text = F.when(F.col("row_no") == 0, F.concat(F.lit("\ufeff"), F.col("text"))).otherwise(F.col("text"))

@@ -22,7 +22,7 @@ from velotab.operators import quality
 from velotab.plans import ingest_jobs, reports
 from velotab.sources import landing, legacy
 from velotab.sources.catalog import register_trip_table
-from velotab.sources.delivered_files import read_delivered_folder
+from velotab.sources.delivered_files import full_path, read_delivered_folder
 from velotab.sources.deliveries import scan_trip_csv
 from velotab.sources.results import write_result_csv
 
@@ -89,11 +89,13 @@ def _run_on_folder(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job == "prepare-year":
         ingest_jobs.prepare_year_files(files, args.year, args.output, args.findings)
     else:
-        largest = quality.largest_file(files, prefix="").collect()
-        if not largest:
+        largest = quality.largest_file(files, prefix="").select("file_path")
+        chosen = quality.detect_file_encoding(files.join(largest, "file_path", "left_semi")).collect()
+        if not chosen:
             raise ingest_jobs.NoFileError("no non-empty CSV file to sample")
-        lines = legacy.read_legacy_lines(spark, f"{args.folder.rstrip('/')}/{largest[0].file_path}", args.folder)
-        ingest_jobs.extract_sample(lines, files, args.output, args.rows)
+        folder = full_path(spark, args.folder)
+        lines = legacy.read_legacy_lines(spark, f"{folder}/{chosen[0].file_path}", folder)
+        ingest_jobs.extract_sample(lines, files, args.output, args.rows, chosen[0].encoding or "cp949")
 
 
 def _run_on_records(spark: SparkSession, args: argparse.Namespace) -> None:
