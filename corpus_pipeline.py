@@ -49,9 +49,10 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents towards flattened source, language and topic shares."""
+    """Sample documents towards flattened source, language and topic shares; rare ones are repeated."""
     rows = docs.select("doc_id", "text", "source", "lang", _whole_row())
-    return mixing.mix_documents(spark, rows).where("sampled").select("document.*")
+    mixed = mixing.mix_documents(spark, rows)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -153,6 +153,19 @@ def test_mixing_reaches_its_targets(spark, nothing):
     assert mixing.mix_documents(spark, nothing).count() == 0
 
 
+def test_mixing_repeats_rare_documents_to_reach_every_share(spark):
+    rare = {"source": F.col("id") % 20 == 0, "lang": F.floor(F.col("id") / 20) % 10 == 0, "topic": F.floor(F.col("id") / 200) % 12 == 0}
+    text = F.when(rare["topic"], "a b !!").otherwise("a b c")
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"), *(F.when(rare[d], "rare").otherwise("common").alias(d) for d in ("source", "lang")))
+    mixed = mixing.mix_documents(spark, rows).select("source", "lang", F.when(F.col("topic") == "promotion", "rare").otherwise("common").alias("topic"), "tokens", "copies")
+    sample = mixed.groupBy("source", "lang", "topic").agg(F.sum(F.col("tokens") * F.col("copies")).alias("n")).collect()
+    total = sum(r.n for r in sample)
+    assert abs(total / (24_000 * 4) - mixing.KEEP_SHARE) < 0.01
+    for d, part in (("source", 1 / 20), ("lang", 1 / 10), ("topic", 1 / 12)):
+        want = part**0.5 / (part**0.5 + (1 - part) ** 0.5)
+        assert abs(sum(r.n for r in sample if r[d] == "rare") / total - want) < 0.01
+
+
 def test_quality_model_learns_line_forms(spark):
     good, bad = "Plain words in a line, as usual.\nAnd one more of them.", "LOUD!! LOUD!! NOISE!!\nNOISE!! ### $$$ LOUD!!"
     rows = [(k, f"{bad if k % 3 == 0 else good} {WORDS[k]}") for k in range(90)]

@@ -1,11 +1,13 @@
 """The pipeline's stages on small made-up tables, odd rows and clashing column names included."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from velotab.llm import mixing
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, n_chars bigint, tokens string, secret_spans string, document int"
 PLAIN = "The {} walked along the river and told a story about {} and the old {} by the mill.\nIt was a quiet day."
@@ -44,7 +46,9 @@ def test_stages_act_and_keep_other_columns(spark, folder):
         assert (new.doc_id, new.tokens, new.secret_spans, new.document) == (old.doc_id, old.tokens, old.secret_spans, old.document)
         assert new.text == (old.text.replace(SECRET, "[SECRET]") if old.text else old.text) and new.n_chars == (None if new.text is None else len(new.text))
     mixed = stages["mixture"](spark, docs, folder)
-    assert mixed.columns == docs.columns and mixed.exceptAll(docs).count() == 0 and 0 < mixed.count() < docs.count()
+    copies = {r.document: r.copies for r in mixing.mix_documents(spark, docs).collect()}
+    assert mixed.columns == docs.columns and mixed.subtract(docs).count() == 0 and 0 < mixed.distinct().count() < docs.count()
+    assert Counter(r.document for r in mixed.collect()) == Counter(copies) and max(copies.values()) > 1
 
 
 def test_pipeline_runs_on_odd_and_on_empty_tables(spark, folder, scratch):

@@ -45,9 +45,9 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling probability and choice of every document under flattened source, language and topic shares."""
+    """Sampling rate and number of copies of every document under flattened source, language and topic shares."""
     mixed = mixing.mix_documents(spark, read_table(spark, data_dir, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    return mixed.select("doc_id", "source", "lang", "topic", "tokens", "rate", "copies", "sampled")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Everything here is DataFrame operations. Documents are summed into cells of
 source, language and topic. Iterative proportional fitting rakes the cells'
 weights until each dimension has its target shares, and each document is then
-sampled with its cell's probability.
+left out, kept or repeated at its cell's rate.
 """
 
 from __future__ import annotations
@@ -68,21 +68,15 @@ def rake(spark: SparkSession, cells: DataFrame, targets: dict[str, DataFrame]) -
 
 
 def sampling_rates(raked: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
-    """``raked`` with ``probability``: the chance of each document of a cell.
+    """``raked`` with ``rate``: how many copies of each document of a cell are expected.
 
-    Probabilities are proportional to weight over tokens and scaled so that
-    ``keep_share`` of all tokens is expected. Cells that would need more than all
-    of their documents keep them all, and the others make up for it.
+    Rates are proportional to weight over tokens and scaled so that the sample
+    holds ``keep_share`` times the tokens of the input. Cells that hold less than
+    their part of the sample have rates above one: their documents are repeated.
     """
-    total = raked.agg(F.sum("tokens")).collect()[0][0] or 0
-    scale, budget = 0.0, keep_share * total
-    while total:
-        full = F.col("weight") * scale >= F.col("tokens")
-        used, open_weight = raked.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).collect()[0]
-        if open_weight <= 0 or (budget - used) / open_weight <= scale * (1 + 1e-9):
-            break
-        scale = (budget - used) / open_weight
-    return raked.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens")))
+    tokens, weight = raked.agg(F.sum("tokens"), F.sum("weight")).collect()[0]
+    scale = keep_share * tokens / weight if weight else 0.0
+    return raked.withColumn("rate", F.col("weight") * scale / F.col("tokens"))
 
 
 def mix_documents(
@@ -92,7 +86,11 @@ def mix_documents(
     keep_share: float = KEEP_SHARE,
     seed: int = 17,
 ) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``probability`` and ``sampled``.
+    """``docs`` with ``topic``, ``tokens``, ``rate``, ``copies`` and ``sampled``.
+
+    ``copies`` says how often the sample holds the document: the whole part of its
+    cell's ``rate``, and one more with the chance of the remainder. ``sampled``
+    tells whether that is at least once.
 
     ``targets`` holds a table ``(dimension, target)`` of token shares for source,
     lang or topic; a dimension without one is flattened by ``TEMPERATURE``. The
@@ -106,8 +104,9 @@ def mix_documents(
     checkpoint_root(spark)
     cells = typed.groupBy(*(value(d).alias(d) for d in DIMENSIONS)).agg(F.sum("tokens").alias("tokens")).checkpoint()
     wanted = {d: (targets or {}).get(d) if (targets or {}).get(d) is not None else tempered_targets(cells, d) for d in DIMENSIONS}
-    rates = sampling_rates(rake(spark, cells, wanted), keep_share).select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS), F.col("probability").alias("_rate"))
+    rates = sampling_rates(rake(spark, cells, wanted), keep_share).select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS), F.col("rate").alias("_rate"))
     small = F.broadcast(rates) if rates.count() <= _BROADCAST_CELLS else rates
     joined = typed.join(small, reduce(lambda a, b: a & b, (value(d) == F.col(f"_{d}") for d in DIMENSIONS)), "left")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return joined.withColumns({"probability": F.col("_rate"), "sampled": draw < F.col("_rate")}).drop("_rate", *(f"_{d}" for d in DIMENSIONS))
+    copies = (F.floor("_rate") + (draw < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int")
+    return joined.withColumns({"rate": F.col("_rate"), "copies": copies, "sampled": copies > 0}).drop("_rate", *(f"_{d}" for d in DIMENSIONS))
