@@ -84,6 +84,19 @@ def test_suffix_automata_find_the_first_owner_of_every_window(monkeypatch):
         assert passages.window_holders(pieces, same_anchor, owners, size).tolist() == want
 
 
+def test_a_short_line_in_many_documents_makes_no_large_group(spark):
+    line, rng = [b"this", b"short", b"line", b"stands", b"in", b"very", b"many", b"of", b"the", b"texts"], np.random.default_rng(3)
+    own = lambda: [b"%x" % n for n in rng.integers(0, 2**60, 12)]
+    texts = [own() + line + own() for _ in range(30_000)]
+    texts += [texts[7][3:], line + line, texts[9][:25], line + line]
+    docs = spark.createDataFrame([(k, b" ".join(t).decode()) for k, t in enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    frequent = passages.frequent_runs(docs.select(F.col("text").cast("binary")), 13)
+    anchors = np.concatenate([passages.cut_pieces(t, 13, frequent)[0] for t in texts])
+    assert np.unique(anchors, return_counts=True)[1].max() < 12_000
+    cut = passages.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, cut)) == [(30_000, 31), (30_002, 25), (30_003, 20)]
+
+
 def test_passages_of_rows_with_equal_ids(spark):
     rows = [(1, COPY, "s", "en", ""), (2, COPY, "s", "en", ""), (2, "short", "s", "en", ""), (2, COPY, "s", "en", ""), (None, COPY, "s", "en", "")]
     cut = passages.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).select("doc_id", "n_words", "n_removed").collect()

@@ -2,7 +2,8 @@
 
 Documents are cut into short overlapping pieces whose place in the text depends on
 the words alone, so a passage is cut alike wherever it stands. Pieces that may hold
-the same windows of words meet in one bucket. There, shards of pieces become suffix
+the same windows of words meet in one bucket; short runs of words that stand in very
+many surroundings do not decide where, so no bucket grows with them. There, shards of pieces become suffix
 automata, and the other pieces are streamed through them: the matching statistics
 tell which windows an earlier document holds. Blocks of documents settle equal
 pieces among themselves first, so a passage in a third of all documents costs a
@@ -24,36 +25,82 @@ SHARD_WORDS = 100_000
 _BLOCK_WINDOWS = 2_000_000
 _BUCKET_BYTES = 6_000_000
 _ANCHOR_WORDS = 4
+#: A run of words in about this many surroundings is too frequent for an anchor; one in so many surroundings is counted.
+_FREQUENT, _COUNTED_ONE_IN = 8192, 128
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOBODY = np.iinfo(np.int64).max
+_NO_RUNS, _PASSED_OVER = np.empty(0, np.uint64), np.iinfo(np.uint64).max
 _CODEC = pa.Codec("zstd", compression_level=6)
 _ASKED = "bucket bigint, texts binary, anchors binary, owners binary, asked_piece binary, asked_place binary, known_owner binary, known_place binary, known_count binary, doc_ids binary, text_keys binary"
 _FOUND = "doc_id bigint, text_key bigint, first bigint, count bigint"
 
 
-def cut_pieces(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_pieces(words: list[bytes], size: int, frequent: np.ndarray = _NO_RUNS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(anchor, first, count)`` of each piece: ``count`` windows of ``size`` words from word ``first`` on.
 
     The windows of a piece share the smallest hash of the short runs of words in
-    them, the anchor. Equal windows thus have equal anchors in every document.
+    them, the anchor. Runs in ``frequent``, in ascending order, are passed over; a
+    window that has no others is a piece of its own, with the hash of all its words
+    as anchor. Equal windows thus have equal anchors in every document.
     """
-    from xxhash import xxh64_intdigest
-
     short, count = min(_ANCHOR_WORDS, size), len(words) - size + 1
     if count <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    single = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    runs = np.zeros(len(words) - short + 1, dtype=np.uint64)
-    for k in range(short):
-        runs = runs * _STEP + single[k : k + len(runs)]
-    runs = _mixed(runs)
+    single = _word_hashes(words)
+    runs = _run_hashes(single, short)
+    if len(frequent):
+        runs[frequent[np.searchsorted(frequent[:-1], runs)] == runs] = _PASSED_OVER
     anchors = runs[:count].copy()
     for k in range(1, size - short + 1):
         np.minimum(anchors, runs[k : k + count], out=anchors)
+    if len(frequent) and (whole := anchors == _PASSED_OVER).any():
+        anchors[whole] = _run_hashes(single, size)[whole]
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     return _mixed(anchors[first]), first, np.diff(np.append(first, count))
 
 
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    from xxhash import xxh64_intdigest
+
+    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+def _run_hashes(single: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, from the words' own."""
+    runs = np.zeros(len(single) - size + 1, dtype=np.uint64)
+    for k in range(size):
+        runs = runs * _STEP + single[k : k + len(runs)]
+    return _mixed(runs)
+
+
+def frequent_runs(texts: DataFrame, size: int) -> np.ndarray:
+    """The short runs of words that stand in more than about ``_FREQUENT`` different surroundings, ascending.
+
+    Surroundings are all words that a window around the run can hold, so they bound
+    the different pieces with the run as anchor. Those with certain hashes are
+    counted, the same ones in every document. ``texts`` has one column of bytes.
+    """
+    short = min(_ANCHOR_WORDS, size)
+
+    def count(batches):
+        edge = np.zeros(size - short, dtype=np.uint64)
+        for batch in batches:
+            found = [(np.empty(0, np.uint64),) * 2]
+            for text in batch.column(0).to_pylist():
+                words = text.split()
+                if len(words) >= size:
+                    single = _word_hashes(words)
+                    around = _run_hashes(np.concatenate([edge, single, edge]), 2 * size - short)
+                    counted = around % np.uint64(_COUNTED_ONE_IN) == 0
+                    found.append((_run_hashes(single, short)[counted], around[counted]))
+            runs, around = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(around.view(np.int64))], names=["run", "around"])
+
+    counted = texts.mapInArrow(count, "run bigint, around bigint").distinct().groupBy("run").count()
+    rows = counted.where(F.col("count") > _FREQUENT // _COUNTED_ONE_IN).select("run").collect()
+    return np.sort(np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64))
+
+
 def _mixed(numbers: np.ndarray) -> np.ndarray:
     """Numbers whose high bits depend on all bits of the given ones."""
     numbers = (numbers ^ (numbers >> np.uint64(29))) * _STEP
@@ -154,12 +201,12 @@ def _joined_runs(owner: np.ndarray, place: np.ndarray, count: np.ndarray) -> tup
 class _Block:
     """The pieces of some documents, each distinct one held once."""
 
-    def __init__(self, size: int):
-        self.size, self.windows, self.pieces = size, 0, {}
+    def __init__(self, size: int, frequent: np.ndarray):
+        self.size, self.frequent, self.windows, self.pieces = size, frequent, 0, {}
         self.rows, self.anchors, self.parts = [], [], []
 
     def add(self, doc_id: int, text_key: int, words: list[bytes]) -> None:
-        anchors, first, count = cut_pieces(words, self.size)
+        anchors, first, count = cut_pieces(words, self.size, self.frequent)
         if not len(first):
             return
         number = np.empty(len(first), dtype=np.int64)
@@ -276,19 +323,20 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     lists of runs of ``count`` windows from a ``first`` word on. ``text_key`` is the text's ``xxhash64``."""
     size = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     buckets = 1 + size // _BUCKET_BYTES
+    texts = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw"))
+    frequent = frequent_runs(texts.select("raw"), window_words)
 
     def ask(batches):
-        block = _Block(window_words)
+        block = _Block(window_words, frequent)
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 block.add(row[0], row[1], row[2].split())
                 if block.windows >= _BLOCK_WINDOWS:
                     yield block.questions(buckets)
-                    block = _Block(window_words)
+                    block = _Block(window_words, frequent)
         if block.windows:
             yield block.questions(buckets)
 
-    texts = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw"))
     asked = texts.select("doc_id", F.xxhash64("raw"), "raw").mapInArrow(ask, _ASKED)
     answers = asked.groupBy("bucket").applyInArrow(_answers(window_words), _FOUND)
     return answers.groupBy("doc_id", "text_key").agg(F.collect_list("first").alias("first"), F.collect_list("count").alias("count"))
