@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotab.llm import mixing, packing, passages, quality, secret_scan, simhash, token_shards, vector_copies, vector_search
+from velotab.llm import byte_pairs, mixing, packing, passages, quality, secret_scan, simhash, token_shards, vector_copies, vector_search
 from velotab.sources.tables import read_table
 from velotab.sources.workspace import new_work_folder
 
@@ -76,3 +76,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", finite)).select(F.col("vec_id").alias("id"), whole.alias("vector"))
     found = vector_search.top_k(vectors, vectors.where("pmod(id, 50) = 0"))
     return found.select("query_id", "rank", F.col("found_id").alias("vec_id"), "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids, and of the bytes that decoding them gives."""
+    encoded = byte_pairs.encode_documents(spark, read_table(spark, data_dir, "documents"))
+    decoded = byte_pairs.decode_documents(spark, encoded)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
