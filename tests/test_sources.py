@@ -6,10 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from velotab.operators import quality
 from velotab.plans import ingest_jobs
 from velotab.schema import EXPECTED_HEADERS, RAW_SCHEMA, TRIP_COLUMNS
-from velotab.sources import catalog, deliveries, landing, legacy
+from velotab.sources import catalog, deliveries, landing, legacy, tables
 from velotab.sources.results import read_result_csv, write_result_csv
 
 HEADER = ",".join(EXPECTED_HEADERS)
@@ -214,12 +215,37 @@ def test_conversion_decodes_each_file_in_order(spark, scratch):
     assert [r.text for r in decoded] == [HEADER, "똠방각하,1", "x,"]
     back = spark.read.text(f"{scratch}/converted/2017").collect()
     assert sorted(r.value for r in back) == sorted([HEADER, "똠방각하,1", "x,"])
-    report = ingest_jobs.conversion_report(ingest_jobs.convert_year_encoding(df, 2017, f"{scratch}/again")).collect()
-    assert [r.line_no for r in report] == [1, 2, 3] and report[0].first_bytes_hex == HEADER.encode("utf-8")[:3].hex().upper()
+    first = os.path.join(scratch, "converted", "2017", sorted(f for f in os.listdir(f"{scratch}/converted/2017") if "=" in f)[0])
+    written = open(os.path.join(first, next(f for f in os.listdir(first) if f.startswith("part"))), "rb").read()
+    report = ingest_jobs.conversion_report(spark, f"{scratch}/converted/2017").collect()
+    assert [(r.line_no, r.text) for r in report] == list(enumerate(written.decode().split("\n")[:3], 1))[: len(report)]
+    assert {r.first_bytes_hex for r in report} == {written[:3].hex().upper()}
     with pytest.raises(landing.EmptyInputError):
         ingest_jobs.convert_year_encoding(df, 2016, f"{scratch}/none")
 
 
+def test_conversion_writes_one_file_per_delivered_file(spark, scratch):
+    lines = tables.legacy_lines(spark, f"{data_root()}/sf0.1")
+    ingest_jobs.convert_year_encoding(lines, 2017, f"{scratch}/converted", f"{scratch}/report")
+    delivered = legacy.year_lines(lines, 2017).groupBy("file_path").count().collect()
+    folders = [f.path for f in os.scandir(f"{scratch}/converted/2017") if f.is_dir()]
+    files = [sum(name.startswith("part-") for name in os.listdir(folder)) for folder in folders]
+    assert files == [1] * len(delivered)
+    converted = spark.read.text(f"{scratch}/converted/2017").groupBy("delivered").count().collect()
+    assert sorted(map(tuple, converted)) == sorted(map(tuple, delivered))
+    report = spark.read.option("header", True).csv(f"{scratch}/report").collect()
+    assert [r.line_no for r in report] == ["1", "2", "3"] and {r.file_path for r in report} == {min(r.file_path for r in delivered)}
+
+
+def test_ingest_keeps_the_reasons_when_every_file_is_refused(spark, scratch):
+    """Made-up lines under a header that no delivery has."""
+    rows = [("landing/z/2017/x_1701.csv", n, line.encode("cp949")) for n, line in enumerate(["wrong,header", "a,b"], 1)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line binary")
+    with pytest.raises(landing.EmptyInputError):
+        ingest_jobs.ingest_legacy_year(lines, 2017, f"{scratch}/landed", f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/quarantine/files").count() == 1 and not os.path.exists(f"{scratch}/landed")
+
+
 def test_legacy_files_read_back_as_numbered_raw_lines(spark, scratch):
     # Made-up legacy file: CP949 with CRLF, a blank line and a byte that is not valid CP949.
     lines = [HEADER.encode("cp949"), LINES[0].encode("cp949"), b"", b"CYC-9,\xff,x", LINES[1].encode("cp949")]

@@ -57,9 +57,12 @@ def trip_history(records: DataFrame, lines: DataFrame, stations: DataFrame) -> D
 def write_trip_history(spark: SparkSession, records: DataFrame, lines: DataFrame, stations: DataFrame, path: str) -> DataFrame:
     """Replace the history table at ``path``, partitioned by trip year and month, and read it back.
 
-    Repeating a run gives the same rows.
+    Trips are gathered by month before they are written, a large month over several
+    tasks and small ones together, so that the files have an even size. Repeating a run
+    gives the same rows.
     """
-    trip_history(records, lines, stations).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    gathered = trip_history(records, lines, stations).hint("rebalance", F.col("trip_year"), F.col("trip_month"))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "trip_year", "trip_month"
     ).parquet(path)
     table = spark.read.schema(HISTORY_SCHEMA).parquet(path)

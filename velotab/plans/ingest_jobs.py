@@ -7,6 +7,8 @@ raise after computing their findings, so a caller always sees what failed.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from velotab.functions.paths import STATUS_OK
 from velotab.operators import quality
 from velotab.operators.cleaning import parse_trips
 from velotab.sources import landing, legacy
-from velotab.sources.delivered_files import read_delivered_folder
+from velotab.sources.delivered_files import first_bytes, read_delivered_folder
 from velotab.sources.results import read_result_csv, write_result_csv
 
 
@@ -170,37 +172,46 @@ def extract_sample(lines: DataFrame, files: DataFrame, output_path: str, n: int
     return rows
 
 
-def convert_year_encoding(lines: DataFrame, year: int, converted_root: str) -> DataFrame:
+def convert_year_encoding(lines: DataFrame, year: int, converted_root: str, report_path: str | None = None) -> DataFrame:
     """Decode one legacy year to UTF-8 text (bad bytes dropped) and replace that
-    year's converted copy: ``converted_root/<year>/delivered=<escaped path>/`` holds the
-    file's lines in order, in consecutive part files when a file is large.
+    year's converted copy: ``converted_root/<year>/delivered=<escaped path>/`` holds
+    exactly one file for each delivered one, its lines in order.
 
-    Fails on an empty year before anything is replaced. Returns the decoded lines.
+    Lines are decoded where they lie; then each file is sorted and written by one task,
+    which spills to disk when the file is large. Fails on an empty year before anything
+    is replaced. The start of the first converted file goes to ``report_path`` when
+    given. Returns the decoded lines.
     """
     decoded = legacy.decode_legacy(legacy.year_lines(lines, year))
     if decoded.limit(1).count() == 0:
         raise landing.EmptyInputError(f"no legacy lines for {year}; nothing replaced")
+    folder = f"{converted_root.rstrip('/')}/{int(year)}"
     (
-        decoded.repartitionByRange("file_path", "line_no")
+        decoded.repartition("file_path")
         .sortWithinPartitions("file_path", "line_no")
         .select(F.col("file_path").alias("delivered"), F.col("text").alias("value"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", 0)
+        .option("lineSep", "\n")
         .partitionBy("delivered")
-        .text(f"{converted_root.rstrip('/')}/{int(year)}")
+        .text(folder)
     )
+    if report_path:
+        write_result_csv(conversion_report(lines.sparkSession, folder), report_path)
     return decoded
 
 
-def conversion_report(decoded: DataFrame) -> DataFrame:
-    """First three bytes (hex, as UTF-8) and first three lines of the first converted file."""
-    first_file = decoded.agg(F.min("file_path").alias("file_path"))
-    head = decoded.join(F.broadcast(first_file), "file_path").filter(F.col("line_no") <= 3)
-    return head.select(
-        "file_path",
-        "line_no",
-        F.hex(F.substring(F.encode("text", "UTF-8"), 1, 3)).alias("first_bytes_hex"),
-        "text",
-    ).orderBy("line_no")
+def conversion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_path, line_no, first_bytes_hex, text)``: the first three bytes and lines of the
+    first file in a folder of converted files, as written."""
+    converted = spark.read.option("lineSep", "\n").text(folder)
+    named = {unquote(unquote(path.rsplit("/", 2)[1])).removeprefix("delivered="): path for path in converted.inputFiles()}
+    first = min(named)
+    head = converted.where(F.col("delivered") == first).limit(3).collect()
+    start = first_bytes(spark, unquote(named[first]), 3).hex().upper()
+    rows = [(first, k, start, row["value"]) for k, row in enumerate(head, 1)]
+    return spark.createDataFrame(rows, "file_path string, line_no bigint, first_bytes_hex string, text string")
 
 
 def ingest_legacy_year(
@@ -209,15 +220,19 @@ def ingest_legacy_year(
     """Land one legacy year's records, quarantining bad-header files and malformed lines.
 
     The landed table is partitioned by file year and month; a reload replaces
-    only ``year``. Returns the landed records.
+    only ``year``. Fails when no record is left to land, after the reasons are in
+    quarantine and before the landed year is touched. Returns the landed records.
     """
-    result = legacy.legacy_records(legacy.year_lines(lines, year), check_header=True)
+    delivered = legacy.year_lines(lines, year)
+    if delivered.limit(1).count() == 0:
+        raise landing.EmptyInputError(f"no legacy lines for {year}; nothing replaced")
+    result = legacy.legacy_records(delivered, check_header=True)
     records = result.records
-    if records.limit(1).count() == 0:
-        raise landing.EmptyInputError(f"no legacy records for {year}; nothing replaced")
     q = quarantine_root.rstrip("/")
     result.rejected_files.write.mode("overwrite").parquet(f"{q}/files/file_year={int(year)}")
     result.rejected_lines.write.mode("overwrite").parquet(f"{q}/lines/file_year={int(year)}")
+    if records.limit(1).count() == 0:
+        raise landing.EmptyInputError(f"no legacy records for {year}; the landed year stays, the reasons are in {q}")
     (
         records.drop("file_year")
         .write.mode("overwrite")

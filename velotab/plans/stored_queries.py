@@ -470,7 +470,7 @@ def sample_extraction(spark: SparkSession, data_dir: str, n: int = 999) -> DataF
 
 def encoding_conversion(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:
     out = new_work_folder(spark, "encoding_conversion")
-    return ingest_jobs.convert_year_encoding(_lines(spark, data_dir), year, out)
+    return ingest_jobs.convert_year_encoding(_lines(spark, data_dir), year, f"{out}/converted", f"{out}/report")
 
 
 def legacy_delivery_ingest(spark: SparkSession, data_dir: str, year: int = LEGACY_YEAR) -> DataFrame:

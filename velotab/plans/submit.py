@@ -119,7 +119,8 @@ def _run_on_legacy_lines(spark: SparkSession, args: argparse.Namespace) -> None:
         _, rows, files = ingest_jobs.run_year_delivery_validation(lines, args.year, None if args.all_rows else args.sample_rows, args.findings)
         print(f"{args.year}: {files} files, {rows} data rows, all valid")
     elif args.job == "convert-legacy":
-        ingest_jobs.conversion_report(ingest_jobs.convert_year_encoding(lines, args.year, args.output)).show(truncate=False)
+        ingest_jobs.convert_year_encoding(lines, args.year, args.output)
+        ingest_jobs.conversion_report(spark, f"{args.output.rstrip('/')}/{args.year}").show(truncate=False)
     else:
         ingest_jobs.ingest_legacy_year(lines, args.year, args.landing, args.quarantine)
 
