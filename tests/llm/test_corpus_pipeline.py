@@ -51,6 +51,18 @@ def test_stages_act_and_keep_other_columns(spark, folder):
     assert Counter(r.document for r in mixed.collect()) == Counter(copies) and max(copies.values()) > 1
 
 
+def test_copies_of_a_repeated_document_share_no_sequence(spark, folder, scratch):
+    """The mixture repeats documents of rare sources; packing keeps their copies apart."""
+    text = "A tale of {} that goes on for some time and names {} and {} on its way to the end. "
+    rows = [(k, "".join(text.format(k, k * 7, k * 11) for _ in range(1 + k % 9)), "rare" if k % 20 == 0 else "common", "en", 0, None, None, k) for k in range(3000)]
+    stages = dict(corpus_pipeline.STAGES)
+    stages["mixture"](spark, spark.createDataFrame(rows, SCHEMA), folder).write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    assert mixed.groupBy("doc_id").count().where("count > 1").count() > 50
+    packed = stages["packing"](spark, mixed, folder)
+    assert packed.groupBy("sequence_id", "doc_id").count().where("count > 1").count() == 0
+
+
 def test_pipeline_runs_on_odd_and_on_empty_tables(spark, folder, scratch):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,25 +18,36 @@ GROUP_TOKENS = 8_000_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-def first_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
+def first_fit_decreasing(lengths: list[int], capacity: int, owners: list | None = None) -> list[int]:
     """The bin of each piece: longest first, each into the first bin with room.
 
     The free room of all bins lies in the leaves of a tournament tree whose
     inner nodes hold the larger of their children, so the first bin with room is
-    found in as many steps as the tree is deep.
+    found in as many steps as the tree is deep. Pieces with the same owner, other
+    than None, go to different bins, unless there are more of them than full bins
+    would hold all pieces.
     """
     leaves = 1
     while leaves < max(1, len(lengths)):
         leaves *= 2
     room = [capacity] * (2 * leaves)
-    bins = [0] * len(lengths)
+    bins, used, least = [0] * len(lengths), {}, -(-sum(lengths) // capacity)
+    counts = Counter(owners or ())
     for piece in sorted(range(len(lengths)), key=lambda k: -lengths[k]):
-        need, node = lengths[piece], 1
+        need, node, owner = lengths[piece], 1, owners[piece] if owners else None
+        apart = owner is not None and 1 < counts[owner] <= least
+        if apart and owner in used:
+            node = leaves + used[owner]
+            while node % 2 or room[node + 1] < need:  # up to where bins further right have room
+                node //= 2
+            node += 1
         while node < leaves:
             node *= 2
             if room[node] < need:
                 node += 1
         bins[piece] = node - leaves
+        if apart:
+            used[owner] = bins[piece]
         room[node] -= need
         while node > 1:
             node //= 2
@@ -62,7 +75,7 @@ class _Group:
         full = [k for k, n in enumerate(lengths) if n == self.capacity]
         part = [k for k, n in enumerate(lengths) if n < self.capacity]
         sequence = dict(zip(full, range(len(full))))
-        bins = first_fit_decreasing([lengths[k] for k in part], self.capacity)
+        bins = first_fit_decreasing([lengths[k] for k in part], self.capacity, [self.pieces[k][0] for k in part])
         sequence.update((k, len(full) + b) for k, b in zip(part, bins))
         order = sorted(range(len(lengths)), key=lambda k: (sequence[k], k))
         offsets, last, at = [], None, 0
@@ -92,8 +105,9 @@ def pack_documents(
     has one token. Documents longer than a sequence are cut at multiples of its
     length, others stay whole. Documents are dealt out by a hash of their id, and
     each group of about ``group_tokens`` tokens is packed on its own: memory is
-    bounded and a lost task is repeated alone. Repeated ids and null ids are
-    packed like any other row; an empty table gives no rows.
+    bounded and a lost task is repeated alone. Rows with the same id, such as copies
+    of a document that a mixture repeats, share no sequence where there are enough
+    of them. Null ids are packed like any other row; an empty table gives no rows.
     """
     shared = share_tokenizer(spark, tokenizer_path)
     end = np.array([END_ID], dtype="<u4").tobytes()
