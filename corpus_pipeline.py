@@ -41,10 +41,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mask; every document stays."""
     model = secret_scan.fit_random_string_model(secret_scan.labelled_samples(spark, docs))
-    masked = secret_scan.mask_secrets(secret_scan.find_secrets(docs.select("text", _whole_row()), model))
-    changed = F.col("document").withField("text", F.col("text"))
+    masked = secret_scan.find_secrets(docs.select("text", _whole_row()), model)
+    changed = F.col("document").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast("long"))
+        changed = changed.withField("n_chars", F.length("masked_text").cast("long"))
     return masked.select(changed.alias("document")).select("document.*")
 
 
