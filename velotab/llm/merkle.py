@@ -2,7 +2,7 @@
 
 Every group of rows, such as a source, has a tree of its own; the groups' roots are
 the leaves of a last tree, whose root stands for the dataset. Up to 16 neighbours
-share a parent. A block of 4,096 neighbours keeps each of its levels as one string
+share a parent. A block of 256 neighbours keeps each of its levels as one string
 of hexadecimal digests, so parents are digests of substrings of a fixed width, and
 what lies left and right of a node in such a substring are its siblings. The blocks'
 roots are grouped into blocks again until one is left.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velotab.sources.workspace import checkpoint_root
 
-ARITY, _BLOCK_LEVELS = 16, 3
+ARITY, _BLOCK_LEVELS = 16, 2
 BLOCK = ARITY**_BLOCK_LEVELS
 _DIGITS = 64  # of a digest
 _BROADCAST_ROWS = 100_000
