@@ -35,7 +35,7 @@ def test_encoding_equals_the_library(both):
     encoder, encode = both
     for text in [t or "" for t in ODD] + _texts(3_000, 1):
         ids = encoder.encode(text)
-        assert _ids(ids) == encode(text) and encoder.decode(ids) == text.encode()
+        assert _ids(ids) == encode(text) and byte_pairs.decode_ids(encoder.texts, ids) == text.encode()
 
 
 def test_every_prefix_has_its_own_last_token(both):

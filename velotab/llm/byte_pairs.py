@@ -27,7 +27,8 @@ _SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u
 #: Stretches that no match of the pattern crosses: words with a space before them, and other white space.
 _STRETCH = re.compile(f" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 _LOOKED_AHEAD = 3  # characters that decide whether a match starts with a contraction
-_KEPT_CHARS, _KEPT_STRETCHES = 64, 500_000
+_KEPT_CHARS, _KEPT_STRETCHES = 64, 300_000
+_BATCH_ROWS = 500
 
 
 class BytePairEncoder:
@@ -54,7 +55,7 @@ class BytePairEncoder:
                 self._tokens.add_word(text.decode("latin-1"), (token, len(text)))
         self._tokens.make_automaton()
         self._longest = max(map(len, ranks))
-        self._may_follow = lru_cache(1 << 18)(lambda a, b: self.texts[a] + self.texts[b] not in ranks and self._meet(a, b))
+        self._may_follow = lru_cache(1 << 16)(lambda a, b: self.texts[a] + self.texts[b] not in ranks and self._meet(a, b))
         self._known: dict[str, bytes] = {}
 
     def _halves(self, text: bytes, token: int):
@@ -143,9 +144,10 @@ class BytePairEncoder:
                         self._known[stretch] = ids[k]
         return b"".join(ids)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that token ids stand for; an unknown id raises ``KeyError``."""
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+def decode_ids(texts: dict[int, bytes], ids: bytes) -> bytes:
+    """The bytes that little-endian unsigned 32-bit token ids stand for; an unknown id raises ``KeyError``."""
+    return b"".join(map(texts.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
 class EditedText:
@@ -212,6 +214,11 @@ def _share(spark: SparkSession, path: str | None):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _small(batches):
+    """The same rows in batches of few, so that little is held beside the tokens' tables."""
+    return (batch.slice(k, _BATCH_ROWS) for batch in batches for k in range(0, batch.num_rows, _BATCH_ROWS))
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` of every whole text, without special tokens.
 
@@ -223,7 +230,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, ranks_path: str | Non
 
     def encode(batches):
         encoder = _worker_encoder(shared)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [encoder.encode(t.decode("utf-8", "replace")) for t in batch.column(1).to_pylist()]
             columns = [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids"])
@@ -236,9 +243,9 @@ def decode_documents(spark: SparkSession, encoded: DataFrame, ranks_path: str |
     shared = _share(spark, ranks_path)
 
     def decode(batches):
-        encoder = _worker_encoder(shared)
-        for batch in batches:
-            decoded = pa.array([encoder.decode(i) for i in batch.column("ids").to_pylist()], pa.binary())
+        texts = {rank: token for token, rank in read_ranks(shared.value).items()}
+        for batch in _small(batches):
+            decoded = pa.array([decode_ids(texts, i) for i in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=["doc_id", "n_tokens", "ids", "decoded"])
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode, "doc_id bigint, n_tokens bigint, ids binary, decoded binary")
