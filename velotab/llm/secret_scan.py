@@ -139,10 +139,11 @@ def labelled_samples(spark: SparkSession, docs: DataFrame, max_documents: int =
     names = spark.range(2 * strings).select(F.transform(F.sequence(F.lit(1), (2 + F.pmod(F.xxhash64("id"), F.lit(4))).cast("int")), pick).alias("words"), F.col("id").alias("style"))
     picked = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     plain = F.regexp_replace("text", F.lit(f"{ASSIGNMENT}|{ACCESS_KEY}|{HEX_STRING}"), F.lit(" "))
-    found = docs.join(F.broadcast(picked), "doc_id", "left_semi").select(F.regexp_extract_all(plain, F.lit("[A-Za-z]{2,}"), F.lit(0)).alias("all"))
-    starts = F.sequence(F.lit(1), F.size("all"), F.lit(9))
-    groups = F.transform(starts, lambda k: F.struct(F.slice("all", k, F.lit(3)).alias("words"), F.floor(k / 9).alias("style")))
-    written = names.unionByName(found.where("size(all) > 0").select(F.inline(groups))).select(_written_as_names(F.col("words"), F.col("style")).alias("token"))
+    words = F.regexp_extract_all(plain, F.lit("[A-Za-z]{2,}"), F.lit(0))
+    group = lambda every, k: F.struct(F.slice(every, 9 * k + 1, F.lit(3)).alias("words"), k.alias("style"))
+    groups = _let(words, lambda every: F.transform(F.sequence(F.lit(0), F.floor(F.size(every) / 9)), lambda k: group(every, k)))
+    found = docs.join(F.broadcast(picked), "doc_id", "left_semi").where("text is not null").select(F.inline(groups))
+    written = names.unionByName(found).select(_written_as_names(F.col("words"), F.col("style")).alias("token"))
     marks = spark.range(600).select(F.repeat(F.element_at(F.split(F.lit("- = _ / + x"), " "), (F.col("id") % 6 + 1).cast("int")), (16 + F.col("id") / 6).cast("int")).alias("token"))
     return positive.unionByName(written.unionByName(marks).select("token", F.lit(False).alias("is_random")))
 
@@ -177,10 +178,10 @@ def _placed(matches: Column, kind: str) -> Column:
     return _let(matches, in_text)
 
 
-def _covered(text: Column, pattern: str, good: Callable[[Column], Column]) -> Column:
-    """The text with every character of the good matches covered."""
-    shown = lambda m: F.concat(m["gap"], F.when(m["good"], F.repeat(F.lit(_COVER), F.length(m["match"]))).otherwise(m["match"]))
-    return F.when(text.rlike(pattern), F.array_join(F.transform(_matches(text, pattern, good), shown), "")).otherwise(text)
+def _covered(matches: Column, text: Column, cover: Callable[[Column], Column]) -> Column:
+    """The text with ``cover`` in place of its good matches; null ``matches`` leave it as it is."""
+    shown = lambda m: F.concat(m["gap"], F.when(m["good"], cover(m["match"])).otherwise(m["match"]))
+    return F.coalesce(F.array_join(F.transform(matches, shown), ""), text)
 
 
 def _both(text: Column, a: Column, b: Column) -> Column:
@@ -206,18 +207,16 @@ def find_secrets(docs: DataFrame, model: RandomStringModel, text: str = "text")
     whole, always = F.coalesce(F.col(text), F.lit("")), lambda match: match.isNotNull()
     valued = lambda match: F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_VALUE_CHARS
     base = {"assign": (ASSIGNMENT, valued), "access": (ACCESS_KEY, always), "hex": (HEX_STRING, always)}
-    nothing = F.array().cast(_SPANS)
-    spans = [F.when(whole.rlike(pattern), _placed(_matches(whole, pattern, good), kind)).otherwise(nothing) for kind, (pattern, good) in base.items()]
-    covered = docs.withColumns({f"_{kind}": _covered(whole, pattern, good) for kind, (pattern, good) in base.items()})
-    covered = covered.withColumn("_rest", _both(whole, F.col("_assign"), F.col("_access"))).withColumn("_rest", _both(whole, F.col("_rest"), F.col("_hex")))
+    found = docs.withColumns({f"_{kind}": F.when(whole.rlike(pattern), _matches(whole, pattern, good)) for kind, (pattern, good) in base.items()})
+    covered = [_covered(F.col(f"_{kind}"), whole, lambda match: F.repeat(F.lit(_COVER), F.length(match))) for kind in base]
+    found = found.withColumn("_rest", _both(whole, covered[0], covered[1])).withColumn("_rest", _both(whole, F.col("_rest"), covered[2]))
     rest = F.col("_rest")
-    random = F.when(rest.rlike(CANDIDATE), _matches(rest, CANDIDATE, model.looks_random))
-    located = covered.withColumn("_random", random).withColumn("_more", F.when(F.exists("_random", lambda m: m["good"]), _placed(F.col("_random"), "random")).otherwise(nothing))
-    ordered = F.array_sort(F.concat(*spans, "_more"), lambda a, b: _by_start_and_kind(a) - _by_start_and_kind(b))
-    shown = lambda m: F.concat(m["gap"], F.when(m["good"], F.lit(_COVER)).otherwise(m["match"]))
-    left = F.coalesce(F.array_join(F.transform("_random", shown), ""), rest)
+    found = found.withColumn("_random", F.when(rest.rlike(CANDIDATE), _matches(rest, CANDIDATE, model.looks_random)))
+    spans = [F.when(F.exists(f"_{kind}", lambda m: m["good"]), _placed(F.col(f"_{kind}"), kind)).otherwise(F.array().cast(_SPANS)) for kind in KINDS]
+    ordered = F.array_sort(F.concat(*spans), lambda a, b: _by_start_and_kind(a) - _by_start_and_kind(b))
+    left = _covered(F.col("_random"), rest, lambda _: F.lit(_COVER))
     masked = F.when(left == whole, F.col(text)).otherwise(F.regexp_replace(left, f"{_COVER}+", MASK))
-    return located.withColumns({"secret_spans": ordered, "masked_text": masked}).drop("_rest", "_random", "_more", *(f"_{kind}" for kind in base))
+    return found.withColumns({"secret_spans": ordered, "masked_text": masked}).drop("_rest", *(f"_{kind}" for kind in KINDS))
 
 
 def _by_start_and_kind(span: Column) -> Column:
