@@ -89,7 +89,8 @@ def test_a_short_line_in_many_documents_makes_no_large_group(spark):
     texts = [own() + line + own() for _ in range(30_000)]
     texts += [texts[7][3:], line + line, texts[9][:25], line + line]
     docs = spark.createDataFrame([(k, b" ".join(t).decode()) for k, t in enumerate(texts)], "doc_id bigint, text string").repartition(4)
-    frequent = passages.frequent_runs(docs.select(F.col("text").cast("binary")), 13)
+    frequent = passages.frequent_runs(docs.select(F.col("text").cast("binary")), 13, 0)
+    assert len(frequent) == 1 << 13 and 7 <= np.bitwise_count(frequent).sum() < 100
     anchors = np.concatenate([passages.cut_pieces(t, 13, frequent)[0] for t in texts])
     assert np.unique(anchors, return_counts=True)[1].max() < 12_000
     cut = passages.remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "n_removed").collect()

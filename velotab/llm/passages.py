@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotab.llm.corpus import whole_text
+from velotab.sources.workspace import checkpoint_root
 
 WINDOW_WORDS = 13
 SHARD_WORDS = 100_000
@@ -29,7 +30,9 @@ _ANCHOR_WORDS = 4
 _FREQUENT, _COUNTED_ONE_IN = 8192, 128
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _NOBODY = np.iinfo(np.int64).max
-_NO_RUNS, _PASSED_OVER = np.empty(0, np.uint64), np.iinfo(np.uint64).max
+_NO_RUNS, _PASSED_OVER = np.zeros(1, np.uint8), np.iinfo(np.uint64).max
+#: Bits of the sketch of frequent runs: the fewest, the most, and the bytes of text for each. Filled at once by tasks in parts.
+_LEAST_BITS, _MOST_BITS, _BYTES_A_BIT, _PART_BITS = 1 << 16, 1 << 27, 64, 1 << 16
 _CODEC = pa.Codec("zstd", compression_level=6)
 _ASKED = "bucket bigint, texts binary, anchors binary, owners binary, asked_piece binary, asked_place binary, known_owner binary, known_place binary, known_count binary, doc_ids binary, text_keys binary"
 _FOUND = "doc_id bigint, text_key bigint, first bigint, count bigint"
@@ -39,21 +42,22 @@ def cut_pieces(words: list[bytes], size: int, frequent: np.ndarray = _NO_RUNS) -
     """``(anchor, first, count)`` of each piece: ``count`` windows of ``size`` words from word ``first`` on.
 
     The windows of a piece share the smallest hash of the short runs of words in
-    them, the anchor. Runs in ``frequent``, in ascending order, are passed over; a
+    them, the anchor. Runs that the sketch ``frequent`` marks are passed over; a
     window that has no others is a piece of its own, with the hash of all its words
-    as anchor. Equal windows thus have equal anchors in every document.
+    as anchor. Equal windows thus have equal anchors in every document, whatever is marked.
     """
     short, count = min(_ANCHOR_WORDS, size), len(words) - size + 1
     if count <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     single = _word_hashes(words)
     runs = _run_hashes(single, short)
-    if len(frequent):
-        runs[frequent[np.searchsorted(frequent[:-1], runs)] == runs] = _PASSED_OVER
+    place = _marked_place(runs, 8 * len(frequent))
+    passed_over = frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1
+    runs[passed_over] = _PASSED_OVER
     anchors = runs[:count].copy()
     for k in range(1, size - short + 1):
         np.minimum(anchors, runs[k : k + count], out=anchors)
-    if len(frequent) and (whole := anchors == _PASSED_OVER).any():
+    if passed_over.any() and (whole := anchors == _PASSED_OVER).any():
         anchors[whole] = _run_hashes(single, size)[whole]
     first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     return _mixed(anchors[first]), first, np.diff(np.append(first, count))
@@ -73,32 +77,54 @@ def _run_hashes(single: np.ndarray, size: int) -> np.ndarray:
     return _mixed(runs)
 
 
-def frequent_runs(texts: DataFrame, size: int) -> np.ndarray:
-    """The short runs of words that stand in more than about ``_FREQUENT`` different surroundings, ascending.
+def _marked_place(runs: np.ndarray, bits: int) -> np.ndarray:
+    """The bit that stands for each run in a sketch of so many bits, a power of two."""
+    return (runs & np.uint64(bits - 1)).astype(np.int64)
+
+
+def frequent_runs(texts: DataFrame, size: int, text_bytes: int) -> np.ndarray:
+    """A sketch of the short runs of words that stand in more than about ``_FREQUENT`` different surroundings.
 
     Surroundings are all words that a window around the run can hold, so they bound
     the different pieces with the run as anchor. Those with certain hashes are
-    counted, the same ones in every document. ``texts`` has one column of bytes.
+    counted, the same ones in every document. The counts are of bits, each for all
+    runs that share it, so the sketch has a fixed largest size, 16 MB, whatever the
+    corpus holds; bits far above the average are set where all are busy. ``texts`` has
+    one column of bytes.
     """
-    short = min(_ANCHOR_WORDS, size)
+    short, bits = min(_ANCHOR_WORDS, size), _LEAST_BITS
+    while bits < min(_MOST_BITS, text_bytes // _BYTES_A_BIT):
+        bits *= 2
 
     def count(batches):
         edge = np.zeros(size - short, dtype=np.uint64)
         for batch in batches:
-            found = [(np.empty(0, np.uint64),) * 2]
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
             for text in batch.column(0).to_pylist():
                 words = text.split()
                 if len(words) >= size:
                     single = _word_hashes(words)
                     around = _run_hashes(np.concatenate([edge, single, edge]), 2 * size - short)
                     counted = around % np.uint64(_COUNTED_ONE_IN) == 0
-                    found.append((_run_hashes(single, short)[counted], around[counted]))
-            runs, around = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(around.view(np.int64))], names=["run", "around"])
+                    found.append((_marked_place(_run_hashes(single, short)[counted], bits), around[counted]))
+            place, around = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(around.view(np.int64))], names=["place", "around"])
+
+    counted = texts.mapInArrow(count, "place bigint, around bigint").distinct().groupBy("place").count()
+    checkpoint_root(texts.sparkSession)
+    counted = counted.checkpoint()
+    average = (counted.agg(F.sum("count")).collect()[0][0] or 0) / bits
+    busy = counted.where(F.col("count") > max(_FREQUENT // _COUNTED_ONE_IN, 4 * average))
+
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(_PART_BITS, dtype=np.uint8)
+        marks[part["place"].to_numpy() % _PART_BITS] = 1
+        return pd.DataFrame({"part": [part["place"].iloc[0] // _PART_BITS], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    counted = texts.mapInArrow(count, "run bigint, around bigint").distinct().groupBy("run").count()
-    rows = counted.where(F.col("count") > _FREQUENT // _COUNTED_ONE_IN).select("run").collect()
-    return np.sort(np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64))
+    sketch = np.zeros(bits // 8, dtype=np.uint8)
+    for part, marks in busy.groupBy(F.floor(F.col("place") / _PART_BITS)).applyInPandas(mark, "part bigint, marks binary").collect():
+        sketch[part * _PART_BITS // 8 :][: _PART_BITS // 8] = np.frombuffer(marks, dtype=np.uint8)
+    return sketch
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
@@ -324,16 +350,16 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
     size = docs.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
     buckets = 1 + size // _BUCKET_BYTES
     texts = docs.where("doc_id is not null").select("doc_id", whole_text().alias("raw"))
-    frequent = frequent_runs(texts.select("raw"), window_words)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_runs(texts.select("raw"), window_words, size))
 
     def ask(batches):
-        block = _Block(window_words, frequent)
+        block = _Block(window_words, frequent.value)
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 block.add(row[0], row[1], row[2].split())
                 if block.windows >= _BLOCK_WINDOWS:
                     yield block.questions(buckets)
-                    block = _Block(window_words, frequent)
+                    block = _Block(window_words, frequent.value)
         if block.windows:
             yield block.questions(buckets)
 
