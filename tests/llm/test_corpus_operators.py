@@ -203,11 +203,43 @@ def test_vectors(spark):
     root = _groups(list(got), near)
     assert got == {k: (sum(near(k, j) for j in got) - (k in unit), root[k], root[k] == k) for k in got}
     whole = spark.createDataFrame([(k, np.floor(9 * v).tolist()) for k, v in enumerate(rows[:61])], "id bigint, vector array<double>")
-    best = vector_search.top_k(whole, whole.where("id < 5"), k=3).collect()
+    best = vector_search.top_k(spark, whole, "id < 5", k=3).collect()
     z = np.floor(9 * np.array(rows[:61])).astype(int)
     assert {tuple(r) for r in best} == {(q, n + 1, int(i), int(z[q] @ z[i])) for q in range(5) for n, i in enumerate([i for i in np.lexsort((np.arange(61), -(z @ z[q]))) if i != q][:3])}
 
 
+def test_best_vectors_of_odd_rows(spark, monkeypatch):
+    """Repeated ids are rows of their own; nulls take no part; ties go to the smaller id."""
+    monkeypatch.setattr(vector_search, "BLOCK_CANDIDATES", 7)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 3)
+    rng = np.random.default_rng(8)
+    rows = [(int(k), rng.integers(-2, 3, 4).astype(float).tolist()) for k in rng.integers(0, 12, 40)]
+    odd = [(0, None), (None, [1.0] * 4), (0, []), (0, [9.0, 9.0])]
+    table = spark.createDataFrame(rows + odd, "id bigint, vector array<double>")
+    want = []
+    for i, (query, v) in enumerate(rows):
+        if query < 3:
+            scores = sorted((-int(np.dot(v, w)), k) for j, (k, w) in enumerate(rows) if j != i)[:5]
+            want += [(query, rank, k, -score) for rank, (score, k) in enumerate(scores, 1)]
+    assert sorted(map(tuple, vector_search.top_k(spark, table, "id < 3").collect())) == sorted(want)
+    assert vector_search.top_k(spark, table.limit(0), "id < 3").count() == vector_search.top_k(spark, table, "id < 0").count() == 0
+
+
+def test_recall_of_vector_copies_at_the_threshold(spark):
+    rng, pairs, size = np.random.default_rng(9), 1_500, 64
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    a = unit(rng.standard_normal((pairs, size)))
+    away = rng.standard_normal((pairs, size))
+    away = unit(away - (away * a).sum(axis=1, keepdims=True) * a)
+    cosine = rng.uniform(0.9501, 0.96, (pairs, 1))
+    b = cosine * a + np.sqrt(1 - cosine**2) * away
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(np.concatenate([a, b]))], "vec_id bigint, embedding array<double>")
+    linked = lambda recall: vector_copies.vector_groups(spark, frame, min_recall=recall).where("n_links = 1").count() / (2 * pairs)
+    assert linked(vector_copies.MIN_RECALL) >= 0.94 and linked(1) == 1
+    assert vector_copies.search_plan(50_000, 0.95, 0.96)[1] == 12 < vector_copies.search_plan(10**9, 0.95, 0.96)[1]
+    assert vector_copies.vector_groups(spark, frame.limit(0)).count() == 0
+
+
 def test_transcripts(spark):
     turns = [(c, t, ("user", "assistant")[t % 2], "Why so?" if t % 2 == 0 else "Because of a long and patient explanation.\n" * 2) for c in range(20) for t in range(4)]
     model = transcripts.fit_speaker_model(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string"))

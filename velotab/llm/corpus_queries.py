@@ -74,7 +74,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     vectors = read_table(spark, data_dir, "embeddings").where(F.forall("embedding", finite)).select(F.col("vec_id").alias("id"), whole.alias("vector"))
-    found = vector_search.top_k(vectors, vectors.where("pmod(id, 50) = 0"))
+    found = vector_search.top_k(spark, vectors, "pmod(id, 50) = 0")
     return found.select("query_id", "rank", F.col("found_id").alias("vec_id"), "score")
 
 

@@ -9,6 +9,8 @@ bound of the threshold are computed exactly, in double precision.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +22,9 @@ from velotab.llm.simhash import spanning_links
 from velotab.sources.workspace import checkpoint_root
 
 MIN_COSINE = 0.95
-TABLES = 10
-KEY_BITS = 12
+#: Share of the pairs right at the threshold that the search must be expected to find.
+MIN_RECALL = 0.96
+_LEAST_KEY_BITS, _BUCKET_ROWS = 12, 16
 _DEVIATIONS = 5.0
 _TILE = 1024
 
@@ -44,9 +47,23 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def search_plan(rows: int, min_cosine: float, min_recall: float) -> tuple[int, int]:
+    """The number of tables and of key bits for so many vectors.
+
+    Keys grow with the logarithm of the rows, so that buckets keep their size. Two
+    vectors agree on a sign bit with a chance that their angle gives, and tables are
+    added until a pair at the threshold shares a bucket as often as asked.
+    """
+    bits = max(_LEAST_KEY_BITS, math.ceil(math.log2(max(1, rows) / _BUCKET_ROWS)))
+    shared = (1 - math.acos(min(1.0, min_cosine)) / math.pi) ** bits
+    return (math.ceil(math.log(1 - min_recall) / math.log(1 - shared)) if shared < 1 else 1), bits
+
+
 def bucket_keys(units: np.ndarray, tables: int, key_bits: int) -> np.ndarray:
     """Each vector's key in every table: successive sign bits of its rotated forms."""
     size = units.shape[1]
+    if not key_bits:
+        return np.zeros((len(units), tables), dtype=np.int64)
     rounds = -(-tables * key_bits // size)
     signs = np.hstack([units @ rotation(size, 1 + k) > 0 for k in range(rounds)])[:, : tables * key_bits]
     return signs.reshape(len(units), tables, key_bits) @ (1 << np.arange(key_bits))
@@ -133,24 +150,26 @@ def vector_groups(
     id_col: str = "vec_id",
     vector: str = "embedding",
     min_cosine: float = MIN_COSINE,
-    tables: int = TABLES,
-    key_bits: int = KEY_BITS,
+    min_recall: float = MIN_RECALL,
     tile_rows: int = 2048,
 ) -> DataFrame:
     """``(id, n_links, component_id, kept)`` per vector; near copies share a component.
 
     Two vectors link when their cosine is at least ``min_cosine``. ``component_id``
     is the smallest id that links reach and ``kept`` marks its row. Pairs are
-    sought among vectors that agree on ``key_bits`` sign bits in one of
-    ``tables`` tables, which finds over nine in ten pairs at the threshold and
-    nearly all closer ones; no pair below it links. Equal vectors collapse to one
-    row first and always link. Vectors that are null, zero or hold null or
+    sought among vectors that agree on some sign bits in one of several tables, which
+    finds a share of ``min_recall`` of the pairs right at the threshold and nearly all
+    closer ones; no pair below it links. With a ``min_recall`` of 1 all pairs are
+    compared, in tiles, in a time that grows with the square of the table. Equal vectors
+    collapse to one row first and always link. Rows with equal ids are vectors of their
+    own, which one component takes in together. Vectors that are null, zero or hold null or
     non-finite components link with nothing, and neither do vectors of different
     sizes. Other columns are not read; an empty table gives an empty result.
     """
     checkpoint_root(spark)
     rows = vectors.select(F.col(id_col).alias("id"), F.when(usable(vector), F.col(vector).cast("array<double>")).alias("vector"))
     distinct = rows.where("vector is not null and id is not null").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+    tables, key_bits = (1, 0) if min_recall >= 1 else search_plan(distinct.count(), min_cosine, min_recall)
     coded = distinct.mapInArrow(_placed(tables, key_bits), "first_id bigint, copies bigint, unit binary, keys binary, buckets array<bigint>")
     cells = bucket_cells(coded.select("first_id", "copies", "unit", "keys", F.explode("buckets").alias("bucket")), ["first_id", "copies", "unit", "keys"], tile_rows)
     found = cells.mapInArrow(_cell_links(min_cosine), "a bigint, b bigint, links bigint").checkpoint()

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velotab.sources.workspace import checkpoint_root
+
 SEGMENTS = (4, 16)
 BLOCK_QUERIES = 2048
 BLOCK_CANDIDATES = 8192
@@ -25,13 +27,13 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([np.stack([p.mean(axis=1) for p in parts], axis=1) * scale, np.stack([p.std(axis=1) for p in parts], axis=1) * scale])
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Yield ``(query id, ids, scores)`` of each query's ``k`` best other vectors in a block of integer vectors."""
+def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
+    """Yield ``(query row, ids, scores)`` of each query's ``k`` best other rows in a block of integer vectors."""
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in SEGMENTS]
     slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0.0))
     whole_q, whole_v = queries.astype(np.int64), vectors.astype(np.int64)
-    for i, query_id in enumerate(query_ids.tolist()):
-        alive = np.flatnonzero(ids != query_id)
+    for i, query_row in enumerate(query_rows.tolist()):
+        alive = np.flatnonzero(rows != query_row)
         coarse = levels[0][1][alive] @ levels[0][0][i]
         if len(alive) > k:
             likely = alive[np.argpartition(-coarse, k - 1)[:k]]
@@ -41,38 +43,45 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                 alive = alive[of_vectors[alive] @ of_queries[i] >= least]
         scores = whole_v[alive] @ whole_q[i]
         best = np.lexsort((ids[alive], -scores))[:k]
-        yield query_id, ids[alive][best], scores[best]
+        yield query_row, ids[alive][best], scores[best]
 
 
 def _search(k: int):
     def search(block: pa.Table) -> pa.Table:
-        asked = block.column("is_query").to_numpy()
-        ids = block.column("id").to_numpy()
+        asked = block.column("asked").to_numpy()
+        ids, rows = (block.column(c).to_numpy() for c in ("id", "row"))
         vectors = block.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-        out = [(np.full(len(found), q), found, scores) for q, found, scores in best_in_block(vectors[asked], ids[asked], vectors[~asked], ids[~asked], k)]
-        columns = map(np.concatenate, zip(*out)) if out else [np.empty(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "found_id", "score"), columns)))
+        names = dict(zip(rows[asked].tolist(), ids[asked].tolist()))
+        best = best_in_block(vectors[asked], rows[asked], vectors[~asked], rows[~asked], ids[~asked], k)
+        out = [(np.full(len(found), q), np.full(len(found), names[q]), found, scores) for q, found, scores in best]
+        columns = map(np.concatenate, zip(*out)) if out else [np.empty(0, np.int64)] * 4
+        return pa.table(dict(zip(("query_row", "query_id", "found_id", "score"), columns)))
 
     return search
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
-    """``(query_id, rank, found_id, score)``: each query's ``k`` vectors with the highest inner product.
+def top_k(spark: SparkSession, vectors: DataFrame, is_query: str | Column, k: int = 5) -> DataFrame:
+    """``(query_id, rank, found_id, score)``: the ``k`` rows with the highest inner product for each row that ``is_query`` picks.
 
-    Both tables hold ``id`` and ``vector``, an array of whole numbers as doubles. A
-    query's own id is no candidate, ties go to the smaller id, and only vectors of
-    the same size meet. Null ids and vectors take no part. Every block of queries
+    ``vectors`` holds ``id`` and ``vector``, an array of whole numbers as doubles. A
+    query's own row is no candidate, ties go to the smaller id, and only vectors of
+    the same size meet. Rows with equal ids are rows of their own, as queries and as
+    candidates. Null ids and null or empty vectors take no part. Every block of queries
     meets every block of candidates in a task of its own, so neither side is ever
-    held whole. An empty table on either side gives an empty result.
+    held whole. A table without rows or queries gives an empty result.
     """
-    ready = lambda df: df.where("id is not null and vector is not null and size(vector) > 0").select("id", "vector", F.size("vector").alias("width"))
-    vectors, queries = ready(vectors), ready(queries)
+    checkpoint_root(spark)
+    picked = F.coalesce(F.expr(is_query) if isinstance(is_query, str) else is_query, F.lit(False))
+    rows = vectors.where("id is not null and vector is not null and size(vector) > 0")
+    rows = rows.select("id", "vector", F.size("vector").alias("width"), picked.alias("is_query"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    queries = rows.where("is_query")
     many = lambda df, size: 1 + df.count() // size
-    across, down = many(vectors, BLOCK_CANDIDATES), many(queries, BLOCK_QUERIES)
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    across, down = many(rows, BLOCK_CANDIDATES), many(queries, BLOCK_QUERIES)
+    block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    candidates = vectors.select("*", F.lit(False).alias("is_query"), block(across).alias("column"), every(down).alias("row"))
-    asked = queries.select("*", F.lit(True).alias("is_query"), block(down).alias("row"), every(across).alias("column"))
-    found = candidates.unionByName(asked).groupBy("width", "row", "column").applyInArrow(_search(k), "query_id bigint, found_id bigint, score bigint")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found_id")))
+    columns = ["id", "row", "vector", "width"]
+    candidates = rows.select(*columns, F.lit(False).alias("asked"), block(across).alias("right"), every(down).alias("down"))
+    asked = queries.select(*columns, F.lit(True).alias("asked"), block(down).alias("down"), every(across).alias("right"))
+    found = candidates.unionByName(asked).groupBy("width", "down", "right").applyInArrow(_search(k), "query_row bigint, query_id bigint, found_id bigint, score bigint")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "found_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "found_id", "score")
