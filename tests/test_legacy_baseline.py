@@ -255,3 +255,17 @@ def test_trip_history_holds_every_clean_trip_once(spark, folder, scratch):
     old = table.where("source_file like '%/2017/%'")
     assert Counter(map(tuple, old.collect())) == want
     assert table.count() == want.total() + accepted_clean_trips(source[0]).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_numbers_missing_from_the_station_list(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    listed = {r["station_no"] for r in pq.read_table(f"{data_dir}/station_list.parquet").to_pylist()}
+    trips = [(t[2], t[1][2], t[1][6]) for t in _legacy_trips(data_dir)]
+    current = accepted_clean_trips(tables.rental_records(spark, data_dir)).select("rent_ts", "rent_station_no", "return_station_no")
+    want = {}
+    for start, *ends in [*trips, *map(tuple, current.collect())]:
+        for number in {n for n in ends if n and n.strip() and n not in listed}:
+            n, first, last = want.get(number, (0, start.date(), start.date()))
+            want[number] = (n + 1, min(first, start.date()), max(last, start.date()))
+    assert want and {r.station_no: tuple(r)[1:] for r in sq.incomplete_station_data(spark, data_dir).collect()} == want

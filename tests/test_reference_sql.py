@@ -18,6 +18,8 @@ CASES = {
     "monthly_partition_upsert": (sq.monthly_partition_upsert, landing_sql.LANDED_YEAR_SQL),
     "dock_turnover": (sq.dock_turnover, trip_sql.DOCK_TURNOVER_SQL),
     "return_time_check": (sq.return_time_check, trip_sql.RETURN_TIME_CHECK_SQL),
+    "bike_service_list": (sq.bike_service_list, trip_sql.BIKE_SERVICE_LIST_SQL),
+    "peak_bikes_in_use": (sq.peak_bikes_in_use, trip_sql.PEAK_BIKES_IN_USE_SQL),
     "comparison_metrics": (sq.comparison_metrics, trip_sql.COMPARISON_METRICS_SQL),
     "user_type_monthly_usage": (sq.user_type_monthly_usage, trip_sql.USER_TYPE_MONTHLY_USAGE_SQL),
     "bike_type_usage": (sq.bike_type_usage, trip_sql.BIKE_TYPE_USAGE_SQL),

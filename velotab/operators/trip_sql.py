@@ -491,3 +491,29 @@ SELECT day_type, rain, temp_band_c, count(DISTINCT day) AS n_days, count(rent_ts
        count(rent_ts) / count(DISTINCT day) AS trips_per_day, avg(use_min_num) AS avg_use_min,
        count(*) FILTER (hour(rent_ts) IN (8, 17, 18, 19)) * 100.0 / nullif(count(rent_ts), 0) AS commute_share_pct
 FROM grouped LEFT JOIN trips ON CAST(rent_ts AS DATE) = day GROUP BY 1, 2, 3"""
+
+# Exact repeated records taken once.
+_RECORD = """
+  bike_no, rent_datetime, rent_station_no, rent_station_name, rent_rack_no, return_datetime,
+  return_station_no, return_station_name, return_rack_no, use_min, use_distance_m, birth_year,
+  gender, user_type, rent_station_id, return_station_id, bike_type"""
+
+BIKE_SERVICE_LIST_SQL = _YEAR + f""",
+once AS (SELECT DISTINCT {_RECORD}, rent_ts, use_min_num, use_distance_m_num FROM trips WHERE bike_no IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY bike_no ORDER BY rent_ts DESC, return_datetime DESC NULLS LAST,
+                                        return_station_no DESC NULLS LAST) AS from_last FROM once)
+SELECT bike_no, count(*) AS rental_count, sum(use_distance_m_num) / 1000 AS ridden_km, sum(use_min_num) AS ridden_min,
+       max(rent_ts) AS last_rent_ts, max(return_station_no) FILTER (WHERE from_last = 1) AS last_station_no,
+       CAST(date_diff('day', CAST(max(rent_ts) AS DATE), DATE '2025-12-31') AS INTEGER) AS idle_days
+FROM placed GROUP BY 1"""
+
+# Bikes can only reach a new peak when one starts, or at midnight: the bikes out are counted anew at each of these moments.
+PEAK_BIKES_IN_USE_SQL = "WITH" + _PARSED + f""",
+once AS (SELECT DISTINCT {_RECORD}, rent_ts,
+    CASE WHEN regexp_full_match(return_datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(return_datetime, '%Y-%m-%d %H:%M:%S') END AS return_ts FROM clean),
+rides AS (SELECT rent_ts, return_ts FROM once WHERE return_ts > rent_ts),
+moments AS (SELECT rent_ts AS moment FROM rides WHERE year(rent_ts) = 2025
+            UNION SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY))),
+counted AS (SELECT moment, count(*) AS n FROM moments JOIN rides ON rent_ts <= moment AND return_ts > moment GROUP BY 1)
+SELECT CAST(moment AS DATE) AS day, max(n) AS peak_in_use, arg_min(moment, (-n, moment)) AS peak_at FROM counted GROUP BY 1"""

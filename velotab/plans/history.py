@@ -19,15 +19,19 @@ HISTORY_SCHEMA = (
 )
 
 
+def all_clean_trips(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Clean trips of all accepted files, legacy and current, with the columns of both."""
+    trips = accepted_clean_trips(records)
+    return trips.unionByName(legacy_clean_trips(lines).select(trips.columns))
+
+
 def trip_history(records: DataFrame, lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Clean trips of all accepted files with today's station names and districts.
 
     Names come from the station master by exact number, so a renamed station has
     one name over all years; unknown numbers get null. Every trip stays once.
     """
-    old = legacy_clean_trips(lines)
-    trips = accepted_clean_trips(records)
-    trips = trips.unionByName(old.select(trips.columns)).select(
+    trips = all_clean_trips(records, lines).select(
         F.year("rent_ts").alias("trip_year"),
         F.month("rent_ts").alias("trip_month"),
         "bike_no",

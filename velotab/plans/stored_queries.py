@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotab.operators import cleaning, compare, cube, partials, profiles, quality, stations, usage
+from velotab.operators import cleaning, compare, cube, fleet, partials, profiles, quality, stations, usage
 from velotab.plans import history, ingest_jobs, reports
 from velotab.sources import landing, legacy, tables
 from velotab.sources.deliveries import select_delivered
@@ -394,6 +394,19 @@ def return_time_check(spark: SparkSession, data_dir: str, year: int = CURRENT_YE
     return quality.return_time_check(_year_trips(spark, data_dir, year))
 
 
+def bike_service_list(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return fleet.bike_service_list(_year_trips(spark, data_dir, year), year)
+
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    return fleet.peak_bikes_in_use(cleaning.accepted_clean_trips(_records(spark, data_dir)), year)
+
+
+def incomplete_station_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = history.all_clean_trips(_records(spark, data_dir), _lines(spark, data_dir))
+    return fleet.incomplete_station_data(trips, tables.read_table(spark, data_dir, tables.STATION_LIST))
+
+
 # Legacy baseline.
 
 

@@ -3,7 +3,7 @@
 ``rental_records`` holds one row per CSV record of the UTF-8 deliveries with
 the file it came from, ``legacy_lines`` the raw CP949 lines of the legacy
 deliveries, ``rental_files`` the listing of delivered files, ``stations`` the
-station master, ``day_calendar`` holidays and weather by date and
+station master, ``station_list`` the list as last published, with gaps, ``day_calendar`` holidays and weather by date and
 ``scooter_rides`` shared-scooter rides. Each is one Parquet dataset under a data folder.
 """
 
@@ -17,6 +17,7 @@ RENTAL_FILES = "rental_files"
 STATIONS = "stations"
 DAY_CALENDAR = "day_calendar"
 SCOOTER_RIDES = "scooter_rides"
+STATION_LIST = "station_list"
 
 
 def table_path(data_dir: str, name: str) -> str:
