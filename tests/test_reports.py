@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from velotab.operators import partials
+from velotab.operators.cleaning import year_trips
 from velotab.operators.partials import TotalMismatchError
 from velotab.plans import reports
 from velotab.plans import stored_queries as sq
@@ -93,6 +95,18 @@ def test_comparison_report_equals_queries_and_reuses_baseline(spark, scratch):
         _close(_from_report(second, table, text=True), _from_report(first, table, text=True))
 
 
+def test_comparison_aggregate_reads_once_and_counts_filed_trips_apart(spark):
+    records = tables.rental_records(spark, f"{data_root()}/sf0.01")
+    aggregate = reports.comparison_aggregate(records, 2025, [2021, 2025])
+    assert aggregate._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    rows = aggregate.collect()
+    cells = [r for r in rows if r["_cells"] == 1]
+    (total,) = [r for r in rows if r["_cells"] == 0]
+    filed = partials.folder_year_trips(records, 2025)
+    assert total.n_filed == sum(r.n for r in cells if r.month_no is not None) == filed.count()
+    assert sum(r.n for r in cells if r.year == 2021) == year_trips(records, 2021).count()
+
+
 def test_comparison_report_stops_on_a_wrong_total(spark, scratch):
     d = f"{data_root()}/sf0.01"
     with pytest.raises(TotalMismatchError):

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velotab.functions.labels import distance_group, duration_group, label_of_month_key, month_key, month_label_of, wall_clock_hour
+from velotab.functions.paths import file_name_of, in_year_folder, suffix_month
 from velotab.operators import compare, cube, partials, usage
-from velotab.operators.cleaning import year_trips
+from velotab.operators.cleaning import accepted_records, clean_trips, parse_trips, year_trips
 from velotab.sources.deliveries import bind_trip_schema
 from velotab.sources.legacy import legacy_clean_trips
 from velotab.sources.results import read_result_csv, result_exists, write_result_csv
@@ -185,6 +188,41 @@ def _file_month_cells(records: DataFrame, year: int) -> DataFrame:
     )
 
 
+def comparison_aggregate(records: DataFrame, folder_year: int, start_years: Sequence[int]) -> DataFrame:
+    """One pass over the records: all that a comparison of years needs.
+
+    Clean trips count when they were filed in ``folder_year``'s folders or started
+    in one of ``start_years``. Rows with ``_cells = 1`` are keyed by
+    (month_no, month_key, hour), where ``month_no`` is the file's month within
+    ``folder_year`` and null for trips filed elsewhere; ``year`` is the start
+    year. The row with ``_cells = 0`` counts the filed trips (``n_filed``) apart
+    from any month, as a check on the merged months.
+    """
+    folder_year, path = int(folder_year), F.col("source_file")
+    started = reduce(or_, (F.col("rent_datetime").startswith(f"{int(y):04d}-") for y in start_years))
+    trips = clean_trips(parse_trips(accepted_records(records.filter(started | path.contains(f"/{folder_year}/")))))
+    filed = F.when(in_year_folder(path, folder_year), suffix_month(file_name_of(path)))
+    keyed = trips.select(
+        filed.alias("month_no"),
+        month_key("rent_ts").alias("month_key"),
+        wall_clock_hour("rent_ts").alias("hour"),
+        "use_min_num",
+        "use_distance_m_num",
+    ).filter(F.col("month_no").isNotNull() | F.floor(F.col("month_key") / 100).isin([int(y) for y in start_years]))
+    keys = ["month_no", "month_key", "hour"]
+    return keyed.groupingSets([keys, []], *keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("month_no").alias("n_filed"),
+        F.sum("use_min_num").alias("sum_use_min"),
+        F.min("use_min_num").alias("min_use_min"),
+        F.max("use_min_num").alias("max_use_min"),
+        F.sum("use_distance_m_num").alias("sum_distance_m"),
+        F.min("use_distance_m_num").alias("min_distance_m"),
+        F.max("use_distance_m_num").alias("max_distance_m"),
+        (F.lit(1) - F.grouping("hour")).alias("_cells"),
+    ).withColumn("year", F.floor(F.col("month_key") / 100).cast("int"))
+
+
 def _partials_from_cells(cells: DataFrame, year: int) -> dict[str, DataFrame]:
     union = (
         cells.groupBy("month_no", "month_key")
@@ -244,39 +282,32 @@ def two_year_comparison_report(
     ``saved_dir/<base>/`` when saved there, and saved there after computing
     otherwise. Raises ``partials.TotalMismatchError`` before writing anything
     when the merged monthly counts do not add up to the expected total: the
-    given one, or a separate count of the year's clean trips.
+    given one, or the year's clean trips counted apart from their months. The
+    records are read once.
     """
-    cells = _reliable(spark, _file_month_cells(records, cur_year))
-    parts = _partials_from_cells(cells, cur_year)
-
-    expected = expected_total if expected_total is not None else partials.folder_year_trips(records, cur_year).count()
-    _require_total(parts["union_monthly"], expected)
-
     saved = _saved_paths(saved_dir, base_year) if saved_dir else None
-    if saved and all(result_exists(spark, p) for p in saved.values()):
-        base_parts = {name: read_result_csv(spark, path, name) for name, path in saved.items()}
-        cur_cube = _reliable(spark, cube.usage_cube(year_trips(records, cur_year)))
-        cur_parts = {
-            "monthly_usage": cube.monthly_from_cube(cur_cube),
-            "hourly_usage": cube.hourly_from_cube(cur_cube),
-            "usage_summary": cube.summary_from_cube(cur_cube),
-        }
-        by_year = {
-            name: compare.tag_years(base_parts[name], base_year, cur_parts[name], cur_year) for name in base_parts
-        }
-    else:
-        from velotab.operators.cleaning import years_trips
-
-        both = _reliable(spark, cube.usage_cube(years_trips(records, [base_year, cur_year]), by="year"))
-        by_year = {
-            "monthly_usage": cube.monthly_from_cube(both, by="year"),
-            "hourly_usage": cube.hourly_from_cube(both, by="year"),
-            "usage_summary": cube.summary_from_cube(both, by="year"),
-        }
-        if saved:
-            for name, path in saved.items():
-                base_only = by_year[name].filter(F.col("year") == F.lit(int(base_year))).drop("year")
-                write_result_csv(base_only, path)
+    reuse = bool(saved) and all(result_exists(spark, p) for p in saved.values())
+    aggregate = _reliable(spark, comparison_aggregate(records, cur_year, [cur_year] if reuse else [base_year, cur_year]))
+    cells = aggregate.filter(F.col("_cells") == 1)
+    parts = _partials_from_cells(cells.filter(F.col("month_no").isNotNull()).drop("year"), cur_year)
+
+    counted = aggregate.filter(F.col("_cells") == 0).agg(F.coalesce(F.sum("n_filed"), F.lit(0)))
+    _require_total(parts["union_monthly"], expected_total if expected_total is not None else counted.collect()[0][0])
+
+    started = cells.filter(F.col("year").isin(int(base_year), int(cur_year)))
+    by_year = {
+        "monthly_usage": cube.monthly_from_cube(started, by="year"),
+        "hourly_usage": cube.hourly_from_cube(started, by="year"),
+        "usage_summary": cube.summary_from_cube(started, by="year"),
+    }
+    if reuse:
+        for name, path in saved.items():
+            current = by_year[name].filter(F.col("year") == F.lit(int(cur_year))).drop("year")
+            by_year[name] = compare.tag_years(read_result_csv(spark, path, name), base_year, current, cur_year)
+    elif saved:
+        for name, path in saved.items():
+            base_only = by_year[name].filter(F.col("year") == F.lit(int(base_year))).drop("year")
+            write_result_csv(base_only, path)
 
     cur_monthly = by_year["monthly_usage"].filter(F.col("year") == F.lit(int(cur_year))).drop("year")
     comparison = compare.monthly_comparison(by_year["monthly_usage"], base_year, cur_year)
