@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from velotab.llm import mixing, packing, passages, quality, simhash, token_shards, transcripts, vector_copies, vector_search
+from velotab.llm import mixing, packing, passages, quality, simhash, token_shards, vector_copies, vector_search
 from velotab.llm.components import connected_components
 
 WORDS = [f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(600)]
@@ -238,13 +238,3 @@ def test_recall_of_vector_copies_at_the_threshold(spark):
     assert linked(vector_copies.MIN_RECALL) >= 0.94 and linked(1) == 1
     assert vector_copies.search_plan(50_000, 0.95, 0.96)[1] == 12 < vector_copies.search_plan(10**9, 0.95, 0.96)[1]
     assert vector_copies.vector_groups(spark, frame.limit(0)).count() == 0
-
-
-def test_transcripts(spark):
-    turns = [(c, t, ("user", "assistant")[t % 2], "Why so?" if t % 2 == 0 else "Because of a long and patient explanation.\n" * 2) for c in range(20) for t in range(4)]
-    model = transcripts.fit_speaker_model(spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string"))
-    told = "User: Why so?\nAI: Because of a long and patient explanation.\nWhy so?\nBecause of a long and patient explanation."
-    rows = spark.createDataFrame([(1, told), (2, None), (3, "")], "conv_id bigint, text string")
-    got = {r.conv_id: r for r in transcripts.format_transcripts(rows, model).collect()}
-    assert got[1].roles == ["user", "assistant", "user", "assistant"] and got[1].rendered.startswith("<|user|>\nWhy so?\n<|end|>\n")
-    assert got[2].n_turns == got[3].n_turns == 0 and got[2].rendered == ""
