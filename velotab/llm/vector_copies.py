@@ -10,11 +10,13 @@ bound of the threshold are computed exactly, in double precision.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from velotab.llm.cells import bucket_cells
 from velotab.llm.components import connected_components
@@ -35,10 +37,13 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & ~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0)
 
 
+@lru_cache(maxsize=4)
 def rotation(size: int, number: int) -> np.ndarray:
     """A random orthogonal matrix, the same for each size and number."""
     q, r = np.linalg.qr(np.random.default_rng([size, number]).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+    turned = q * np.sign(np.diag(r))
+    turned.flags.writeable = False
+    return turned
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -97,31 +102,32 @@ def _placed(tables: int, key_bits: int):
             flat, starts = vectors.flatten().to_numpy(zero_copy_only=False), vectors.offsets.to_numpy()[:-1] - vectors.offsets[0].as_py()
             for size in np.unique(lengths):
                 rows = np.flatnonzero(lengths == size)
-                units = unit_rows(flat[starts[rows, None] + np.arange(size)])
-                keys = bucket_keys(units, tables, key_bits)
+                given = flat[starts[rows, None] + np.arange(size)]
+                keys = bucket_keys(unit_rows(given.astype(np.float64)), tables, key_bits)
                 at = (int(size) << 40) + (np.arange(tables) << 32) + keys
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("first_id").take(pa.array(rows)),
                         batch.column("copies").take(pa.array(rows)),
-                        pa.array([u.tobytes() for u in units], pa.binary()),
+                        pa.array([v.tobytes() for v in given], pa.binary()),
                         pa.array([k.astype("<i4").tobytes() for k in keys], pa.binary()),
                         pa.array(at.tolist(), pa.list_(pa.int64())),
                     ],
-                    names=["first_id", "copies", "unit", "keys", "buckets"],
+                    names=["first_id", "copies", "given", "keys", "buckets"],
                 )
 
     return place
 
 
-def _cell_links(min_cosine: float):
+def _cell_links(min_cosine: float, number: str):
     """Per cell: links that join its near copies, and each vector's number of links first seen there."""
 
     def link(batches):
         for batch in batches:
             for bucket, low, high, members in zip(*(batch.column(c) for c in ("bucket", "low", "high", "members"))):
                 rows = members.values
-                units = np.frombuffer(b"".join(rows.field("unit").to_pylist()), dtype=np.float64).reshape(len(rows), -1)
+                given = np.frombuffer(b"".join(rows.field("given").to_pylist()), dtype=number).reshape(len(rows), -1)
+                units = unit_rows(given.astype(np.float64))
                 keys = np.frombuffer(b"".join(rows.field("keys").to_pylist()), dtype="<i4").reshape(len(rows), -1)
                 ids, copies, tile = (rows.field(c).to_numpy() for c in ("first_id", "copies", "tile"))
                 table, crossing = (bucket.as_py() >> 32) & 255, low.as_py() != high.as_py()
@@ -167,12 +173,14 @@ def vector_groups(
     sizes. Other columns are not read; an empty table gives an empty result.
     """
     checkpoint_root(spark)
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable(vector), F.col(vector).cast("array<double>")).alias("vector"))
+    single = isinstance(vectors.schema[vector].dataType.elementType, FloatType)  # such vectors travel in half the bytes
+    kind, number = ("array<float>", "float32") if single else ("array<double>", "float64")
+    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable(vector), F.col(vector).cast(kind)).alias("vector"))
     distinct = rows.where("vector is not null and id is not null").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     tables, key_bits = (1, 0) if min_recall >= 1 else search_plan(distinct.count(), min_cosine, min_recall)
-    coded = distinct.mapInArrow(_placed(tables, key_bits), "first_id bigint, copies bigint, unit binary, keys binary, buckets array<bigint>")
-    cells = bucket_cells(coded.select("first_id", "copies", "unit", "keys", F.explode("buckets").alias("bucket")), ["first_id", "copies", "unit", "keys"], tile_rows)
-    found = cells.mapInArrow(_cell_links(min_cosine), "a bigint, b bigint, links bigint").checkpoint()
+    coded = distinct.mapInArrow(_placed(tables, key_bits), "first_id bigint, copies bigint, given binary, keys binary, buckets array<bigint>")
+    cells = bucket_cells(coded.select("first_id", "copies", "given", "keys", F.explode("buckets").alias("bucket")), ["first_id", "copies", "given", "keys"], tile_rows)
+    found = cells.mapInArrow(_cell_links(min_cosine, number), "a bigint, b bigint, links bigint").checkpoint()
     groups = connected_components(spark, found.select("a", "b")).withColumnRenamed("node", "first_id")
     counts = found.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links"))
     known = distinct.join(groups, "first_id", "left").join(counts, "first_id", "left")
