@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from velotab.functions.paths import file_name_of, in_year_folder, is_accepted_path, suffix_month
 from velotab.schema import RAW_COLUMNS
+from velotab.sources.partitioned import open_partition_files
 from velotab.sources.results import result_exists
 from velotab.sources.workspace import checkpoint_root
 
@@ -47,12 +48,13 @@ def land_year(landed_rows: DataFrame, root: str, year: int) -> None:
     """
     rows = landed_rows.filter(F.col("file_year") == F.lit(int(year)))
     _require_rows(rows, f"year {year}")
-    (
-        rows.drop("file_year")
-        .write.mode("overwrite")
-        .partitionBy("file_month")
-        .parquet(f"{root.rstrip('/')}/file_year={int(year)}")
-    )
+    with open_partition_files(rows.sparkSession):
+        (
+            rows.drop("file_year")
+            .write.mode("overwrite")
+            .partitionBy("file_month")
+            .parquet(f"{root.rstrip('/')}/file_year={int(year)}")
+        )
 
 
 def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> None:
