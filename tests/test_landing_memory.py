@@ -27,6 +27,7 @@ spark = (
 )
 rows = year_rows(spark, 6)
 landing.land_year(rows, f"{scratch}/landed", 2025)
+landing.refresh_month(rows, f"{scratch}/landed", 2025, 3)
 assert landing.read_landed(spark, f"{scratch}/landed").count() == 600
 assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
 spark.stop()

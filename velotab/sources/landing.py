@@ -69,12 +69,13 @@ def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> N
         rows = rows.filter(F.col("source_file").endswith(f"_{int(year) % 100:02d}{int(month):02d}.csv"))
     rows = rows.filter((F.col("file_year") == F.lit(int(year))) & (F.col("file_month") == F.lit(int(month))))
     _require_rows(rows, f"{year}-{month:02d}")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year", "file_month")
-        .parquet(root)
-    )
+    with open_partition_files(rows.sparkSession):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_year", "file_month")
+            .parquet(root)
+        )
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
