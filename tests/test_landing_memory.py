@@ -17,7 +17,9 @@ LAND = """
 import sys
 from pyspark.sql import SparkSession
 from tests.test_landing_memory import year_rows
+from velotab.schema import RAW_COLUMNS
 from velotab.sources import landing
+from velotab.streaming import ingest
 
 scratch = sys.argv[1]
 spark = (
@@ -28,7 +30,9 @@ spark = (
 rows = year_rows(spark, 6)
 landing.land_year(rows, f"{scratch}/landed", 2025)
 landing.refresh_month(rows, f"{scratch}/landed", 2025, 3)
-assert landing.read_landed(spark, f"{scratch}/landed").count() == 600
+rows.select(*RAW_COLUMNS).write.parquet(f"{scratch}/arrived")
+ingest.start_file_ingest(spark, f"{scratch}/arrived", f"{scratch}/ingested", f"{scratch}/checkpoint").awaitTermination()
+assert landing.read_landed(spark, f"{scratch}/landed").count() == ingest.read_ingested(spark, f"{scratch}/ingested").count() == 600
 assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"
 spark.stop()
 """

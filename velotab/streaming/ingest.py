@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotab.functions.paths import file_name_of, is_accepted_path, path_year, suffix_month
 from velotab.schema import RAW_COLUMNS, RAW_SCHEMA
+from velotab.sources.partitioned import session_with_open_files
 
 
 def record_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -42,8 +43,11 @@ def start_file_ingest(
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest; with ``available_now`` it stops after the files present now."""
-    stream = landed_rows(record_stream(spark, source_dir, fmt, max_files))
+    """Start the ingest; with ``available_now`` it stops after the files present now.
+
+    It runs in a session of its own, so ``spark.streams`` does not list the returned query.
+    """
+    stream = landed_rows(record_stream(session_with_open_files(spark), source_dir, fmt, max_files))
     writer = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
