@@ -1,4 +1,4 @@
-"""Landing jobs hold no task's rows in memory.
+"""Landing jobs hold no task's rows in memory, and a resumable load takes few jobs.
 
 The tasks' memory is read from the event log of a session of its own."""
 
@@ -11,6 +11,7 @@ import sys
 from pyspark.sql import functions as F
 
 from velotab.schema import RAW_COLUMNS
+from velotab.sources import landing
 
 # Made-up records: only the file names matter.
 LAND = """
@@ -52,3 +53,18 @@ def test_landing_tasks_do_not_sort_their_rows(scratch):
         ends = [e for e in map(json.loads, log) if e["Event"] == "SparkListenerTaskEnd"]
     wrote = [e["Task Metrics"]["Peak Execution Memory"] for e in ends if e["Task Metrics"]["Output Metrics"]["Records Written"]]
     assert wrote and max(wrote) == 0
+
+
+def test_resumable_load_lands_months_together(spark, scratch):
+    def jobs(months):
+        group = f"load-{months}"
+        spark.sparkContext.setJobGroup(group, group)
+        root, ledger = f"{scratch}/landed{months}", f"{scratch}/ledger{months}"
+        assert landing.load_year_resumably(spark, year_rows(spark, months), root, ledger, 2025) == list(range(1, months + 1))
+        assert landing.read_landed(spark, root).count() == 100 * months
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs(4) - jobs(1) < 3  # not a job or more for each further month
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -2,14 +2,17 @@
 
 Layout: ``<root>/file_year=<Y>/file_month=<M>/part-*.parquet``. A full reload
 replaces one year's folder and nothing else; a refresh replaces one month's
-partition only (dynamic partition overwrite). A resumable load lands a year
-month by month and records each landed file in a ledger, so a restart skips
+partition only (dynamic partition overwrite). A resumable load lands a year a few
+months at a time and records each landed file in a ledger, so a restart skips
 finished months and redoes the rest, late files included; Spark's commit protocol keeps an
 unfinished month's output invisible.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +60,21 @@ def land_year(landed_rows: DataFrame, root: str, year: int) -> None:
         )
 
 
-def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> None:
-    """Replace the (year, month) partition only; repeating a refresh changes nothing.
+def _rows_of_months(landed_rows: DataFrame, year: int, months: list[int]) -> DataFrame:
+    """The rows of some months of a year.
 
-    An accepted file of that partition ends in ``_YYMM.csv``; stating that on
-    ``source_file`` lets Parquet skip other months' row groups, so a month-by-month
-    load reads each month once instead of the whole year per month.
+    An accepted file of a month ends in ``_YYMM.csv``; stating that on ``source_file``
+    lets Parquet skip other months' row groups.
     """
     rows = landed_rows
     if "source_file" in landed_rows.columns:
-        rows = rows.filter(F.col("source_file").endswith(f"_{int(year) % 100:02d}{int(month):02d}.csv"))
-    rows = rows.filter((F.col("file_year") == F.lit(int(year))) & (F.col("file_month") == F.lit(int(month))))
-    _require_rows(rows, f"{year}-{month:02d}")
+        ends = [F.col("source_file").endswith(f"_{int(year) % 100:02d}{int(m):02d}.csv") for m in months]
+        rows = rows.filter(reduce(or_, ends))
+    return rows.filter((F.col("file_year") == F.lit(int(year))) & F.col("file_month").isin([int(m) for m in months]))
+
+
+def _replace_partitions(rows: DataFrame, root: str) -> None:
+    """Replace the months that ``rows`` belong to, and no others, in one job."""
     with open_partition_files(rows.sparkSession):
         (
             rows.write.mode("overwrite")
@@ -78,6 +84,13 @@ def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> N
         )
 
 
+def refresh_month(landed_rows: DataFrame, root: str, year: int, month: int) -> None:
+    """Replace the (year, month) partition only; repeating a refresh changes nothing."""
+    rows = _rows_of_months(landed_rows, year, [month])
+    _require_rows(rows, f"{year}-{month:02d}")
+    _replace_partitions(rows, root)
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed table with its partition columns as integers."""
     df = spark.read.option("basePath", root).parquet(root)
@@ -107,23 +120,23 @@ def load_year_resumably(
     ledger: str,
     year: int,
     max_months: int | None = None,
+    months_at_once: int = 4,
 ) -> list[int]:
-    """Land year ``year`` month by month, skipping months whose files the ledger all marks as landed.
+    """Land year ``year`` a few months at a time, skipping months whose files the ledger all marks as landed.
 
-    Each month is one job with dynamic partition overwrite, so a month that a
-    crash left half-written (or written but not recorded) is replaced, never
-    duplicated; so is a finished month for which another file has arrived. Its files
-    are recorded only after the month's job commits.
+    Each job replaces ``months_at_once`` months with dynamic partition overwrite, so
+    that they are read and written side by side. A month that a crash left half-written
+    (or written but not recorded) is replaced, never duplicated; so is a finished month
+    for which another file has arrived. Files are recorded only after their job commits,
+    so an interruption costs the months of one job at most.
     ``max_months`` bounds the work of one run. Returns the months landed now.
     """
     rows = landed_rows.filter(F.col("file_year") == F.lit(int(year)))
     checkpoint_root(spark)
     files = rows.select("source_file", F.col("file_year").cast("int"), F.col("file_month").cast("int")).distinct().checkpoint()
-    landed_now = []
-    for month in pending_months(spark, rows, ledger, year):
-        if max_months is not None and len(landed_now) >= max_months:
-            break
-        refresh_month(rows, root, year, month)
-        files.filter(F.col("file_month") == F.lit(month)).write.mode("append").parquet(ledger)
-        landed_now.append(month)
-    return landed_now
+    pending = pending_months(spark, files, ledger, year)[:max_months]
+    for k in range(0, len(pending), months_at_once):
+        months = pending[k : k + months_at_once]
+        _replace_partitions(_rows_of_months(rows, year, months), root)
+        files.filter(F.col("file_month").isin(months)).write.mode("append").parquet(ledger)
+    return pending
