@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from velotab.llm import mixing, packing, passages, quality, simhash, token_shards, vector_copies, vector_search
 from velotab.llm.components import connected_components
+from velotab.llm.tokens import WordEncoder, default_tokenizer_path
 
 WORDS = [f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(600)]
 COPY = " ".join(WORDS[:60])
@@ -149,6 +150,23 @@ def test_token_shards_round_trip(spark, docs, nothing, scratch):
     assert token_shards.read_token_shards(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_shards_are_read_without_a_shuffle(spark, docs, scratch):
+    token_shards.write_token_shards(spark, docs, f"{scratch}/t", shard_tokens=50)
+    plan = token_shards.read_token_shards(spark, f"{scratch}/t")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_words_are_tokenised_once_whatever_their_case_and_signs():
+    with open(default_tokenizer_path(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read(), max_words=5)
+    texts = ["Beach*** beach!! BEACH***", "", " beach\x0b beach!!\n", "don't Don'T a1b2 <|endoftext|> x<|ENDOFTEXT|>", "\x01 J\u030c \u0130 Übermaß?! \x85 \x1c", "<| |> <|startoftext|>!"]
+    assert [ids + b"\x01\0\0\0" for ids in encoder.encode([t.encode() for t in texts[:3]])] == [_ids(t).tobytes() for t in texts[:3]]
+    assert sorted(encoder._words.to_pylist()) == ["", "!!", "***", "beach"]
+    for _ in range(2):
+        assert [ids + b"\x01\0\0\0" for ids in encoder.encode([t.encode() for t in texts])] == [_ids(t).tobytes() for t in texts]
+    assert len(encoder._words) == 5
+
+
 def test_wavelet_matrix_answers():
     values = np.random.default_rng(2).integers(0, 40, 3000)
     matrix = token_shards.WaveletMatrix.build(values)

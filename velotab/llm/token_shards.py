@@ -38,12 +38,12 @@ class WaveletMatrix:
         now = values.astype(np.uint16 if bits <= 16 else np.uint32)
         zeros, planes, ranks = [], [], []
         for level in range(bits - 1, -1, -1):
-            ones = (now >> now.dtype.type(level)) & now.dtype.type(1) == 1
+            ones = now & now.dtype.type(1 << level) != 0
             plane = np.packbits(ones, bitorder="little")
             blocks = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), _BLOCK_BYTES), dtype=np.uint32) if len(plane) else np.empty(0, np.uint32)
             planes.append(plane)
             ranks.append(np.append(np.uint32(0), np.cumsum(blocks, dtype=np.uint32)))
-            now = np.concatenate([now[~ones], now[ones]])
+            now = np.concatenate([now.take(np.flatnonzero(~ones)), now.take(np.flatnonzero(ones))])  # faster than masks
             zeros.append(len(now) - int(ranks[-1][-1]))
         return cls(len(values), zeros, planes, ranks)
 
@@ -179,7 +179,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it; ``ids`` are little-endian
     unsigned 32-bit integers. Only the sizes of the shards are summed in one
-    place: one row for some millions of tokens.
+    place and broadcast, one row for some millions of tokens; the shards stay where
+    they are read.
     """
 
     def decode(batches):
@@ -198,4 +199,4 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.schema(_SHARD).parquet(folder)
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = shards.select("shard", "n_tokens").select("shard", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("before"))
-    return shards.join(before, "shard").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return shards.join(F.broadcast(before), "shard").mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
