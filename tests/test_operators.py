@@ -82,6 +82,18 @@ def test_bike_relocations_match_brute_force(spark):
     assert got == {("B", "C"): 1, ("D", "E"): 1, ("C", "D"): 1}
 
 
+def test_bike_relocations_of_odd_rows(spark):
+    # Made-up trips: records that differ only outside the ordering columns, trips without a start time, no trips.
+    tied = [_trip("B1", "2025-01-01 08:00:00", "2025-01-01 08:10:00", "A", "B", extra=x) for x in "pqqr"]
+    undated = [_trip("B2", None, f"2025-01-0{d} 08:10:00", frm, to) for d, frm, to in ((1, "C", "D"), (2, "E", "F"))]
+    later = [_trip("B2", "2025-01-03 08:00:00", None, "G", "H"), _trip("B3", "2025-01-03 08:00:00", None, "X", "Y")]
+    df = spark.createDataFrame(tied + undated + later, RAW_SCHEMA)
+    df = df.withColumn("rent_ts", F.col("rent_datetime").cast("timestamp_ntz"))
+    got = {tuple(r) for r in stations.bike_relocation_count(df).collect()}
+    assert got == {("B", "A", 2), ("D", "E", 1), ("F", "G", 1)}
+    assert stations.bike_relocation_count(df.limit(0)).count() == 0
+
+
 def test_approx_distinct_bikes_within_five_percent(spark):
     d = f"{data_root()}/sf0.01"
     exact = {r.month: r.bikes for r in sq.distinct_bikes_per_month(spark, d).collect()}

@@ -54,3 +54,10 @@ def test_net_flow_reads_the_records_once(spark):
 def test_trimmed_summary_reads_the_records_once_more_for_the_kept_trips(spark):
     plan = sq.trimmed_usage_summary(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_relocations_sort_and_shuffle_each_day_once(spark):
+    plan = sq.bike_relocation_count(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    by_day = [line for line in plan.splitlines() if "Exchange hashpartitioning(bike_no" in line and "day#" in line]
+    assert plan.count("FileScan parquet") == 1 and len(by_day) == 1
+    assert plan.count("Exchange hashpartitioning") == 4
