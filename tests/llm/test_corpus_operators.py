@@ -243,6 +243,21 @@ def test_best_vectors_of_odd_rows(spark, monkeypatch):
     assert vector_search.top_k(spark, table.limit(0), "id < 3").count() == vector_search.top_k(spark, table, "id < 0").count() == 0
 
 
+@pytest.mark.parametrize("largest", [3, 2**27])
+def test_best_in_block_shares_products_exactly(monkeypatch, largest):
+    """Queries share products in batches; scores beyond the whole numbers that doubles hold stay exact."""
+    monkeypatch.setattr(vector_search, "BATCH_QUERIES", 4)
+    rng = np.random.default_rng(5)
+    vectors, ids, rows = rng.integers(-largest, largest + 1, (50, 9)), rng.integers(0, 20, 50), np.arange(50)
+    vectors[20:30] = vectors[20]  # ties
+    for some in (rows, rows[:6], rows[:3], rows[:0]):
+        found = list(vector_search.best_in_block(vectors[:30].astype(float), rows[:30], vectors[some].astype(float), some, ids[some], 5))
+        assert [query for query, _, _ in found] == list(range(30))
+        for query, best, scores in found:
+            want = sorted((-int(vectors[query] @ vectors[j]), int(ids[j])) for j in some if j != query)[:5]
+            assert [(-int(score), int(i)) for i, score in zip(best, scores)] == want
+
+
 def test_recall_of_vector_copies_at_the_threshold(spark):
     rng, pairs, size = np.random.default_rng(9), 1_500, 64
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)

op2_nearest_vectors: multiply queries and candidates in batches

Symptom: Finding the nearest vectors took 512 CPU seconds per GB of embeddings, 420 of them in Python.
Evidence: A profile of one block shows nearly all time in the search itself: each query copied the candidates that its bounds had left, here almost all of them, and multiplied them as integers, which numpy does slowly.
Fix: Sixteen queries at a time share the products with segment statistics and vectors. These are doubles where every sum is exact, and integers otherwise. Only scores that can be among the best are sorted.
Effect: at 0.6 GB of input CPU 166 -> 144 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4016 -> 898 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 170 -> 36 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 151 -> 150 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -18,6 +18,7 @@ from velotab.sources.workspace import checkpoint_root
 SEGMENTS = (4, 16)
 BLOCK_QUERIES = 2048
 BLOCK_CANDIDATES = 8192
+BATCH_QUERIES = 16
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -28,22 +29,35 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 
 def best_in_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """Yield ``(query row, ids, scores)`` of each query's ``k`` best other rows in a block of integer vectors."""
+    """Yield ``(query row, ids, scores)`` of each query's ``k`` best other rows in a block of integer vectors.
+
+    A few queries at a time share every product; a candidate stays while it may be among the best of any of them.
+    """
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in SEGMENTS]
-    slack = 1e-9 * (1 + np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0.0))
-    whole_q, whole_v = queries.astype(np.int64), vectors.astype(np.int64)
-    for i, query_row in enumerate(query_rows.tolist()):
-        alive = np.flatnonzero(rows != query_row)
-        coarse = levels[0][1][alive] @ levels[0][0][i]
-        if len(alive) > k:
-            likely = alive[np.argpartition(-coarse, k - 1)[:k]]
-            least = (whole_v[likely] @ whole_q[i]).min() - slack[i]
-            alive = alive[coarse >= least]
+    lengths, longest = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1).max(initial=0.0)
+    slack = 1e-9 * (1 + lengths * longest)
+    # Doubles hold every sum of such products exactly up to 2**53, and multiply much faster than integers.
+    exact = lengths.max(initial=0.0) * longest < 2**52
+    queries, vectors = (np.trunc(x) if exact else x.astype(np.int64) for x in (queries, vectors))
+    for start in range(0, len(queries), BATCH_QUERIES):
+        batch = slice(start, start + BATCH_QUERIES)
+        alive = np.arange(len(vectors))
+        if len(alive) > k + 1:  # a query's own row may be one of them
+            coarse = levels[0][0][batch] @ levels[0][1].T
+            likely = vectors[np.argpartition(coarse, -k - 1, axis=1)[:, -k - 1 :]]
+            least = (likely @ queries[batch, :, None]).min(axis=1) - slack[batch, None]
+            alive = alive[(coarse >= least).any(axis=0)]
+            del coarse, likely
             for of_queries, of_vectors in levels[1:]:
-                alive = alive[of_vectors[alive] @ of_queries[i] >= least]
-        scores = whole_v[alive] @ whole_q[i]
-        best = np.lexsort((ids[alive], -scores))[:k]
-        yield query_row, ids[alive][best], scores[best]
+                alive = alive[(of_queries[batch] @ of_vectors[alive].T >= least).any(axis=0)]
+        alive_rows, alive_ids = rows[alive], ids[alive]
+        for query_row, scores in zip(query_rows[batch].tolist(), queries[batch] @ vectors[alive].T):
+            best = np.arange(len(alive))
+            if len(best) > k + 1:
+                best = np.flatnonzero(scores >= np.partition(scores, -k - 1)[-k - 1])
+            best = best[alive_rows[best] != query_row]
+            best = best[np.lexsort((alive_ids[best], -scores[best]))[:k]]
+            yield query_row, alive_ids[best], scores[best].astype(np.int64)
 
 
 def _search(k: int):
